@@ -65,6 +65,30 @@ def volume_profile(cdr: DataFrame, short_secs: int = 30) -> DataFrame:
     )
 
 
+def volume_profile_with_totals(cdr: DataFrame, short_secs: int = 30) -> DataFrame:
+    """:func:`volume_profile` plus duration sum and count and first and last event time per subscriber.
+
+    The extra columns let a table summary (rows, mean duration, time range) be derived
+    from the profile instead of a second scan of the call table.
+    """
+    agg = cdr.groupBy("msisdn").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.coalesce(F.sum(DUR), F.lit(0)).cast("long").alias("total_secs"),
+        F.sum(DUR).alias("_dur_sum"),
+        F.count(DUR).alias("_dur_n"),
+        _count_if(F.col(DUR) < short_secs).alias("_short"),
+        F.count_distinct("called_number").alias("all_callees"),
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+    )
+    return agg.select(
+        "msisdn", "calls", "total_secs",
+        exact_ratio_2dp("_dur_sum", "_dur_n").alias("avg_secs"),
+        exact_ratio_2dp("_short", "calls", scale=100).alias("short_pct"),
+        "all_callees", "_dur_sum", "_dur_n", "_first", "_last",
+    )
+
+
 def _subscriber_aggregates(cdr: DataFrame) -> list[Column]:
     mo, mt = is_mo(), is_mt()
     loc = location()
@@ -110,14 +134,17 @@ def _subscriber_projection() -> list[Column]:
     ]
 
 
-def subscriber_features(cdr: DataFrame) -> DataFrame:
+def subscriber_features(cdr: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """The 16 behavioural features per subscriber, in model order, from one aggregate.
 
     MO and MT are the exact call-type values; a location is ``lac-cell`` and NULL if
     either part is; distinct counts ignore NULL; hours are calendar hours of MO calls.
-    Means and diversities are exact and rounded to 2 decimals.
+    Means and diversities are exact and rounded to 2 decimals. ``extra`` aggregates
+    ride along in the same pass and follow the features.
     """
-    return cdr.groupBy("msisdn").agg(*_subscriber_aggregates(cdr)).select(*_subscriber_projection())
+    extra = extra or {}
+    agg = cdr.groupBy("msisdn").agg(*_subscriber_aggregates(cdr), *[c.alias(n) for n, c in extra.items()])
+    return agg.select(*_subscriber_projection(), *extra)
 
 
 def activity_features(cdr: DataFrame, short_secs: int = 30) -> DataFrame:

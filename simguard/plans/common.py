@@ -8,11 +8,11 @@ writes a new folder and then moves a pointer, so readers never see half a table.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from simguard.operators.features import subscriber_features
 from simguard.schemas import SUBSCRIBER_FEATURES_SCHEMA
@@ -27,6 +27,11 @@ from simguard.sources.tables import (
     write_marker,
 )
 
+# The stored table adds each subscriber's latest event time, so a detection run can be
+# stamped with the end of the data without scanning the call table again.
+STORED_FEATURES_SCHEMA = T.StructType(
+    SUBSCRIBER_FEATURES_SCHEMA.fields + [T.StructField("last_at", T.TimestampNTZType())])
+
 # The antenna under watch for single-cell (SIM-box rack) detection, as "lac-cell_id".
 WATCHED_CELL = "316-51999"
 
@@ -36,19 +41,6 @@ def load_cdr(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return read_table(spark, data_dir, "call_records", columns)
 
 
-def data_end(cdr: DataFrame) -> DataFrame:
-    """One row with ``as_of``: the latest event time, the default stamp of a detection run."""
-    return cdr.agg(F.max("timestamp").alias("as_of"))
-
-
-def as_of_column(spark: SparkSession, data_dir: str, as_of) -> Column | _dt.datetime | None:
-    """The detection stamp: ``as_of`` when given, else the latest event time of the call table."""
-    if as_of is not None:
-        return as_of
-    row = load_cdr(spark, data_dir, ["timestamp"]).agg(F.max("timestamp")).first()
-    return row[0]
-
-
 def _feature_pointer(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_root(spark, data_dir)}/subscriber_features/current.json"
 
@@ -63,20 +55,34 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> str:
     fp = fingerprint(spark, table_path(data_dir, "call_records"))
     base = f"{dataset_root(spark, data_dir)}/subscriber_features"
     version = f"{base}/v-{fp}-{uuid.uuid4().hex[:8]}"
-    features = subscriber_features(load_cdr(spark, data_dir))
+    features = subscriber_features(load_cdr(spark, data_dir), extra={"last_at": F.max("timestamp")})
     write_clustered(features, f"{version}/by_msisdn", ["msisdn"])
-    stored = spark.read.schema(SUBSCRIBER_FEATURES_SCHEMA).parquet(f"{version}/by_msisdn")
+    stored = spark.read.schema(STORED_FEATURES_SCHEMA).parquet(f"{version}/by_msisdn")
     write_clustered(stored, f"{version}/by_out_calls", [F.col("out_calls").desc(), F.col("msisdn")])
     write_marker(spark, _feature_pointer(spark, data_dir), {"fingerprint": fp, "path": version})
     return version
 
 
-def feature_table(spark: SparkSession, data_dir: str, layout: str = "by_msisdn") -> DataFrame:
-    """The stored feature table of the current call table, built first when missing or stale."""
+def _stored(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     marker = read_marker(spark, _feature_pointer(spark, data_dir))
     fp = fingerprint(spark, table_path(data_dir, "call_records"))
     if not marker or marker.get("fingerprint") != fp or not path_exists(spark, f"{marker['path']}/{layout}"):
         path = build_feature_table(spark, data_dir)
     else:
         path = marker["path"]
-    return spark.read.schema(SUBSCRIBER_FEATURES_SCHEMA).parquet(f"{path}/{layout}")
+    return spark.read.schema(STORED_FEATURES_SCHEMA).parquet(f"{path}/{layout}")
+
+
+def feature_table(spark: SparkSession, data_dir: str, layout: str = "by_msisdn") -> DataFrame:
+    """The stored feature table of the current call table, built first when missing or stale."""
+    return _stored(spark, data_dir, layout).select(*SUBSCRIBER_FEATURES_SCHEMA.fieldNames())
+
+
+def data_end(spark: SparkSession, data_dir: str):
+    """The latest event time of the call table, the default stamp of a detection run."""
+    return _stored(spark, data_dir, "by_msisdn").agg(F.max("last_at")).first()[0]
+
+
+def resolve_as_of(spark: SparkSession, data_dir: str, as_of):
+    """``as_of`` when given, else the end of the data."""
+    return as_of if as_of is not None else data_end(spark, data_dir)
