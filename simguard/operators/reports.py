@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from simguard.functions.columns import exact_ratio
 from simguard.functions.ordering import global_rank
+from simguard.operators.review import strip
 from simguard.schemas import SUBSCRIBER_FEATURES
 
 
@@ -182,7 +183,7 @@ def lookup(features: DataFrame, requests: DataFrame, key: str = "msisdn", found_
     ``found_label`` otherwise; found rows carry the 16 features as doubles with NULL read
     as 0. The request table is joined to the features by key (left outer join).
     """
-    req = requests.withColumn("msisdn_key", F.regexp_replace(F.col(key), r"^\s+|\s+$", ""))
+    req = requests.withColumn("msisdn_key", strip(key))
     feats = features.select(
         F.col("msisdn").alias("_fkey"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SUBSCRIBER_FEATURES],
