@@ -136,3 +136,20 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def write_indented_json(df: DataFrame, path: str, max_rows: int = 1000) -> None:
+    """Write a small record table as one indented JSON document per row (multi-line), for people to read.
+
+    Only for record-sized tables: more than ``max_rows`` rows is refused rather than
+    pulled to the driver.
+    """
+    rows = df.limit(max_rows + 1).toJSON().collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{path}: refusing to write more than {max_rows} rows as an indented document")
+    text = "\n".join(json.dumps(json.loads(r), indent=2) for r in rows)
+    fs, hpath = _hadoop_path(df.sparkSession, path)
+    fs.mkdirs(hpath)
+    out = fs.create(df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/record.json"), True)
+    out.write(bytearray(text.encode()))
+    out.close()
