@@ -164,6 +164,51 @@ FROM ({PREDICTED_BLACKLIST_SQL}) p
 """
 
 
+_PAGE_COLS = ("msisdn, out_calls, in_calls, coalesce(out_diversity, 0.0) AS out_diversity, "
+              "coalesce(in_diversity, 0.0) AS in_diversity, out_secs, in_secs, locations, active_hours, devices, "
+              "callees, callers, active_days")
+
+TRAIN_SUSPECT_PAGE_SQL = f"""
+WITH b AS ({TRAIN_BLACKLIST_SQL}),
+     r AS (SELECT row_number() OVER (ORDER BY out_calls DESC, msisdn) AS rank, * FROM b)
+SELECT rank, {_PAGE_COLS}, (SELECT count(*) FROM b) AS total,
+       CAST(ceil((SELECT count(*) FROM b) / 20.0) AS BIGINT) AS pages
+FROM r WHERE rank BETWEEN 1 AND 20 ORDER BY rank
+"""
+
+TEST_SUSPECT_PAGE_SQL = f"""
+WITH b AS ({PREDICTED_BLACKLIST_SQL}),
+     r AS (SELECT row_number() OVER (ORDER BY score DESC, msisdn) AS rank, * FROM b)
+SELECT rank, {_PAGE_COLS}, coalesce(score, 0.0) AS score, (SELECT count(*) FROM b) AS total,
+       CAST(ceil((SELECT count(*) FROM b) / 20.0) AS BIGINT) AS pages
+FROM r WHERE rank BETWEEN 1 AND 20 ORDER BY rank
+"""
+
+METRICS_RECORD_SQL = f"""
+WITH s AS ({STAND_IN_SQL}),
+     p AS ({STRATIFIED_SPLIT_SQL}),
+     j AS (SELECT s.label, s.prediction, s.score, p.split FROM s JOIN p ON s.msisdn IS NOT DISTINCT FROM p.msisdn),
+     t AS (SELECT * FROM j WHERE split = 'test'),
+     m AS (SELECT count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+                  count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+                  count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+                  count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp FROM t),
+     d AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+           FROM t WHERE score IS NOT NULL GROUP BY score),
+     c AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) AS cum_pos FROM d),
+     a AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                       THEN sum(neg * (cum_pos - pos + 0.5 * pos)) / (sum(pos) * sum(neg)) END AS auc FROM c),
+     k AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS pr,
+                     CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rc FROM m)
+SELECT (SELECT count(*) FROM j WHERE split = 'train') AS train_size,
+       (SELECT count(*) FROM j WHERE split = 'train' AND label = 1) AS train_pos,
+       tn + fp + fn + tp AS test_size, fn + tp AS test_pos, fp + tp AS detections,
+       pr AS precision, rc AS recall, CASE WHEN pr + rc = 0 THEN 0.0 ELSE 2 * pr * rc / (pr + rc) END AS f1,
+       (SELECT auc FROM a) AS auc, {{'tn': tn, 'fp': fp, 'fn': fn, 'tp': tp}} AS confusion
+FROM k
+"""
+
+
 def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with the stand-in label, score and prediction."""
     score = F.floor(F.coalesce(F.col("out_diversity"), F.lit(0.0))) / 100

@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simguard.schemas import CDR_SCHEMA
-from simguard.sources.tables import table_path
+from simguard.sources.tables import is_file, table_path
 
 CALL_TABLE_SCHEMA = T.StructType(CDR_SCHEMA.fields + [T.StructField("call_date", T.DateType())])
 
 
 def call_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving call-record Parquet files as a stream, with the declared schema (no inference)."""
+    """Arriving call-record Parquet files as a stream, with the declared schema (no inference).
+
+    ``source`` is a folder that files land in, or a single file; a single file is
+    watched through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(CDR_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
