@@ -20,13 +20,14 @@ from simguard.sources.tables import is_file, table_path
 CALL_TABLE_SCHEMA = T.StructType(CDR_SCHEMA.fields + [T.StructField("call_date", T.DateType())])
 
 
-def call_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving call-record Parquet files as a stream, with the declared schema (no inference).
+def file_stream(spark: SparkSession, source: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving Parquet files as a stream, with a declared schema (no inference).
 
     ``source`` is a folder that files land in, or a single file; a single file is
     watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(CDR_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, source):
@@ -35,6 +36,11 @@ def call_record_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def call_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving call-record files as a stream with the declared 12-column schema."""
+    return file_stream(spark, source, CDR_SCHEMA, max_files_per_trigger)
+
+
 def with_call_date(df: DataFrame) -> DataFrame:
     """Add ``call_date``, the date of the event time (NULL when the time is NULL)."""
     return df.withColumn("call_date", F.to_date("timestamp"))
