@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simguard.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -29,22 +31,27 @@ def running_sums(df: DataFrame, order: list[Column], values: list[str], by: list
 
     ``order`` must be a total order within a group for the sums to be deterministic.
     Also adds ``<prefix>rows``, the 1-based position of the row within its group.
+
+    The range bounds come from a sample, so a second evaluation of the range
+    exchange could place rows differently; the per-range sums are therefore
+    checkpointed once, and both the per-range totals and the final rows are read
+    from that one copy.
     """
     by = by or []
+    checkpoint_dir(df.sparkSession)
     ranged = _ranged(df.withColumn("_one", F.lit(1)), order, by, partitions)
     sums = values + ["_one"]
-    part_totals = ranged.groupBy(*by, "_part").agg(*[F.sum(v).alias(f"_pt_{v}") for v in sums])
+    within = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(within).alias(f"_loc_{v}") for v in sums]).checkpoint()
+    part_totals = local.groupBy(*by, "_part").agg(*[F.max(f"_loc_{v}").alias(f"_pt_{v}") for v in sums])
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         *by, "_part", *[F.coalesce(F.sum(f"_pt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in sums]
     )
-    within = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(v).over(within).alias(f"_loc_{v}") for v in sums])
-    joined = local.join(F.broadcast(offsets), [*by, "_part"], "inner") if not by else local.join(
-        offsets, [*by, "_part"], "inner")
-    out_cols = [c for c in df.columns]
+    # One row per (group, range): small enough to broadcast.
+    joined = local.join(F.broadcast(offsets), [*by, "_part"], "inner")
     result = joined.select(
-        *out_cols,
+        *df.columns,
         *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{prefix}{v}") for v in values],
         (F.col("_loc__one") + F.col("_off__one")).cast("long").alias(f"{prefix}rows"),
     )
