@@ -195,6 +195,52 @@ def outlier_features(cdr: DataFrame) -> DataFrame:
     return projected.select("msisdn", *OUTLIER_FEATURES)
 
 
+# ---------------------------------------------------------------- one profile for every feature set
+
+def profile_aggregates(short_secs: int = 30) -> dict[str, Column]:
+    """All-type measures stored beside the 16 features, from which the volume, activity and
+    outlier feature sets are derived without another scan of the call table."""
+    return {
+        "calls": F.count(F.lit(1)),
+        "dur_sum": F.sum(DUR).cast("long"),
+        "dur_n": F.count(DUR),
+        "short_calls": _count_if(F.col(DUR) < short_secs),
+        "all_callees": F.count_distinct("called_number"),
+        "cells": F.count_distinct("cell_id"),
+        "areas": F.count_distinct("lac"),
+        "first_at": F.min("timestamp"),
+        "last_at": F.max("timestamp"),
+    }
+
+
+def volume_from_profile(profile: DataFrame) -> DataFrame:
+    """:func:`volume_profile` from a stored subscriber profile."""
+    return profile.select(
+        "msisdn", "calls", F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs"),
+        exact_ratio_2dp("dur_sum", "dur_n").alias("avg_secs"),
+        exact_ratio_2dp("short_calls", "calls", scale=100).alias("short_pct"), "all_callees")
+
+
+def activity_from_profile(profile: DataFrame) -> DataFrame:
+    """:func:`activity_features` from a stored subscriber profile."""
+    return profile.select(
+        "msisdn", "calls", F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs"),
+        exact_ratio_2dp("dur_sum", "dur_n").alias("avg_secs"),
+        exact_ratio_2dp("short_calls", "calls", scale=100).alias("short_pct"),
+        "all_callees", "devices", "cells", "areas", "active_days",
+        exact_ratio_2dp("calls", "active_days").alias("calls_per_day"),
+        exact_ratio_2dp(micros_between("first_at", "last_at"), F.lit(3_600_000_000)).alias("span_hours"),
+        exact_ratio_2dp("out_calls", "calls", scale=100).alias("out_pct"),
+    ).select("msisdn", *ACTIVITY_FEATURES)
+
+
+def outlier_from_profile(profile: DataFrame) -> DataFrame:
+    """:func:`outlier_features` from a stored subscriber profile."""
+    return profile.select(
+        "msisdn", *SUBSCRIBER_FEATURES[:11], "calls",
+        F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs")).select("msisdn", *OUTLIER_FEATURES)
+
+
 def single_cell_subscribers(cdr: DataFrame, cell: str) -> DataFrame:
     """Subscribers with at least one MO call whose MO calls all come from the location ``cell``.
 

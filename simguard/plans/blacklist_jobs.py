@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from simguard.functions.columns import exact_ratio_2dp
 from simguard.operators import rules as ru
-from simguard.operators.features import activity_features as activity_aggregate
-from simguard.operators.features import volume_profile, volume_profile_with_totals
+from simguard.operators.features import volume_profile_with_totals
 from simguard.plans.cdr_jobs import (
     ACTIVITY_FEATURES_SQL,
     SINGLE_CELL_SQL,
@@ -22,7 +21,7 @@ from simguard.plans.cdr_jobs import (
     VOLUME_PROFILE_SQL,
     single_cell_list,
 )
-from simguard.plans.common import WATCHED_CELL, feature_table, load_cdr, resolve_as_of
+from simguard.plans.common import WATCHED_CELL, activity_table, feature_table, load_cdr, resolve_as_of, volume_table
 from simguard.schemas import SUBSCRIBER_FEATURES
 from simguard.session import dataset_root
 from simguard.sources.tables import replace_table
@@ -146,13 +145,13 @@ def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_short_calls(spark: SparkSession, data_dir: str, min_calls: int = 50, max_avg_secs: float = 30,
                      min_devices: int = 3) -> DataFrame:
     """Subscribers with many short calls on several handsets."""
-    activity = activity_aggregate(load_cdr(spark, data_dir))
+    activity = activity_table(spark, data_dir)
     return activity.filter(ru.rule_short_calls(min_calls, max_avg_secs, min_devices)).select("msisdn")
 
 
 def vote_labels(spark: SparkSession, data_dir: str, min_votes: int = 2) -> DataFrame:
     """First-model labels from five activity conditions."""
-    return ru.vote_label(activity_aggregate(load_cdr(spark, data_dir)), min_votes)
+    return ru.vote_label(activity_table(spark, data_dir), min_votes)
 
 
 def broad_blacklist(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -227,7 +226,7 @@ def blacklist_overlap(spark: SparkSession, data_dir: str, cell: str = WATCHED_CE
     The three key lists are tagged and unioned, then grouped by key (a NULL key is a
     group like any other), instead of two full outer joins.
     """
-    volume = volume_profile(load_cdr(spark, data_dir, ["msisdn", "duration_seconds", "called_number"])).filter(
+    volume = volume_table(spark, data_dir).filter(
         F.col("calls") > 50).select("msisdn", F.lit("volume").alias("list"))
     features = feature_table(spark, data_dir)
     broad = features.filter(ru.rule_combined()).select("msisdn", F.lit("broad").alias("list"))

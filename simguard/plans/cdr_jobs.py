@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from simguard.operators import features as fe
-from simguard.plans.common import WATCHED_CELL, build_feature_table, feature_table, load_cdr
+from simguard.plans.common import (
+    WATCHED_CELL,
+    activity_table,
+    build_feature_table,
+    feature_table,
+    load_cdr,
+    outlier_table,
+    volume_table,
+)
 from simguard.schemas import SUBSCRIBER_FEATURES, SUBSCRIBER_FEATURES_SCHEMA
 from simguard.session import dataset_root, new_run_path
 from simguard.sources.cdr_load import load_call_records
@@ -137,17 +145,17 @@ SELECT *, CAST("timestamp" AS DATE) AS call_date FROM call_records
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-subscriber volume profile over every record type."""
-    return fe.volume_profile(load_cdr(spark, data_dir, ["msisdn", "duration_seconds", "called_number"]))
+    return volume_table(spark, data_dir)
 
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 activity features of the first classifier."""
-    return fe.activity_features(load_cdr(spark, data_dir))
+    return activity_table(spark, data_dir)
 
 
 def outlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 inputs of the outlier ensemble."""
-    return fe.outlier_features(load_cdr(spark, data_dir))
+    return outlier_table(spark, data_dir)
 
 
 def subscriber_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:

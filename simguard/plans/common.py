@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simguard.operators.features import subscriber_features
+from simguard.operators.features import (
+    activity_from_profile,
+    outlier_from_profile,
+    profile_aggregates,
+    subscriber_features,
+    volume_from_profile,
+)
 from simguard.schemas import SUBSCRIBER_FEATURES_SCHEMA
 from simguard.session import dataset_root
 from simguard.sources.tables import (
@@ -27,10 +33,23 @@ from simguard.sources.tables import (
     write_marker,
 )
 
-# The stored table adds each subscriber's latest event time, so a detection run can be
-# stamped with the end of the data without scanning the call table again.
-STORED_FEATURES_SCHEMA = T.StructType(
-    SUBSCRIBER_FEATURES_SCHEMA.fields + [T.StructField("last_at", T.TimestampNTZType())])
+# The stored table adds each subscriber's all-type measures (see
+# simguard.operators.features.profile_aggregates): the volume, activity and outlier
+# feature sets derive from them, and the latest event time stamps detection runs,
+# all without another scan of the call table.
+STORED_FEATURES_SCHEMA = T.StructType(SUBSCRIBER_FEATURES_SCHEMA.fields + [
+    T.StructField("calls", T.LongType()),
+    T.StructField("dur_sum", T.LongType()),
+    T.StructField("dur_n", T.LongType()),
+    T.StructField("short_calls", T.LongType()),
+    T.StructField("all_callees", T.LongType()),
+    T.StructField("cells", T.LongType()),
+    T.StructField("areas", T.LongType()),
+    T.StructField("first_at", T.TimestampNTZType()),
+    T.StructField("last_at", T.TimestampNTZType()),
+])
+# Bumped whenever the stored columns change, so an older stored table is rebuilt.
+LAYOUT = 2
 
 # The antenna under watch for single-cell (SIM-box rack) detection, as "lac-cell_id".
 WATCHED_CELL = "316-51999"
@@ -55,18 +74,19 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> str:
     fp = fingerprint(spark, table_path(data_dir, "call_records"))
     base = f"{dataset_root(spark, data_dir)}/subscriber_features"
     version = f"{base}/v-{fp}-{uuid.uuid4().hex[:8]}"
-    features = subscriber_features(load_cdr(spark, data_dir), extra={"last_at": F.max("timestamp")})
+    features = subscriber_features(load_cdr(spark, data_dir), extra=profile_aggregates())
     write_clustered(features, f"{version}/by_msisdn", ["msisdn"])
     stored = spark.read.schema(STORED_FEATURES_SCHEMA).parquet(f"{version}/by_msisdn")
     write_clustered(stored, f"{version}/by_out_calls", [F.col("out_calls").desc(), F.col("msisdn")])
-    write_marker(spark, _feature_pointer(spark, data_dir), {"fingerprint": fp, "path": version})
+    write_marker(spark, _feature_pointer(spark, data_dir), {"fingerprint": fp, "path": version, "layout": LAYOUT})
     return version
 
 
 def _stored(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     marker = read_marker(spark, _feature_pointer(spark, data_dir))
     fp = fingerprint(spark, table_path(data_dir, "call_records"))
-    if not marker or marker.get("fingerprint") != fp or not path_exists(spark, f"{marker['path']}/{layout}"):
+    if (not marker or marker.get("fingerprint") != fp or marker.get("layout") != LAYOUT
+            or not path_exists(spark, f"{marker['path']}/{layout}")):
         path = build_feature_table(spark, data_dir)
     else:
         path = marker["path"]
@@ -78,6 +98,26 @@ def feature_table(spark: SparkSession, data_dir: str, layout: str = "by_msisdn")
     return _stored(spark, data_dir, layout).select(*SUBSCRIBER_FEATURES_SCHEMA.fieldNames())
 
 
+def profile_table(spark: SparkSession, data_dir: str, layout: str = "by_msisdn") -> DataFrame:
+    """The stored table with the 16 features and the all-type measures behind the other feature sets."""
+    return _stored(spark, data_dir, layout)
+
+
+def volume_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-subscriber volume profile (all record types), derived from the stored table."""
+    return volume_from_profile(profile_table(spark, data_dir))
+
+
+def activity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 activity features, derived from the stored table."""
+    return activity_from_profile(profile_table(spark, data_dir))
+
+
+def outlier_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 outlier-ensemble inputs, derived from the stored table."""
+    return outlier_from_profile(profile_table(spark, data_dir))
+
+
 def data_end(spark: SparkSession, data_dir: str):
     """The latest event time of the call table, the default stamp of a detection run."""
     return _stored(spark, data_dir, "by_msisdn").agg(F.max("last_at")).first()[0]

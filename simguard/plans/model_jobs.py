@@ -30,11 +30,10 @@ from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
 from simguard.operators import reports as rp
 from simguard.operators import splits as sp
-from simguard.operators.features import activity_features as activity_aggregate
 from simguard.operators.rules import label_from_list, rule_combined, vote_label
 from simguard.plans.blacklist_jobs import strict_blacklist
 from simguard.plans.cdr_jobs import SUBSCRIBER_FEATURES_SQL
-from simguard.plans.common import feature_table, load_cdr
+from simguard.plans.common import activity_table, feature_table
 from simguard.plans.review_jobs import feedback_labels
 from simguard.schemas import ACTIVITY_FEATURES, SUBSCRIBER_FEATURES
 from simguard.session import checkpoint_dir, dataset_root, new_run_path
@@ -69,7 +68,7 @@ class Preset:
 
 
 def _v1_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = activity_aggregate(load_cdr(spark, data_dir)).checkpoint()
+    activity = activity_table(spark, data_dir)
     labels = vote_label(activity).select(F.col("msisdn").alias("_m"), "label")
     joined = activity.join(labels, activity["msisdn"].eqNullSafe(labels["_m"]))
     return joined.select("msisdn", *ACTIVITY_FEATURES, "label")
@@ -328,7 +327,7 @@ def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_path(spark, data_dir, "model_store")
     fitted.write().overwrite().save(f"{out}/classifier")
 
-    activity = ou.zero_filled(activity_aggregate(load_cdr(spark, data_dir)), ACTIVITY_FEATURES).checkpoint()
+    activity = ou.zero_filled(activity_table(spark, data_dir), ACTIVITY_FEATURES)
     split = sp.random_split(activity, "msisdn")
     train = split.filter(F.col("split") == "train").drop("split")
     scaler = ou.fit_scaler(train, ACTIVITY_FEATURES).checkpoint()

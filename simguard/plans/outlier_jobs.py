@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
-from simguard.operators.features import activity_features as activity_aggregate
-from simguard.operators.features import outlier_features as outlier_aggregate
 from simguard.operators.rules import rule_combined, vote_label
 from simguard.operators.splits import key_hash, random_split
 from simguard.plans.cdr_jobs import ACTIVITY_FEATURES_SQL, OUTLIER_FEATURES_SQL, SUBSCRIBER_FEATURES_SQL
-from simguard.plans.common import feature_table, load_cdr, materialized
+from simguard.plans.common import activity_table, feature_table, materialized, outlier_table
 from simguard.functions.ordering import running_sums
 from simguard.schemas import ACTIVITY_FEATURES, OUTLIER_FEATURES, SUBSCRIBER_FEATURES
 from simguard.session import dataset_root
@@ -101,16 +99,16 @@ GROUP BY l.msisdn
 
 
 def _outlier_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ou.zero_filled(outlier_aggregate(load_cdr(spark, data_dir)), OUTLIER_FEATURES)
+    return ou.zero_filled(outlier_table(spark, data_dir), OUTLIER_FEATURES)
 
 
 def _activity_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ou.zero_filled(activity_aggregate(load_cdr(spark, data_dir)), ACTIVITY_FEATURES)
+    return ou.zero_filled(activity_table(spark, data_dir), ACTIVITY_FEATURES)
 
 
 def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier features standardised with population mean and std, long form."""
-    return ou.standardize_long(outlier_aggregate(load_cdr(spark, data_dir)), OUTLIER_FEATURES).drop("_fo")
+    return ou.standardize_long(outlier_table(spark, data_dir), OUTLIER_FEATURES).drop("_fo")
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str, z: float = 3.0, min_features: int = 3) -> DataFrame:
@@ -130,12 +128,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the activity features."""
-    return ou.describe_features(activity_aggregate(load_cdr(spark, data_dir)), ACTIVITY_FEATURES)
+    return ou.describe_features(activity_table(spark, data_dir), ACTIVITY_FEATURES)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles of the activity features."""
-    return ou.approx_quartiles(activity_aggregate(load_cdr(spark, data_dir)), ACTIVITY_FEATURES)
+    return ou.approx_quartiles(activity_table(spark, data_dir), ACTIVITY_FEATURES)
 
 
 def unusual_features(spark: SparkSession, data_dir: str, z: float = 2.0) -> DataFrame:
@@ -269,7 +267,7 @@ def top_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k lowest forest scores with their activity profile."""
     from pyspark.sql import Window
     scored = forest_scores(spark, data_dir)
-    profile = activity_aggregate(load_cdr(spark, data_dir)).select(
+    profile = activity_table(spark, data_dir).select(
         F.col("msisdn").alias("_m"), "calls", "short_pct", "devices", "cells", "calls_per_day")
     order = [F.col("forest_score").asc(), F.col("msisdn").asc_nulls_first()]
     top = scored.orderBy(*order).limit(k)
@@ -280,6 +278,6 @@ def top_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote-labelled, forest-flagged and both, over all subscribers."""
-    labels = vote_label(activity_aggregate(load_cdr(spark, data_dir))).select(F.col("msisdn").alias("_m"), "label")
+    labels = vote_label(activity_table(spark, data_dir)).select(F.col("msisdn").alias("_m"), "label")
     joined = forest_scores(spark, data_dir).join(labels, F.col("msisdn").eqNullSafe(F.col("_m")), "left")
     return ou.label_overlap(joined.fillna({"label": 0}), "forest_flag", "label")
