@@ -42,16 +42,18 @@ def fit_scaler(df: DataFrame, features: list[str]) -> DataFrame:
                        .alias("std"))
 
 
-def scale(df: DataFrame, scaler: DataFrame, features: list[str], key: str = "msisdn") -> DataFrame:
+def scale(df: DataFrame, scaler: DataFrame, features: list[str], key: str = "msisdn",
+          keep: list[str] | None = None) -> DataFrame:
     """Standardise features with a fitted scaler: (x - mean) / std, wide form.
 
     The scaler has one row per feature; it is pivoted to one row and cross-joined,
-    so it travels as a broadcast of a few numbers.
+    so it travels as a broadcast of a few numbers. ``keep`` columns ride along.
     """
     wide = scaler.agg(*[F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"_m_{c}") for c in features],
                       *[F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"_s_{c}") for c in features])
     joined = df.crossJoin(F.broadcast(wide))
-    return joined.select(key, *[((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c) for c in features])
+    return joined.select(key, *(keep or []),
+                         *[((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c) for c in features])
 
 
 def standardize_long(df: DataFrame, features: list[str], key: str = "msisdn") -> DataFrame:

@@ -128,14 +128,16 @@ def resolve_as_of(spark: SparkSession, data_dir: str, as_of):
     return as_of if as_of is not None else data_end(spark, data_dir)
 
 
-def materialized(spark: SparkSession, data_dir: str, name: str, inputs: list[str], build) -> DataFrame:
+def materialized(spark: SparkSession, data_dir: str, name: str, inputs: list[str], build,
+                 version: int = 1) -> DataFrame:
     """A stored result of ``build()`` for the current version of the ``inputs`` tables.
 
     The result is written once under the storage root, keyed by the inputs'
     fingerprints, and read back by every later job; a changed input file gives a
-    new key and a fresh build. Writing it also cuts the lineage of long jobs.
+    new key and a fresh build, and so does a new ``version`` of the build itself.
+    Writing it also cuts the lineage of long jobs.
     """
-    key = "-".join(fingerprint(spark, table_path(data_dir, t))[:8] for t in inputs)
+    key = f"v{version}-" + "-".join(fingerprint(spark, table_path(data_dir, t))[:8] for t in inputs)
     path = f"{dataset_root(spark, data_dir)}/{name}/{key}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)

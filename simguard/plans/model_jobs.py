@@ -75,7 +75,8 @@ def _v1_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _v2_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(spark, data_dir).select("msisdn", *SUBSCRIBER_FEATURES, rule_combined().cast("int").alias("label"))
+    label = rule_combined().cast("int").alias("label")
+    return feature_table(spark, data_dir).select("msisdn", *SUBSCRIBER_FEATURES, label)
 
 
 def _v3_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,9 +179,7 @@ def fit_scaled_forest(spark: SparkSession, train: DataFrame, features: list[str]
 def score_with(spark: SparkSession, rows: DataFrame, scaler: DataFrame, forest, features: list[str]) -> DataFrame:
     """Scale ``rows`` with a fitted scaler and add the forest score."""
     extra = [c for c in rows.columns if c not in features and c != "msisdn"]
-    scaled = ou.scale(rows, scaler, features).join(rows.select("msisdn", *extra), "msisdn") if extra else \
-        ou.scale(rows, scaler, features)
-    return iforest.score_forest(scaled, forest, features)
+    return iforest.score_forest(ou.scale(rows, scaler, features, keep=extra), forest, features)
 
 
 def _forest_v1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +188,8 @@ def _forest_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     split = random_split(activity, "msisdn").checkpoint()
     train = split.filter(F.col("split") == "train").drop("split")
     scaler, forest = fit_scaled_forest(spark, train, ACTIVITY_FEATURES, f"{base}/models/activity_forest")
-    scaled = ou.scale(split, scaler, ACTIVITY_FEATURES).join(split.select("msisdn", "split"), "msisdn")
-    scored = iforest.score_forest(scaled, forest, ACTIVITY_FEATURES).select("msisdn", "split", "forest_score")
+    scored = iforest.score_forest(ou.scale(split, scaler, ACTIVITY_FEATURES, keep=["split"]), forest,
+                                  ACTIVITY_FEATURES).select("msisdn", "split", "forest_score")
     scored = scored.checkpoint()
     cut = iforest.flag_threshold(scored.filter(F.col("split") == "train"), CONTAMINATION)
     return scored.withColumn("forest_flag", (F.col("forest_score") < F.lit(cut)).cast("int"))
@@ -199,7 +197,8 @@ def _forest_v1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored output of the activity-feature forest run (built once per call-table version)."""
-    return materialized(spark, data_dir, "activity_forest_run", ["call_records"], lambda: _forest_v1(spark, data_dir))
+    return materialized(spark, data_dir, "activity_forest_run", ["call_records"],
+                        lambda: _forest_v1(spark, data_dir), version=2)
 
 
 def isolation_forest_run(spark: SparkSession, data_dir: str) -> DataFrame:
