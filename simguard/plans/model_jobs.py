@@ -103,7 +103,7 @@ _FITTED: dict[str, PipelineModel] = {}
 
 def _run_dir(spark: SparkSession, data_dir: str, preset: Preset) -> str:
     key = "-".join(fingerprint(spark, table_path(data_dir, t))[:8] for t in preset.inputs)
-    return f"{dataset_root(spark, data_dir)}/models/{preset.name}/{key}"
+    return f"{dataset_root(spark, data_dir)}/models/{preset.name}/{key}-t{preset.trees}-b{clf.MAX_BINS}"
 
 
 def split_rows(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
