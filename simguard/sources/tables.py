@@ -69,6 +69,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Scan a database table or ``(SELECT ...) alias`` query over JDBC.
+
+    With ``partition_column`` and its bounds the read is split into ``partitions``
+    range queries that run in parallel tasks; without them one task reads
+    everything, which only suits small tables. Column selections and simple filters
+    on the result are pushed into the database query by Spark.
+    """
+    options = dict(properties or {})
+    if partition_column is not None:
+        if lower is None or upper is None or not partitions:
+            raise ValueError("a partitioned JDBC read needs lower, upper and partitions")
+        options.update(partitionColumn=partition_column, lowerBound=str(lower), upperBound=str(upper),
+                       numPartitions=str(partitions))
+    df = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
+    return df.select(*columns) if columns else df
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace a database table with the rows of ``df`` (drop, create and insert)."""
+    df.write.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).mode(
+        "overwrite").save()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference; empty fields read as NULL)."""
     return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
