@@ -9,12 +9,24 @@ gives the double nearest the exact decimal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from simguard.schemas import MO, MT
 
 
+def one_row(df: DataFrame) -> Row:
+    """The single row of a global aggregate as driver-side values.
+
+    Scalars such as class totals, score ranges or scaler statistics are attached to
+    other rows as literals instead of through a join; the row has a fixed size.
+    """
+    row = df.first()
+    if row is None:
+        raise ValueError("expected a one-row aggregate, got no rows")
+    return row
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

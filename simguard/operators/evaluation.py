@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simguard.functions.columns import one_row
 from simguard.functions.ordering import running_sums
 
 
@@ -91,11 +92,11 @@ def _class_totals(scored: DataFrame) -> DataFrame:
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """(point, threshold, fpr, tpr): the origin first, then each distinct score from the highest down."""
-    table = _score_table(scored).crossJoin(F.broadcast(_class_totals(scored)))
-    points = table.select(
+    t = one_row(_class_totals(scored))
+    points = _score_table(scored).select(
         F.col("cum_rows").cast("int").alias("point"), "threshold",
-        F.when(F.col("N") > 0, F.col("cum_neg") / F.col("N")).alias("fpr"),
-        F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("tpr"),
+        (F.col("cum_neg") / F.lit(t["N"]) if t["N"] > 0 else F.lit(None).cast("double")).alias("fpr"),
+        (F.col("cum_pos") / F.lit(t["P"]) if t["P"] > 0 else F.lit(None).cast("double")).alias("tpr"),
     )
     origin = scored.sparkSession.createDataFrame([(0, None, 0.0, 0.0)], "point int, threshold double, fpr double, "
                                                                          "tpr double")
@@ -104,15 +105,14 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 
 def pr_curve(scored: DataFrame) -> DataFrame:
     """(point, threshold, precision, recall) by threshold ascending, then the point recall 0, precision 1."""
-    table = _score_table(scored).crossJoin(F.broadcast(_class_totals(scored)))
-    points = table.select(
-        (F.col("D") - F.col("cum_rows")).cast("int").alias("point"), "threshold",
+    t = one_row(_class_totals(scored))
+    points = _score_table(scored).select(
+        (F.lit(t["D"]) - F.col("cum_rows")).cast("int").alias("point"), "threshold",
         (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),
-        F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("recall"),
+        (F.col("cum_pos") / F.lit(t["P"]) if t["P"] > 0 else F.lit(None).cast("double")).alias("recall"),
     )
-    last = _class_totals(scored).select(
-        F.col("D").cast("int").alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
+    last = scored.sparkSession.createDataFrame(
+        [(int(t["D"]), None, 1.0, 0.0)], "point int, threshold double, precision double, recall double")
     return points.unionByName(last).orderBy("point")
 
 
@@ -120,9 +120,10 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     """Exact AUC: pairs where the positive scores higher, plus half the tied pairs, over P x N."""
     table = _score_table(scored)
     pairs = table.agg(F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") * 0.5)).alias("_w"))
-    totals = _class_totals(scored)
-    return pairs.crossJoin(totals).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_w") / (F.col("P") * F.col("N"))).alias("auc"))
+    t = one_row(_class_totals(scored))
+    if t["P"] > 0 and t["N"] > 0:
+        return pairs.select((F.col("_w") / F.lit(float(t["P"]) * float(t["N"]))).alias("auc"))
+    return pairs.select(F.lit(None).cast("double").alias("auc"))
 
 
 def approx_roc_auc(scored: DataFrame, bins: int = 10000) -> DataFrame:
@@ -132,11 +133,13 @@ def approx_roc_auc(scored: DataFrame, bins: int = 10000) -> DataFrame:
     sum runs in one small task.
     """
     rows = scored.filter(F.col("score").isNotNull())
-    rng = rows.agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / bins)
-    binned = rows.crossJoin(F.broadcast(rng)).select(
-        F.coalesce(F.least(F.floor((F.col("score") - F.col("_lo")) / width), F.lit(bins - 1)), F.lit(0)).alias("b"),
-        "label")
+    rng = one_row(rows.agg(F.min("score").alias("_lo"), F.max("score").alias("_hi")))
+    lo, hi = rng["_lo"], rng["_hi"]
+    if lo is not None and hi > lo:
+        b = F.least(F.floor((F.col("score") - F.lit(lo)) / F.lit((hi - lo) / bins)), F.lit(bins - 1))
+    else:
+        b = F.lit(0)
+    binned = rows.select(b.cast("long").alias("b"), "label")
     per_bin = binned.groupBy("b").agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("pos"), F.count(F.when(F.col("label") == 0, 1)).alias("neg"))
     above = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -188,6 +191,7 @@ def metrics_record(train: DataFrame, scored_test: DataFrame) -> DataFrame:
         p.alias("precision"), r.alias("recall"), f1.alias("f1"),
         F.struct("tn", "fp", "fn", "tp").alias("confusion"),
     )
-    return tr.crossJoin(te).crossJoin(roc_auc(scored_test)).select(
-        "train_size", "train_pos", "test_size", "test_pos", "detections", "precision", "recall", "f1", "auc",
-        "confusion")
+    values = {**one_row(tr).asDict(), **one_row(te).asDict(), **one_row(roc_auc(scored_test)).asDict()}
+    names = ["train_size", "train_pos", "test_size", "test_pos", "detections", "precision", "recall", "f1", "auc",
+             "confusion"]
+    return train.sparkSession.createDataFrame([tuple(values[n] for n in names)], METRICS_SCHEMA)

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simguard.functions.columns import exact_ratio
+from simguard.functions.columns import exact_ratio, one_row
 from simguard.functions.ordering import running_sums
 
 
@@ -46,14 +46,14 @@ def scale(df: DataFrame, scaler: DataFrame, features: list[str], key: str = "msi
           keep: list[str] | None = None) -> DataFrame:
     """Standardise features with a fitted scaler: (x - mean) / std, wide form.
 
-    The scaler has one row per feature; it is pivoted to one row and cross-joined,
-    so it travels as a broadcast of a few numbers. ``keep`` columns ride along.
+    The scaler has one row per feature; its two numbers per feature are read once
+    and applied as literals, so the rows are scaled in place. ``keep`` columns ride along.
     """
-    wide = scaler.agg(*[F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"_m_{c}") for c in features],
-                      *[F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"_s_{c}") for c in features])
-    joined = df.crossJoin(F.broadcast(wide))
-    return joined.select(key, *(keep or []),
-                         *[((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c) for c in features])
+    wide = one_row(scaler.agg(
+        *[F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"_m_{c}") for c in features],
+        *[F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"_s_{c}") for c in features]))
+    return df.select(key, *(keep or []),
+                     *[((F.col(c) - F.lit(wide[f"_m_{c}"])) / F.lit(wide[f"_s_{c}"])).alias(c) for c in features])
 
 
 def standardize_long(df: DataFrame, features: list[str], key: str = "msisdn") -> DataFrame:
@@ -88,10 +88,9 @@ def exact_quantiles(long: DataFrame, probs: list[float], group: str = "feature",
     counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     cum = running_sums(counts, [F.col(value).asc()], ["_c"], by=[group])
     totals = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
-    spark = long.sparkSession
-    p_df = spark.createDataFrame([(float(p), Fraction(str(p)).numerator, Fraction(str(p)).denominator)
-                                  for p in probs], "p double, _pn long, _pd long")
-    targets = totals.crossJoin(p_df).select(
+    p_rows = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(Fraction(str(p)).numerator).cast("long").alias("_pn"),
+                                 F.lit(Fraction(str(p)).denominator).cast("long").alias("_pd")) for p in probs])
+    targets = totals.select("*", F.explode(p_rows).alias("_p")).select(group, "_n", "_p.*").select(
         group, "p", "_pd",
         ((F.col("_n") - 1) * F.col("_pn")).alias("_hnum"),
     ).select(group, "p", "_pd", "_hnum",
@@ -139,17 +138,16 @@ def iqr_outliers(df: DataFrame, features: list[str], k: float = 1.5, min_feature
     # v outside the fences, all times 4 * k.denominator:
     # b*4v < b*q1 - a*(q3 - q1)  or  b*4v > b*q3 + a*(q3 - q1).
     a, b = kf.numerator, kf.denominator
-    # The 13 fence pairs become one broadcast row, and each subscriber row is judged in place (no shuffle).
-    fences = quart.agg(*[F.max(F.when(F.col("feature") == c, F.struct("_q1", "_q3"))).alias(f"_f{i}")
-                         for i, c in enumerate(features)])
+    # The fence pairs (one per feature) are read once as literals; each row is judged in place (no shuffle).
+    fences = {r["feature"]: (r["_q1"], r["_q3"]) for r in quart.collect()}
     units = filled.select(key, *[F.round(F.col(c) * scale_).cast("long").alias(c) for c in features])
     outside = []
-    for i, c in enumerate(features):
-        q1, q3 = F.col(f"_f{i}._q1"), F.col(f"_f{i}._q3")
+    for c in features:
+        q1, q3 = (F.lit(v).cast("long") for v in fences.get(c, (None, None)))
         v4b = F.col(c) * 4 * b
         outside.append(F.when((v4b < q1 * b - (q3 - q1) * a) | (v4b > q3 * b + (q3 - q1) * a), 1).otherwise(0))
     count = sum(outside, F.lit(0)).cast("int")
-    judged = units.crossJoin(F.broadcast(fences)).select(key, count.alias("iqr_count"))
+    judged = units.select(key, count.alias("iqr_count"))
     return judged.select(key, "iqr_count", (F.col("iqr_count") >= min_features).cast("int").alias("iqr_flag"))
 
 

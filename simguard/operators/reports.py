@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simguard.functions.columns import exact_ratio
+from simguard.functions.columns import exact_ratio, one_row
 from simguard.functions.ordering import global_rank
 from simguard.operators.review import strip
 from simguard.schemas import SUBSCRIBER_FEATURES
@@ -33,12 +33,12 @@ def kpis(features: DataFrame, blacklist: DataFrame) -> DataFrame:
         F.sum(F.round(F.col("out_avg_secs") * 100).cast("long")).alias("_avg_h"),
         F.count("out_avg_secs").alias("_avg_n"),
     )
-    b = blacklist.agg(F.count(F.lit(1)).alias("suspects"))
+    suspects = one_row(blacklist.agg(F.count(F.lit(1)).alias("suspects")))["suspects"]
 
     def mean0(total: str, count: str, decimals: int, scale_down: int = 1) -> Column:
         return F.coalesce(exact_ratio(F.col(total), F.col(count) * scale_down, decimals), F.lit(0.0))
 
-    return f.crossJoin(b).select(
+    return f.withColumn("suspects", F.lit(suspects).cast("long")).select(
         "subscribers",
         "suspects",
         exact_ratio("suspects", "subscribers", 4, scale=100).alias("fraud_pct"),
@@ -129,16 +129,16 @@ def search(df: DataFrame, text: str = "") -> DataFrame:
 def page(df: DataFrame, order: list[Column], page_no: int = 1, per_page: int = 20) -> DataFrame:
     """One page of ``df`` in ``order`` with rank, filtered total and page count.
 
-    Plans as a top-k with an offset; the total is a one-row aggregate joined to the page.
+    Plans as a top-k with an offset; the filtered total is counted first and attached as a literal.
     """
     page_no = max(int(page_no), 1)
     start = (page_no - 1) * per_page
     rows = df.orderBy(*order).offset(start).limit(per_page)
     w = Window.orderBy(*order)
     rows = rows.withColumn("rank", (F.row_number().over(w) + start).cast("long"))
-    total = df.agg(F.count(F.lit(1)).alias("total")).withColumn(
-        "pages", F.ceil(F.col("total") / F.lit(per_page)).cast("long"))
-    return rows.crossJoin(total)
+    total = one_row(df.agg(F.count(F.lit(1)).alias("total")))["total"]
+    pages = -(-total // per_page)
+    return rows.withColumn("total", F.lit(total).cast("long")).withColumn("pages", F.lit(pages).cast("long"))
 
 
 def page_suspects(blacklist: DataFrame, page_no: int = 1, per_page: int = 20, text: str = "",

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simguard.functions.columns import exact_ratio_2dp
+from simguard.functions.columns import exact_ratio_2dp, one_row
 from simguard.functions.ordering import running_sums
 
 NULL_KEY = "<null>"
@@ -99,9 +99,8 @@ def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
 
 
 def with_class_weight(train: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
-    """Attach the class weight of each row (a one-row aggregate, cross-joined)."""
-    counts = train.agg(
-        F.count(F.when(F.col(label) == 0, 1)).alias("_neg"), F.count(F.when(F.col(label) == 1, 1)).alias("_pos"))
-    return train.crossJoin(counts).withColumn(
-        weight, F.when(F.col(label) == 1, F.col("_neg") / F.greatest(F.col("_pos"), F.lit(1))).otherwise(1.0)
-    ).drop("_neg", "_pos")
+    """Attach the class weight of each row (class counts read once, applied as literals)."""
+    counts = one_row(train.agg(
+        F.count(F.when(F.col(label) == 0, 1)).alias("_neg"), F.count(F.when(F.col(label) == 1, 1)).alias("_pos")))
+    positive = float(counts["_neg"]) / max(counts["_pos"], 1)
+    return train.withColumn(weight, F.when(F.col(label) == 1, F.lit(positive)).otherwise(F.lit(1.0)))
