@@ -213,12 +213,16 @@ def profile_aggregates(short_secs: int = 30) -> dict[str, Column]:
     }
 
 
+def volume_columns() -> list[Column]:
+    """The :func:`volume_profile` columns over a stored subscriber profile."""
+    return [F.col("msisdn"), F.col("calls"), F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs"),
+            exact_ratio_2dp("dur_sum", "dur_n").alias("avg_secs"),
+            exact_ratio_2dp("short_calls", "calls", scale=100).alias("short_pct"), F.col("all_callees")]
+
+
 def volume_from_profile(profile: DataFrame) -> DataFrame:
     """:func:`volume_profile` from a stored subscriber profile."""
-    return profile.select(
-        "msisdn", "calls", F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs"),
-        exact_ratio_2dp("dur_sum", "dur_n").alias("avg_secs"),
-        exact_ratio_2dp("short_calls", "calls", scale=100).alias("short_pct"), "all_callees")
+    return profile.select(*volume_columns())
 
 
 def activity_from_profile(profile: DataFrame) -> DataFrame:

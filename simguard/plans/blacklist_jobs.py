@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from simguard.functions.columns import exact_ratio_2dp
 from simguard.operators import rules as ru
-from simguard.operators.features import volume_profile_with_totals
+from simguard.operators.features import volume_columns
 from simguard.plans.cdr_jobs import (
     ACTIVITY_FEATURES_SQL,
     SINGLE_CELL_SQL,
@@ -21,7 +21,14 @@ from simguard.plans.cdr_jobs import (
     VOLUME_PROFILE_SQL,
     single_cell_list,
 )
-from simguard.plans.common import WATCHED_CELL, activity_table, feature_table, load_cdr, resolve_as_of, volume_table
+from simguard.plans.common import (
+    WATCHED_CELL,
+    activity_table,
+    feature_table,
+    profile_table,
+    resolve_as_of,
+    volume_table,
+)
 from simguard.schemas import SUBSCRIBER_FEATURES
 from simguard.session import dataset_root
 from simguard.sources.tables import replace_table
@@ -184,11 +191,11 @@ def strict_blacklist_run(spark: SparkSession, data_dir: str, cell: str = WATCHED
 def volume_blacklist_run(spark: SparkSession, data_dir: str, min_calls: int = 50, as_of=None) -> DataFrame:
     """Flag heavy subscribers by record count and replace the stored volume blacklist.
 
-    One scan of the call table: the per-subscriber profile is written once, and the
-    blacklist, the exact row count and the table summary are all derived from it.
+    No scan of the call table: the per-subscriber volume profile, the exact row count
+    and the table summary all derive from the stored subscriber table.
     """
     base = dataset_root(spark, data_dir)
-    profile = volume_profile_table(spark, data_dir, f"{base}/volume_profile")
+    profile = volume_profile_table(spark, data_dir)
     summary = profile.agg(
         F.count("msisdn").alias("subscribers"),
         F.sum("calls").cast("long").alias("records"),
@@ -207,11 +214,11 @@ def volume_blacklist_run(spark: SparkSession, data_dir: str, min_calls: int = 50
     return spark.read.parquet(path).orderBy(F.col("calls").desc(), F.col("msisdn").asc_nulls_first())
 
 
-def volume_profile_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the volume profile with the partial sums a table summary needs, and read it back."""
-    replace_table(volume_profile_with_totals(load_cdr(
-        spark, data_dir, ["msisdn", "duration_seconds", "called_number", "timestamp"])), path)
-    return spark.read.parquet(path)
+def volume_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume profile with the partial sums a table summary needs, from the stored subscriber table."""
+    return profile_table(spark, data_dir).select(
+        *volume_columns(), F.col("dur_sum").alias("_dur_sum"), F.col("dur_n").alias("_dur_n"),
+        F.col("first_at").alias("_first"), F.col("last_at").alias("_last"))
 
 
 def list_labels(spark: SparkSession, data_dir: str, cell: str = WATCHED_CELL, min_unique_pct: float = 50) -> DataFrame:

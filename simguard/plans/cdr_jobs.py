@@ -8,7 +8,9 @@ in plain SQL over the input tables; the tests run them on DuckDB as an oracle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from simguard.functions.columns import exact_ratio_2dp
 from simguard.operators import features as fe
 from simguard.plans.common import (
     WATCHED_CELL,
@@ -17,6 +19,7 @@ from simguard.plans.common import (
     feature_table,
     load_cdr,
     outlier_table,
+    profile_table,
     volume_table,
 )
 from simguard.schemas import SUBSCRIBER_FEATURES, SUBSCRIBER_FEATURES_SCHEMA
@@ -178,8 +181,14 @@ def single_cell_list(spark: SparkSession, data_dir: str, cell: str = WATCHED_CEL
 
 
 def cdr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribers, rows, mean duration and time range of the call table."""
-    return fe.cdr_summary(load_cdr(spark, data_dir, ["msisdn", "duration_seconds", "timestamp"]))
+    """Subscribers, rows, mean duration and time range of the call table, from the stored subscriber table."""
+    stored = profile_table(spark, data_dir)
+    summary = stored.agg(
+        F.count("msisdn").alias("subscribers"), F.coalesce(F.sum("calls"), F.lit(0)).cast("long").alias("records"),
+        F.sum("dur_sum").alias("_s"), F.sum("dur_n").alias("_n"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    return summary.select("subscribers", "records", exact_ratio_2dp("_s", "_n").alias("avg_secs"),
+                          "first_at", "last_at")
 
 
 def cdr_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
