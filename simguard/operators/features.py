@@ -341,5 +341,10 @@ __all__ = [
     "traffic_by_hour",
     "traffic_by_type",
     "approx_daily_subscribers",
+    "profile_aggregates",
+    "volume_columns",
+    "volume_from_profile",
+    "activity_from_profile",
+    "outlier_from_profile",
     "SUBSCRIBER_FEATURES",
 ]
