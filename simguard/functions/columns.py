@@ -86,6 +86,12 @@ def hour_bucket(ts: str = "timestamp") -> Column:
     return F.unix_date(F.to_date(F.col(ts))).cast("long") * 24 + F.hour(F.col(ts))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime`` or ISO text, independent of any time zone."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def micros_between(start: str, end: str) -> Column:
     """Microseconds from start to end of zone-less timestamp columns, independent of the session zone."""
     return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")

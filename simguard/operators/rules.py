@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simguard.functions.columns import ntz_literal
 from simguard.operators.features import volume_profile
 from simguard.schemas import SUBSCRIBER_FEATURES
 
@@ -90,7 +91,7 @@ def _stamp(as_of) -> Column:
         return as_of.cast("timestamp_ntz")
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def blacklist(features: DataFrame, rule: Column, as_of=None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simguard.functions.columns import exact_ratio_2dp
+from simguard.functions.columns import exact_ratio_2dp, ntz_literal
 from simguard.operators import rules as ru
 from simguard.operators.features import volume_columns
 from simguard.plans.cdr_jobs import (
@@ -208,7 +208,7 @@ def volume_blacklist_run(spark: SparkSession, data_dir: str, min_calls: int = 50
     stamp = as_of if as_of is not None else spark.read.parquet(f"{base}/volume_run_summary").first()["last_at"]
     listed = profile.filter(F.col("calls") > min_calls).select(
         "msisdn", "calls", "total_secs", "avg_secs", "short_pct", "all_callees",
-        F.lit(stamp).cast("timestamp_ntz").alias("detected_at"))
+        (ntz_literal(stamp) if stamp is not None else F.lit(None).cast("timestamp_ntz")).alias("detected_at"))
     path = _blacklist_path(spark, data_dir, "volume")
     replace_table(listed, path)
     return spark.read.parquet(path).orderBy(F.col("calls").desc(), F.col("msisdn").asc_nulls_first())

@@ -97,10 +97,14 @@ def streaming_daily_traffic(spark: SparkSession, data_dir: str, lateness: str =
     """
     root = _root(spark, data_dir, "daily_traffic")
     rows = call_record_stream(spark, table_path(data_dir, "call_records")).select("timestamp", "call_type")
-    events = rows.filter(F.col("timestamp").isNotNull()).withColumn("event_time", F.col("timestamp").cast("timestamp"))
+    # Watermarks need a zoned timestamp: read the wall clock as UTC, so day windows fall on calendar days
+    # whatever the session time zone, and turn window starts back into dates without a zone.
+    wall_micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `timestamp`)")
+    events = rows.filter(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_micros(wall_micros))
+    day = F.expr("date_from_unix_date(CAST(unix_micros(window.start) DIV 86400000000 AS INT))")
     daily = (events.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day"), "call_type").agg(F.count(F.lit(1)).alias("records"))
-             .select(F.to_date(F.col("window.start")).alias("day"), "call_type", "records"))
+             .select(day.alias("day"), "call_type", "records"))
     query = (daily.writeStream.outputMode("update").foreachBatch(update_log(f"{root}/counts"))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_available(query)
