@@ -59,6 +59,21 @@ def running_sums(df: DataFrame, order: list[Column], values: list[str], by: list
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position along a total ``order`` (end the order with a unique key)."""
-    ranked = running_sums(df, order, [], partitions=partitions, prefix="_pos_")
-    return ranked.withColumnRenamed("_pos_rows", name)
+    """Add a 1-based position along a total ``order`` (end the order with a unique key).
+
+    The rows are exchanged once, by range. Their place within a range comes from
+    ``monotonically_increasing_id``, which holds the partition in its upper bits and
+    the row number in its lower 33; the sizes of the earlier ranges complete it. The
+    checkpoint makes sizes and rows come from one evaluation of the range bounds.
+    """
+    checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftrightunsigned("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: bounded by the partition count, whatever the data.
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (within + F.col("_before") + 1).cast("long").alias(name)))
