@@ -64,25 +64,43 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         first = end
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a block, and each text's offset in them."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a block, and each text's offset in them."""
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~_SPACE[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
     edge[offsets] = True
-    before = np.empty(len(raw), dtype=bool)
-    before[0] = False
-    before[1:] = inside[:-1]
+    before = np.concatenate([[False], inside[:-1]])
+    after = np.concatenate([inside[1:], [False]])
     starts = np.flatnonzero(inside & (edge[:-1] | ~before))
-    after = np.empty(len(raw), dtype=bool)
-    after[-1] = False
-    after[:-1] = inside[1:]
     ends = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words at the given places."""
     power, inverse = _powers(max(BLOCK_BYTES, 1 << int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * power[:len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a block, and each text's offset in them."""
+    starts, ends, at = word_spans(raw, offsets)
+    return hash_spans(raw, starts, ends), at
+
+
+def word_endings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The last two bytes of each word as one number; a word of one byte has 0 for the first."""
+    last = _LOWER[raw[ends - 1]].astype(np.int32)
+    return last + 256 * np.where(ends - starts > 1, _LOWER[raw[ends - 2]], 0).astype(np.int32)
+
+
+def lower_bytes(raw: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[raw]
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
