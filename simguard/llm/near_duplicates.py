@@ -8,9 +8,13 @@
 3. In each bucket one member is the hub: the one that meets most others over all its
    buckets. Every node is compared with the hub it meets most often. That joins a
    group of near copies by one comparison for each copy.
-4. Only buckets that then still hold several components are looked at pair by pair,
-   across components, after a check of one-bit signatures that costs a few XORs.
-5. Every link is confirmed on the full shingle sets.
+4. Members of buckets that still hold several components are compared with a few random
+   others. This joins copies that differ more from the hub than from one another, again
+   by a fixed number of comparisons for each.
+5. What then is still apart in a bucket is compared across components by signature: in
+   small buckets by a join, in large ones in blocks of a bounded size. Only pairs whose
+   signatures are close to the similarity leave this step.
+6. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simguard.llm.components import connected_components
@@ -31,6 +36,11 @@ BANDS, ROWS = 48, 6
 PERCENT = 75
 # Of 256 signature bits, sets of similarity 0.75 differ in 32 on average, with a standard deviation of 5.3.
 MOST_BITS = 60
+RING_STEPS, RING_ROWS = 2, 1_000
+# Of 288 minima, such sets share 216 on average, with a standard deviation of 7.3; two more match by chance in a byte.
+LEAST_MARKS = 187
+SMALL_BUCKET, BLOCK_ROWS = 40, 1_000
+MOST_SENT_IDS = 1_000_000
 SIGNATURE = ["s0", "s1", "s2", "s3"]
 
 
@@ -67,20 +77,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = np.flatnonzero(sizes)
             bands = np.zeros((end - first, BANDS), dtype=np.uint64)
             bits = np.zeros((end - first, 4), dtype=np.int64)
+            marks = np.zeros((end - first, BANDS * ROWS), dtype=np.uint8)
             if len(full):
                 minima = _minima(shingles, at[full])
                 key = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(full), axis=1)
                 for row in minima.reshape(BANDS, ROWS, -1).transpose(1, 0, 2):
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
                 bands[full] = key.T
-                odd = (mix(minima[:256].astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
-                bits[full] = np.ascontiguousarray(np.packbits(odd.T, axis=1)).view(np.int64)
+                marks[full] = (minima * np.uint32(0x9E3779B1) >> np.uint32(24)).T
+                bits[full] = np.packbits(np.ascontiguousarray(marks[full, :256] & 1), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, end - first), pa.array(sizes), pa.array(digests[:, 0]),
                  pa.array(digests[:, 1]), *(pa.array(bits[:, k]) for k in range(4)),
+                 pa.array([m.tobytes() for m in marks], pa.binary()),
                  pa.ListArray.from_arrays(np.arange(0, BANDS * (end - first) + 1, BANDS, dtype=np.int32),
                                           pa.array(bands.view(np.int64).ravel()))],
-                names=["id", "n_shingles", "d0", "d1", *SIGNATURE, "bands"])
+                names=["id", "n_shingles", "d0", "d1", *SIGNATURE, "marks", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +106,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(sizes, pa.array(np.concatenate(sets)))], names=["id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidate_sets(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, shingles) of every text that meets another one."""
+    named = save(met.select("id").distinct(), "named")
+    # A list of known size spares the texts a shuffle; beyond it, both sides are joined by id.
+    if named.count() <= MOST_SENT_IDS:
+        named = F.broadcast(named)
+    return save(texts.join(named, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    pairs = save(pairs, "candidates")
-    named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = save(texts.join(named, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
     # b differs from pair to pair, so its set travels; a may be the hub of very many.
     both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
             .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
@@ -108,8 +126,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _hub_pairs(met: DataFrame) -> DataFrame:
     """For each node, the hub that it meets in most of its buckets."""
-    crowd = met.groupBy("key").agg(F.count("*").alias("n"))
-    reach = met.join(crowd, "key").groupBy("id").agg(F.sum("n").alias("reach"))
+    reach = met.groupBy("id").agg(F.sum("n").alias("reach"))
     hubs = (met.join(reach, "id").groupBy("key")
             .agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("hub")))
     votes = met.join(hubs, "key").where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
@@ -117,6 +134,60 @@ def _hub_pairs(met: DataFrame) -> DataFrame:
         "a", F.col("id").alias("b"))
 
 
+def _differing_bits() -> Column:
+    """Signature bits in which the texts a and b differ."""
+    return sum((F.bit_count(F.col(f"{s}a").bitwiseXOR(F.col(f"{s}b"))) for s in SIGNATURE), F.lit(0))
+
+
+def _open_buckets(met: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component, with the component of each."""
+    placed = met.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return save(placed.join(several.select("key"), "key", "left_semi"), "open")
+
+
+def _ring_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the next ones in a pseudo-random order, if they are in other components.
+
+    Large buckets are cut at random into rings of about a thousand.
+    """
+    ring = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / RING_ROWS))
+    within = Window.partitionBy("key", "ring").orderBy(F.xxhash64("id", "key"), "id")
+    row = F.struct("id", "component", *SIGNATURE)
+    pairs = members.withColumn("ring", ring).select(
+        row.alias("x"), F.array(*[F.lead(row, k).over(within) for k in range(1, RING_STEPS + 1)]).alias("next")).select("x", F.explode("next").alias("y"))
+    named = pairs.where("x.component != y.component").select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), *[F.col(f"{side}.{s}").alias(f"{s}{x}") for side, x in (("x", "a"), ("y", "b")) for s in SIGNATURE])
+    return named.where(_differing_bits() <= MOST_BITS).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _close_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a block's rows with those of another (or the same) block that share enough minima."""
+    left, right = (rows[rows["block"] == k] for k in (key[1], key[2]))
+    marks, ids, components = (np.frombuffer(b"".join(right["marks"]), np.uint8).reshape(len(right), -1), right["id"].to_numpy(), right["component"].to_numpy())
+    found = []
+    for own, own_id, component in zip(left["marks"], left["id"], left["component"]):
+        near = (np.count_nonzero(marks == np.frombuffer(own, np.uint8), axis=1) >= LEAST_MARKS) & (components != component)
+        if key[1] == key[2]:
+            near &= ids > own_id
+        found += [(min(own_id, x), max(own_id, x)) for x in ids[near]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _remaining_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """All pairs of a bucket's members in different components whose signatures are close."""
+    small = members.where(F.col("n") <= SMALL_BUCKET)
+    left, right = (small.select("key", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *[F.col(s).alias(f"{s}{x}") for s in SIGNATURE])
+                   for x in "ab")
+    joined = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & (_differing_bits() <= MOST_BITS)).select("a", "b")
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
+    # Each row goes to the meetings of its block with every block of the bucket.
+    large = (members.where(F.col("n") > SMALL_BUCKET).select("key", "id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
+             .join(marks, "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+    return joined.union(large.groupBy("key", "i", "j").applyInPandas(_close_pairs, "a long, b long")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -128,32 +199,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ignored, an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    schema = "id long, n_shingles long, d0 long, d1 long, s0 long, s1 long, s2 long, s3 long, bands array<long>"
+    schema = "id long, n_shingles long, d0 long, d1 long, s0 long, s1 long, s2 long, s3 long, marks binary, bands array<long>"
     signed = save(texts.mapInArrow(_signatures, schema), "signatures")
     full = signed.where("n_shingles > 0")
     nodes = save(full.groupBy("d0", "d1").agg(F.min("id").alias("node")), "nodes")
 
     # From here on, a node stands for all documents with its set.
-    banded = full.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").select(
-        "id", F.explode("bands").alias("key")).distinct()
-    crowded = banded.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x < y").select("key")
-    met = save(banded.join(crowded, "key", "left_semi"), "buckets")
-    links = save(_confirmed(_hub_pairs(met), texts), "links")
-    joined = save(connected_components(links), "joined")
-
-    placed = met.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_ = placed.join(split.select("key"), "key", "left_semi").join(
-        signed.select("id", *SIGNATURE).dropDuplicates(["id"]), "id")
-    left, right = (open_.select("key", F.col("id").alias(x), F.col("component").alias(f"c{x}"),
-                                *[F.col(s).alias(f"{s}{x}") for s in SIGNATURE]) for x in "ab")
-    differing = sum((F.bit_count(F.col(f"{s}a").bitwiseXOR(F.col(f"{s}b"))) for s in SIGNATURE), F.lit(0))
-    across = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & (differing <= MOST_BITS))
-    more = _confirmed(across.select("a", "b").distinct(), texts)
-    groups = save(connected_components(joined.toDF("a", "b").union(more)), "groups")
-
-    named = nodes.join(groups, "node", "left").select("d0", "d1", F.coalesce("component", "node").alias("component"))
+    single = full.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    banded = single.select("id", F.explode(F.array_distinct("bands")).alias("key"))
+    crowded = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = save(banded.join(crowded, "key"), "buckets")
+    sets = _candidate_sets(met, texts)
+    joined = save(connected_components(save(_confirmed(_hub_pairs(met), sets), "links")), "joined")
+    members = _open_buckets(met.join(single.select("id", *SIGNATURE), "id"), joined)
+    for last in (False, True):
+        pairs = _remaining_pairs(members, single.select("id", "marks")) if last else _ring_pairs(members)
+        links = save(_confirmed(save(pairs, "candidates"), sets), "links")
+        if not links.isEmpty():
+            joined = save(connected_components(joined.toDF("a", "b").union(links)), "joined")
+            members = members if last else _open_buckets(members.drop("component"), joined)
+
+    named = nodes.join(joined, "node", "left").select("d0", "d1", F.coalesce("component", "node").alias("component"))
     return (signed.select("id", "n_shingles", "d0", "d1").join(named, ["d0", "d1"], "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
