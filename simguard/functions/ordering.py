@@ -68,12 +68,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     """
     checkpoint_dir(df.sparkSession)
     placed = (df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
-              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
-    part = F.shiftrightunsigned("_place", 33)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftrightunsigned("_place", 33)))
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: bounded by the partition count, whatever the data.
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
-    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return (placed.join(F.broadcast(offsets), "_part")
             .select(*df.columns, (within + F.col("_before") + 1).cast("long").alias(name)))

@@ -158,9 +158,12 @@ def score_histogram(scored: DataFrame, bins: int = 50) -> DataFrame:
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    # The division may miss a score on an edge by one bin, so the edges themselves decide.
+    near = F.floor((F.col("score") - F.col("_lo")) / F.col("_w")) + 1
+    placed = (F.when(F.col("score") < F.col("_lo") + (near - 1) * F.col("_w"), near - 1)
+              .when(F.col("score") >= F.col("_lo") + near * F.col("_w"), near + 1).otherwise(near))
     counted = rows.join(F.broadcast(ranges), "label").select(
-        "label", F.least(F.floor((F.col("score") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins)).cast("int").alias(
-            "bin")
+        "label", F.least(placed, F.lit(bins)).cast("int").alias("bin")
     ).groupBy("label", "bin").agg(F.count(F.lit(1)).alias("rows"))
     grid = ranges.select("label", "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counted, ["label", "bin"], "left").select(

@@ -305,28 +305,16 @@ def traffic_by_type(cdr: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_subscribers(cdr: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Active subscribers per day from a HyperLogLog++ sketch; days whose estimate is small are recounted exactly.
+def approx_daily_subscribers(cdr: DataFrame, log2_entries: int = 13) -> DataFrame:
+    """Active subscribers per day from a theta sketch.
 
-    The sketch keeps each day's state at a fixed size, so the aggregate stays cheap at any
-    volume; small days are where a sketch's relative error hurts, and recounting them
-    only touches their own rows.
+    A sketch keeps up to ``2 ** log2_entries`` hashes, so counts below that are exact and
+    larger ones have a standard error of about 1 %. Its size is fixed at any volume.
     """
-    rows = cdr.filter(F.col("timestamp").isNotNull() & F.col("msisdn").isNotNull()).select(
-        F.to_date("timestamp").alias("day"), "msisdn"
-    )
-    approx = rows.groupBy("day").agg(F.approx_count_distinct("msisdn", rsd).alias("approx"))
-    small_days = approx.filter(F.col("approx") < exact_below).select("day")
-    exact = (
-        rows.join(F.broadcast(small_days), "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("msisdn").alias("exact"))
-    )
-    return (
-        approx.join(exact, "day", "left")
-        .select("day", F.coalesce("exact", "approx").cast("long").alias("subscribers"))
-        .orderBy("day")
-    )
+    rows = cdr.filter(F.col("timestamp").isNotNull() & F.col("msisdn").isNotNull())
+    sketch = F.theta_sketch_agg("msisdn", log2_entries)
+    return rows.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.theta_sketch_estimate(sketch).cast("long").alias("subscribers")).orderBy("day")
 
 
 __all__ = [

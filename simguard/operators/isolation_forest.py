@@ -100,14 +100,11 @@ def fit_forest(df: DataFrame, features: list[str], key: str = "msisdn", trees: i
     psi = min(max_samples, n)
     limit = int(math.ceil(math.log2(max(psi, 2))))
     keyed = df.select(F.coalesce(F.col(key), F.lit("<null>")).alias("_k"), *features)
-    # Thin once: keep a uniform subset of about oversample * trees * psi rows (all rows when n is small).
-    keep = min(1.0, oversample * trees * psi / n)
-    thinned = keyed.filter(_hash_unit(F.lit(seed), F.lit("thin"), F.col("_k")) < keep) if keep < 1.0 else keyed
-    m = max(1, min(n, int(keep * n)))
-    per_tree = min(1.0, oversample * psi / m)
+    # Every tree draws from all rows by a hash of its own.
+    per_tree = min(1.0, oversample * psi / n)
     tree_ids = F.sequence(F.lit(0), F.lit(trees - 1))
     chosen = F.filter(tree_ids, lambda t: _hash_unit(F.lit(seed), t, F.col("_k")) < per_tree)
-    candidates = thinned.select("*", F.explode(chosen).alias("tree")).withColumn(
+    candidates = keyed.select("*", F.explode(chosen).alias("tree")).withColumn(
         "_u", _hash_unit(F.lit(seed), F.col("tree"), F.lit("order"), F.col("_k")))
     w = Window.partitionBy("tree").orderBy("_u", "_k")
     sample = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi)

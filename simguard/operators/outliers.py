@@ -101,7 +101,8 @@ def exact_quantiles(long: DataFrame, probs: list[float], group: str = "feature",
         F.struct(F.lit("hi").alias("_which"), F.col("_hi_idx").alias("_idx")))).alias("_t")).select(
         group, "p", "_t._which", "_t._idx")
     # Order statistic i (0-based) is the value whose running count range (cum - c, cum] holds i + 1.
-    located = idx.join(cum, group).filter(
+    # Two rows for each feature and quantile, whatever the size of the data.
+    located = cum.join(F.broadcast(idx), group).filter(
         (F.col("cum__c") - F.col("_c") <= F.col("_idx")) & (F.col("_idx") < F.col("cum__c")))
     picked = located.groupBy(group, "p").agg(
         F.max(F.when(F.col("_which") == "lo", F.col(value))).alias("lo_value"),

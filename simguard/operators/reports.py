@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from simguard.functions.columns import exact_ratio, one_row
 from simguard.functions.ordering import global_rank
-from simguard.operators.review import strip
 from simguard.schemas import SUBSCRIBER_FEATURES
 
 
@@ -177,13 +176,13 @@ def page_test_suspects(test_list: DataFrame, page_no: int = 1, per_page: int = 2
 
 
 def lookup(features: DataFrame, requests: DataFrame, key: str = "msisdn", found_label: str = "found") -> DataFrame:
-    """Match requested keys, trimmed of white space, exactly against the feature table.
+    """Match requested keys, trimmed of all Unicode white space, exactly against the feature table.
 
     outcome is ``empty`` for a NULL or blank key, ``not_found`` for an unknown one and
     ``found_label`` otherwise; found rows carry the 16 features as doubles with NULL read
     as 0. The request table is joined to the features by key (left outer join).
     """
-    req = requests.withColumn("msisdn_key", strip(key))
+    req = requests.withColumn("msisdn_key", F.regexp_replace(key, r"(?U)^\s+|\s+$", ""))
     feats = features.select(
         F.col("msisdn").alias("_fkey"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SUBSCRIBER_FEATURES],

@@ -2,7 +2,7 @@
 
 A rule is a Boolean ``Column`` over the feature table, so any number of rules are
 evaluated in one projection. Thresholds apply to the rounded features, and a
-comparison with NULL does not match (``coalesce(..., False)``).
+comparison with NULL does not match.
 """
 
 from __future__ import annotations
@@ -17,50 +17,51 @@ from simguard.operators.features import volume_profile
 from simguard.schemas import SUBSCRIBER_FEATURES
 
 
-def _matches(cond: Column) -> Column:
+def holds(cond: Column) -> Column:
+    """A rule as a flag that is never NULL, for columns; filters take the bare rule, which reaches the file scan."""
     return F.coalesce(cond, F.lit(False))
 
 
 def rule_bypass(min_diversity: float = 100, max_in_secs: int = 0, min_out_calls: int = 30) -> Column:
     """Every outgoing call to a new number, no incoming seconds, many outgoing calls."""
-    return _matches((F.col("out_diversity") >= min_diversity) & (F.col("in_secs") == max_in_secs)
-                    & (F.col("out_calls") >= min_out_calls))
+    return ((F.col("out_diversity") >= min_diversity) & (F.col("in_secs") == max_in_secs)
+            & (F.col("out_calls") >= min_out_calls))
 
 
 def rule_device_rotation(min_devices: int = 3, min_out_calls: int = 3) -> Column:
     """Three or more handsets (any record type) and a few outgoing calls."""
-    return _matches((F.col("devices") >= min_devices) & (F.col("out_calls") >= min_out_calls))
+    return ((F.col("devices") >= min_devices) & (F.col("out_calls") >= min_out_calls))
 
 
 def rule_stationary(max_locations: int = 3, min_diversity: float = 85, min_out_calls: int = 15) -> Column:
     """Few locations, diverse outgoing calls, at least 15 outgoing calls."""
-    return _matches((F.col("locations") <= max_locations) & (F.col("out_diversity") >= min_diversity)
-                    & (F.col("out_calls") >= min_out_calls))
+    return ((F.col("locations") <= max_locations) & (F.col("out_diversity") >= min_diversity)
+            & (F.col("out_calls") >= min_out_calls))
 
 
 def rule_burst(max_hours: int = 3, min_diversity: float = 100, min_out_calls: int = 7) -> Column:
     """At most three active hours, every outgoing call to a new number, at least seven outgoing calls."""
-    return _matches((F.col("active_hours") <= max_hours) & (F.col("out_diversity") >= min_diversity)
-                    & (F.col("out_calls") >= min_out_calls))
+    return ((F.col("active_hours") <= max_hours) & (F.col("out_diversity") >= min_diversity)
+            & (F.col("out_calls") >= min_out_calls))
 
 
 def rule_offnet(min_diversity: float = 95, min_in_calls: int = 15) -> Column:
     """Outgoing diversity at least 95 and at least 15 incoming calls."""
-    return _matches((F.col("out_diversity") >= min_diversity) & (F.col("in_calls") >= min_in_calls))
+    return ((F.col("out_diversity") >= min_diversity) & (F.col("in_calls") >= min_in_calls))
 
 
 def rule_combined(min_out_calls: int = 15, min_diversity: float = 85, min_devices: int = 3,
                   max_locations: int = 3) -> Column:
     """The broad rule: enough outgoing calls and (diverse callees or many handsets or few locations)."""
-    return _matches((F.col("out_calls") >= min_out_calls) & (
-        _matches(F.col("out_diversity") >= min_diversity) | _matches(F.col("devices") >= min_devices)
-        | _matches(F.col("locations") <= max_locations)))
+    return (F.col("out_calls") >= min_out_calls) & (
+        (F.col("out_diversity") >= min_diversity) | (F.col("devices") >= min_devices)
+        | (F.col("locations") <= max_locations))
 
 
 def rule_short_calls(min_calls: int = 50, max_avg_secs: float = 30, min_devices: int = 3) -> Column:
     """Many calls, short on average, on several handsets (over activity features)."""
-    return _matches((F.col("calls") > min_calls) & (F.col("avg_secs") < max_avg_secs)
-                    & (F.col("devices") >= min_devices))
+    return ((F.col("calls") > min_calls) & (F.col("avg_secs") < max_avg_secs)
+            & (F.col("devices") >= min_devices))
 
 
 DEFAULT_RULES = {
@@ -76,7 +77,7 @@ DEFAULT_RULES = {
 def apply_rules(features: DataFrame, rules: dict | None = None) -> DataFrame:
     """One never-NULL flag per rule and ``suspect`` when any rule matches, in one projection."""
     rules = rules or {name: make() for name, make in DEFAULT_RULES.items()}
-    flags = [rule.alias(name) for name, rule in rules.items()]
+    flags = [holds(rule).alias(name) for name, rule in rules.items()]
     out = features.select("msisdn", *flags)
     any_match = F.lit(False)
     for name in rules:
@@ -116,9 +117,9 @@ def strict_blacklist(features: DataFrame, single_cell: DataFrame, as_of=None, mi
     ``100 * callees >= min_unique_pct * out_calls``; ``min_unique_pct = 0`` drops it.
     The single-cell list joins by key as a semi join.
     """
-    cond = _matches(
+    cond = (
         (F.col("out_calls") >= min_out_calls)
-        & (_matches(F.col("out_diversity") >= min_diversity) | _matches(F.col("locations") <= max_locations))
+        & ((F.col("out_diversity") >= min_diversity) | (F.col("locations") <= max_locations))
         & (F.col("callees") * 100 >= F.lit(min_unique_pct) * F.col("out_calls"))
     )
     listed = features.join(single_cell, features["msisdn"].eqNullSafe(single_cell["msisdn"]), "left_semi")
@@ -149,7 +150,7 @@ def vote_label(activity: DataFrame, min_votes: int = 2, min_calls: int = 50, min
         F.col("devices") >= min_devices,
         F.col("calls_per_day") > min_calls_per_day,
     ]
-    votes = sum((_matches(c).cast("int") for c in conditions), F.lit(0))
+    votes = sum((holds(c).cast("int") for c in conditions), F.lit(0))
     return activity.select(
         "msisdn", votes.cast("int").alias("votes"), (votes >= min_votes).cast("int").alias("label")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simguard.operators import evaluation as ev
 from simguard.operators import reports as rp
 from simguard.operators import splits as sp
-from simguard.operators.rules import rule_combined
+from simguard.operators.rules import holds, rule_combined
 from simguard.plans.cdr_jobs import SUBSCRIBER_FEATURES_SQL
 from simguard.plans.common import feature_table
 from simguard.schemas import SUBSCRIBER_FEATURES
@@ -150,9 +150,9 @@ WITH s AS ({STAND_IN_SQL}),
                          CASE WHEN min(score) = max(score) THEN max(score) + 0.5 ELSE max(score) END AS hi
            FROM s WHERE score IS NOT NULL GROUP BY label),
      w AS (SELECT label, lo, (hi - lo) / 50 AS w FROM r),
-     b AS (SELECT s.label, CAST(least(floor((s.score - w.lo) / w.w) + 1, 50) AS INTEGER) AS bin
-           FROM s JOIN w ON s.label = w.label WHERE s.score IS NOT NULL),
-     g AS (SELECT w.label, w.lo, w.w, x.bin FROM w, range(1, 51) x(bin))
+     g AS (SELECT w.label, w.lo, w.w, x.bin FROM w, range(1, 51) x(bin)),
+     b AS (SELECT s.label, max(g.bin) AS bin FROM s JOIN g ON s.label = g.label AND s.score >= g.lo + (g.bin - 1) * g.w
+           WHERE s.score IS NOT NULL GROUP BY s.label, s.msisdn)
 SELECT CAST(g.label AS INTEGER) AS label, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS bin_lo,
        g.lo + g.bin * g.w AS bin_hi, (SELECT count(*) FROM b WHERE b.label = g.label AND b.bin = g.bin) AS rows
 FROM g ORDER BY label, bin
@@ -213,7 +213,7 @@ def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with the stand-in label, score and prediction."""
     score = F.floor(F.coalesce(F.col("out_diversity"), F.lit(0.0))) / 100
     return feature_table(spark, data_dir).select(
-        "*", rule_combined().cast("int").alias("label"), score.alias("score"),
+        "*", holds(rule_combined()).cast("int").alias("label"), score.alias("score"),
         (score > 0.5).cast("int").alias("prediction"))
 
 
@@ -224,7 +224,7 @@ def random_split(spark: SparkSession, data_dir: str, test: float = 0.3, seed: in
 
 def stratified_split(spark: SparkSession, data_dir: str, test: float = 0.3, seed: int = 42) -> DataFrame:
     """Seeded exact 70/30 split keeping each broad-rule class's share."""
-    labelled = feature_table(spark, data_dir).select("msisdn", rule_combined().cast("int").alias("label"))
+    labelled = feature_table(spark, data_dir).select("msisdn", holds(rule_combined()).cast("int").alias("label"))
     return sp.stratified_split(labelled, "label", "msisdn", test, seed)
 
 

@@ -30,7 +30,7 @@ from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
 from simguard.operators import reports as rp
 from simguard.operators import splits as sp
-from simguard.operators.rules import label_from_list, rule_combined, vote_label
+from simguard.operators.rules import holds, label_from_list, rule_combined, vote_label
 from simguard.plans.blacklist_jobs import strict_blacklist
 from simguard.plans.cdr_jobs import SUBSCRIBER_FEATURES_SQL
 from simguard.plans.common import activity_table, feature_table
@@ -75,7 +75,7 @@ def _v1_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _v2_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    label = rule_combined().cast("int").alias("label")
+    label = holds(rule_combined()).cast("int").alias("label")
     return feature_table(spark, data_dir).select("msisdn", *SUBSCRIBER_FEATURES, label)
 
 

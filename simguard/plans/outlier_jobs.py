@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
-from simguard.operators.rules import rule_combined, vote_label
+from simguard.operators.rules import holds, rule_combined, vote_label
 from simguard.operators.splits import key_hash, random_split
 from simguard.plans.cdr_jobs import ACTIVITY_FEATURES_SQL, OUTLIER_FEATURES_SQL, SUBSCRIBER_FEATURES_SQL
 from simguard.plans.common import activity_table, feature_table, materialized, outlier_table
@@ -149,7 +149,7 @@ def class_sample(spark: SparkSession, data_dir: str, caps: dict | None = None, s
     """
     caps = caps or {0: 5000, 1: 2000}
     rows = feature_table(spark, data_dir).select(
-        "msisdn", rule_combined().cast("int").alias("class"), "out_calls", "in_calls", "out_diversity", "locations")
+        "msisdn", holds(rule_combined()).cast("int").alias("class"), "out_calls", "in_calls", "out_diversity", "locations")
     ranked = running_sums(rows.withColumn("_h", key_hash("msisdn", seed)),
                           [F.col("_h"), F.col("msisdn").asc_nulls_first()], [], by=["class"], prefix="_p_")
     cap = F.when(F.col("class") == 1, F.lit(caps.get(1, 0))).otherwise(F.lit(caps.get(0, 0)))
@@ -204,13 +204,14 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on standardised activity features of the train split and flag every subscriber.
 
-    Also writes: per-split flagged counts, the overlap with vote labels, the ten lowest
+    Also writes: count and percent flagged per split, the overlap with vote labels, the ten lowest
     scores with their profile, and the scores as headed CSV.
     """
     base = f"{dataset_root(spark, data_dir)}/activity_forest_reports"
     scored = forest_scores(spark, data_dir)
     per_split = scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("total"), F.sum("forest_flag").cast("long").alias("flagged"))
+        F.count(F.lit(1)).alias("total"), F.sum("forest_flag").cast("long").alias("flagged"),
+        (100 * F.avg("forest_flag")).alias("percent"))
     per_split.write.mode("overwrite").parquet(f"{base}/flagged_per_split")
     label_overlap(spark, data_dir).write.mode("overwrite").parquet(f"{base}/label_overlap")
     top_anomalies(spark, data_dir, 10).write.mode("overwrite").parquet(f"{base}/top10")

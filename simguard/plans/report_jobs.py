@@ -75,8 +75,10 @@ MSISDN_SEARCH_SQL = f"""
 SELECT msisdn, {_FEATS} FROM ({BROAD_BLACKLIST_SQL}) b
 """
 
+# All white space of Unicode, for a regular expression.
+SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 SUBSCRIBER_LOOKUP_SQL = f"""
-WITH r AS (SELECT request_id, regexp_replace(msisdn, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS msisdn_key
+WITH r AS (SELECT request_id, regexp_replace(msisdn, '^{SPACE}+|{SPACE}+$', '', 'g') AS msisdn_key
            FROM lookup_requests),
      f AS ({SUBSCRIBER_FEATURES_SQL})
 SELECT r.request_id, r.msisdn_key,

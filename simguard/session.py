@@ -75,7 +75,8 @@ def storage_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Storage folder for the outputs derived from one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/{tag}"
 
 

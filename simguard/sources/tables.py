@@ -11,6 +11,7 @@ import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simguard.schemas import TABLE_SCHEMAS
@@ -95,14 +96,20 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
         "overwrite").save()
 
 
+CSV_TEXT = {"nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV files with a declared schema (no inference; empty fields read as NULL)."""
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    """Read headed CSV files with a declared schema, as :func:`write_csv` writes them."""
+    return spark.read.options(**CSV_TEXT).option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV files with no index column, replacing the folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write headed CSV files with no index column, replacing the folder.
+
+    Spaces at the edges of texts and empty texts come back as they were; NULL is written as ``\\N``.
+    """
+    df.write.mode("overwrite").options(**CSV_TEXT).option("header", True).csv(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -162,26 +169,7 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     return json.loads("\n".join(lines))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under a folder (empty when it does not exist)."""
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
-
-
-def write_indented_json(df: DataFrame, path: str, max_rows: int = 1000) -> None:
-    """Write a small record table as one indented JSON document per row (multi-line), for people to read.
-
-    Only for record-sized tables: more than ``max_rows`` rows is refused rather than
-    pulled to the driver.
-    """
-    rows = df.limit(max_rows + 1).toJSON().collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{path}: refusing to write more than {max_rows} rows as an indented document")
-    text = "\n".join(json.dumps(json.loads(r), indent=2) for r in rows)
-    fs, hpath = _hadoop_path(df.sparkSession, path)
-    fs.mkdirs(hpath)
-    out = fs.create(df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/record.json"), True)
-    out.write(bytearray(text.encode()))
-    out.close()
+def write_indented_json(df: DataFrame, path: str) -> None:
+    """Write a record table as indented JSON documents, one file for each row, for people to read."""
+    text = df.select(F.to_json(F.struct("*"), {"pretty": "true"}))
+    text.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)

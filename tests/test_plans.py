@@ -1,9 +1,11 @@
 """Physical plans: one pruned scan for the features, pushed-down filters, no single-task windows, no Python UDFs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from simguard.functions.ordering import global_rank
 from simguard.operators.features import profile_aggregates, subscriber_features
+from simguard.plans import blacklist_jobs, report_jobs
 from simguard.plans.common import feature_table, load_cdr
 from simguard.plans.report_jobs import ranked_suspects
 
@@ -20,9 +22,18 @@ def test_feature_build_scans_once_with_pruned_columns(spark, sf_small):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_rule_filters_reach_the_stored_table_scan(spark, sf_small):
-    plan = plan_of(feature_table(spark, sf_small).filter(F.col("out_calls") >= 15))
-    assert "PushedFilters: [IsNotNull(out_calls), GreaterThanOrEqual(out_calls,15)]" in plan
+@pytest.mark.parametrize("job,thresholds", [
+    (blacklist_jobs.rule_bypass, ["GreaterThanOrEqual(out_diversity,100.0)", "EqualTo(in_secs,0)", "GreaterThanOrEqual(out_calls,30)"]),
+    (blacklist_jobs.rule_device_rotation, ["GreaterThanOrEqual(devices,3)", "GreaterThanOrEqual(out_calls,3)"]),
+    (blacklist_jobs.rule_stationary, ["LessThanOrEqual(locations,3)", "GreaterThanOrEqual(out_calls,15)"]),
+    (blacklist_jobs.rule_burst, ["LessThanOrEqual(active_hours,3)", "GreaterThanOrEqual(out_calls,7)"]),
+    (blacklist_jobs.rule_offnet, ["GreaterThanOrEqual(out_diversity,95.0)", "GreaterThanOrEqual(in_calls,15)"]),
+    (report_jobs.msisdn_search, ["GreaterThanOrEqual(out_calls,15)", "GreaterThanOrEqual(devices,3)"]),
+])
+def test_rule_filters_reach_the_stored_table_scan(spark, sf_small, job, thresholds):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    pushed = [line for line in plan_of(job(spark, sf_small)).split("\n") if "PushedFilters" in line]
+    assert pushed and all(t in pushed[0] for t in thresholds), pushed
 
 
 def _single_partition_inputs(plan: str) -> list[str]:

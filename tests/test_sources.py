@@ -22,10 +22,10 @@ def test_jdbc_partitioned_read_round_trip(spark):
 def test_csv_round_trip_keeps_nulls_and_types(spark, tmp_path):
     schema = T.StructType([T.StructField("msisdn", T.StringType()), T.StructField("calls", T.LongType()),
                            T.StructField("pct", T.DoubleType())])
-    rows = [("+9991", 3, 12.5), ("0099", None, None), (None, 0, 100.0)]
+    rows = [("+9991", 3, 12.5), ("0099", None, None), (None, 0, 100.0), ("", 1, 1.0), ("  padded\t ", 2, 2.0), ('"a",b', 4, 4.0)]
     tables.write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
     back = tables.read_csv(spark, str(tmp_path / "out"), schema)
-    assert sorted(back.collect(), key=str) == sorted([tuple(r) for r in rows], key=str)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
 def test_metrics_record_survives_json_compact_and_indented(spark, tmp_path):
