@@ -79,7 +79,7 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def whole_copies(rated: DataFrame) -> DataFrame:
-    """Round the ``rate`` of documents (id, source, size, rate) to ``copies``, keeping each source's words.
+    """Round the ``rate`` of documents (id, source, size, rate; no nulls) to ``copies``, keeping each source's words.
 
     Every document gets the whole part of its rate. The words that are left to give go to
     further copies in a fixed pseudo-random order as long as they fit; the documents that
@@ -117,10 +117,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     sizes = save(docs.select(F.col(id_column).cast("long").alias("id"), F.col(source_column).alias("source"),
                              word_count(F.col(text_column)).alias("size")).where("id is not null"), "sizes")
-    rates = save(balanced_rates(sizes, source_targets(sizes, weights, most)).withColumnRenamed("source", "_s"), "rates")
-    same = F.col("source").eqNullSafe(F.col("_s"))
-    copies = whole_copies(sizes.join(rates.select("_s", "rate"), same).select("id", "source", "size", "rate"))
-    return copies.join(rates, same).select(
+    # A key that is never null, for the joins and running sums by source.
+    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source")
+    rates = save(balanced_rates(sizes, source_targets(sizes, weights, most)).select(key, "source_size", "target", "rate"), "rates")
+    copies = whole_copies(sizes.select("id", key, "size").join(rates.select("source", "rate"), "source"))
+    return copies.join(rates, "source").select(
         F.col("id").alias(id_column), "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"),
         F.when(F.col("size") > 0, F.col("copies")).otherwise(1).alias("copies"))
