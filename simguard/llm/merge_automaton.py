@@ -54,6 +54,7 @@ class MergeAutomaton:
         self.rank = {(vocabulary[u], vocabulary[v]): k for k, (u, v) in enumerate(merges)}
         self.born = {vocabulary[u + v]: (k, vocabulary[u], vocabulary[v]) for k, (u, v) in enumerate(merges)}
         self.longest = max(map(len, vocabulary))
+        self.opening = {token[:k] for token in vocabulary for k in range(1, len(token) + 1)}
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def _arc_at(self, x: int, y: int, gadgets: int) -> bool:
@@ -82,17 +83,24 @@ class MergeAutomaton:
 
     def encode(self, symbols: str) -> list[str]:
         """The tokens of one word, given in byte symbols without its end mark."""
-        ids, size = self.ids, len(symbols)
-        last: list[tuple[int, int] | None] = [(-1, 0)]  # for each prefix, the last token of its path and where it starts
-        for end in range(1, size + 1):
-            found = None
-            for start in range(max(0, end - self.longest), end):
-                label = symbols[start:end] if end < size else symbols[start:] + WORD_END
+        ids, opening, size = self.ids, self.opening, len(symbols)
+        last: list[tuple[int, int] | None] = [(-1, 0)] + [None] * size  # for each prefix, the last token of its path and where it starts
+        for start in range(size):
+            if last[start] is None:
+                continue
+            before = last[start][0]
+            for end in range(start + 1, size):
+                label = symbols[start:end]
+                if label not in opening:
+                    break
                 token = ids.get(label)
-                if token is not None and last[start] and (start == 0 or self.arc(last[start][0], token)):
-                    found = (token, start)
+                if token is not None and last[end] is None and (start == 0 or self.arc(before, token)):
+                    last[end] = (token, start)
+            if size - start <= self.longest:
+                token = ids.get(symbols[start:] + WORD_END)
+                if token is not None and (start == 0 or self.arc(before, token)):
+                    last[size] = (token, start)
                     break
-            last.append(found)
         tokens, end = [], size
         while end:
             start = last[end][1]
