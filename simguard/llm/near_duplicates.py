@@ -42,6 +42,7 @@ LEAST_MARKS = 187
 SMALL_BUCKET, BLOCK_ROWS = 40, 1_000
 MOST_SENT_IDS = 1_000_000
 SIGNATURE = ["s0", "s1", "s2", "s3"]
+COMPARED = ["n_shingles", *SIGNATURE]
 
 
 def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -134,9 +135,11 @@ def _hub_pairs(met: DataFrame) -> DataFrame:
         "a", F.col("id").alias("b"))
 
 
-def _differing_bits() -> Column:
-    """Signature bits in which the texts a and b differ."""
-    return sum((F.bit_count(F.col(f"{s}a").bitwiseXOR(F.col(f"{s}b"))) for s in SIGNATURE), F.lit(0))
+def _may_be_linked() -> Column:
+    """Whether the sizes of the sets a and b allow the similarity and few enough signature bits differ."""
+    differing = sum((F.bit_count(F.col(f"{s}a").bitwiseXOR(F.col(f"{s}b"))) for s in SIGNATURE), F.lit(0))
+    sizes = [F.col("n_shinglesa"), F.col("n_shinglesb")]
+    return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & (differing <= MOST_BITS)
 
 
 def _open_buckets(met: DataFrame, joined: DataFrame) -> DataFrame:
@@ -153,21 +156,23 @@ def _ring_pairs(members: DataFrame) -> DataFrame:
     """
     ring = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / RING_ROWS))
     within = Window.partitionBy("key", "ring").orderBy(F.xxhash64("id", "key"), "id")
-    row = F.struct("id", "component", *SIGNATURE)
+    row = F.struct("id", "component", *COMPARED)
     pairs = members.withColumn("ring", ring).select(
         row.alias("x"), F.array(*[F.lead(row, k).over(within) for k in range(1, RING_STEPS + 1)]).alias("next")).select("x", F.explode("next").alias("y"))
     named = pairs.where("x.component != y.component").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), *[F.col(f"{side}.{s}").alias(f"{s}{x}") for side, x in (("x", "a"), ("y", "b")) for s in SIGNATURE])
-    return named.where(_differing_bits() <= MOST_BITS).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), *[F.col(f"{side}.{s}").alias(f"{s}{x}") for side, x in (("x", "a"), ("y", "b")) for s in COMPARED])
+    return named.where(_may_be_linked()).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _close_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs of a block's rows with those of another (or the same) block that share enough minima."""
     left, right = (rows[rows["block"] == k] for k in (key[1], key[2]))
-    marks, ids, components = (np.frombuffer(b"".join(right["marks"]), np.uint8).reshape(len(right), -1), right["id"].to_numpy(), right["component"].to_numpy())
+    marks = np.frombuffer(b"".join(right["marks"]), np.uint8).reshape(len(right), -1)
+    ids, components, sizes = (right[c].to_numpy() for c in ("id", "component", "n_shingles"))
     found = []
-    for own, own_id, component in zip(left["marks"], left["id"], left["component"]):
+    for own, own_id, component, size in zip(left["marks"], left["id"], left["component"], left["n_shingles"]):
         near = (np.count_nonzero(marks == np.frombuffer(own, np.uint8), axis=1) >= LEAST_MARKS) & (components != component)
+        near &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
         if key[1] == key[2]:
             near &= ids > own_id
         found += [(min(own_id, x), max(own_id, x)) for x in ids[near]]
@@ -177,12 +182,12 @@ def _close_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 def _remaining_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
     """All pairs of a bucket's members in different components whose signatures are close."""
     small = members.where(F.col("n") <= SMALL_BUCKET)
-    left, right = (small.select("key", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *[F.col(s).alias(f"{s}{x}") for s in SIGNATURE])
+    left, right = (small.select("key", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *[F.col(s).alias(f"{s}{x}") for s in COMPARED])
                    for x in "ab")
-    joined = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & (_differing_bits() <= MOST_BITS)).select("a", "b")
+    joined = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & _may_be_linked()).select("a", "b")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS)
     # Each row goes to the meetings of its block with every block of the bucket.
-    large = (members.where(F.col("n") > SMALL_BUCKET).select("key", "id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
+    large = (members.where(F.col("n") > SMALL_BUCKET).select("key", "id", "component", "n_shingles", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
              .join(marks, "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
     return joined.union(large.groupBy("key", "i", "j").applyInPandas(_close_pairs, "a long, b long")).distinct()
@@ -211,10 +216,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     met = save(banded.join(crowded, "key"), "buckets")
     sets = _candidate_sets(met, texts)
     joined = save(connected_components(save(_confirmed(_hub_pairs(met), sets), "links")), "joined")
-    members = _open_buckets(met.join(single.select("id", *SIGNATURE), "id"), joined)
+    members = _open_buckets(met.join(single.select("id", *COMPARED), "id"), joined)
+    compared = save(_ring_pairs(members), "candidates")
     for last in (False, True):
-        pairs = _remaining_pairs(members, single.select("id", "marks")) if last else _ring_pairs(members)
-        links = save(_confirmed(save(pairs, "candidates"), sets), "links")
+        # What the first comparison has refuted is not looked at again.
+        pairs = save(_remaining_pairs(members, single.select("id", "marks")).join(compared, ["a", "b"], "left_anti"), "candidates") if last else compared
+        links = save(_confirmed(pairs, sets), "links")
         if not links.isEmpty():
             joined = save(connected_components(joined.toDF("a", "b").union(links)), "joined")
             members = members if last else _open_buckets(members.drop("component"), joined)
