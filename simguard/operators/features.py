@@ -245,17 +245,17 @@ def outlier_from_profile(profile: DataFrame) -> DataFrame:
         F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs")).select("msisdn", *OUTLIER_FEATURES)
 
 
-def single_cell_subscribers(cdr: DataFrame, cell: str) -> DataFrame:
-    """Subscribers with at least one MO call whose MO calls all come from the location ``cell``.
+def single_cells(cdr: DataFrame) -> DataFrame:
+    """Subscribers whose MO calls all come from one location, with that ``cell`` and their ``out_calls``.
 
     The MO filter is pushed into the scan; an MO call with a NULL location disqualifies.
+    Calls are counted by subscriber and location first, so a busy subscriber is combined
+    before its rows meet.
     """
-    mo_rows = cdr.filter(is_mo()).select("msisdn", location().alias("loc"))
-    agg = mo_rows.groupBy("msisdn").agg(
-        F.count(F.lit(1)).alias("_mo"),
-        _count_if(F.col("loc") == F.lit(cell)).alias("_in_cell"),
-    )
-    return agg.filter((F.col("_mo") > 0) & (F.col("_in_cell") == F.col("_mo"))).select("msisdn")
+    per_cell = cdr.filter(is_mo()).groupBy("msisdn", location().alias("cell")).agg(F.count(F.lit(1)).alias("out_calls"))
+    agg = per_cell.groupBy("msisdn").agg(
+        F.min("cell").alias("cell"), F.sum("out_calls").alias("out_calls"), F.count(F.lit(1)).alias("_cells"))
+    return agg.filter((F.col("_cells") == 1) & F.col("cell").isNotNull()).drop("_cells")
 
 
 def cdr_summary(cdr: DataFrame) -> DataFrame:
@@ -322,7 +322,7 @@ __all__ = [
     "subscriber_features",
     "activity_features",
     "outlier_features",
-    "single_cell_subscribers",
+    "single_cells",
     "cdr_summary",
     "row_count",
     "traffic_by_day",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simguard.functions.columns import exact_ratio_2dp, ntz_literal
+from simguard.functions.columns import exact_ratio_2dp, is_mo, location, ntz_literal
 from simguard.operators import rules as ru
 from simguard.operators.features import volume_columns
 from simguard.plans.cdr_jobs import (
@@ -19,12 +19,13 @@ from simguard.plans.cdr_jobs import (
     SINGLE_CELL_SQL,
     SUBSCRIBER_FEATURES_SQL,
     VOLUME_PROFILE_SQL,
-    single_cell_list,
+    single_cell_list_build,
 )
 from simguard.plans.common import (
     WATCHED_CELL,
     activity_table,
     feature_table,
+    load_cdr,
     profile_table,
     resolve_as_of,
     volume_table,
@@ -114,6 +115,15 @@ SELECT k.msisdn,
 FROM k
 """
 
+CELL_HOTSPOTS_SQL = f"""
+WITH b AS (SELECT msisdn FROM ({BROAD_BLACKLIST_SQL}) x WHERE msisdn IS NOT NULL),
+     c AS (SELECT c.msisdn, lac || '-' || cell_id AS cell, b.msisdn IS NOT NULL AS suspect
+           FROM call_records c LEFT JOIN b ON c.msisdn = b.msisdn WHERE call_type = 'mSOriginating')
+SELECT cell, count(DISTINCT msisdn) AS subscribers, count(DISTINCT msisdn) FILTER (WHERE suspect) AS suspects,
+       count(*) AS out_calls, count(*) FILTER (WHERE suspect) AS suspect_calls
+FROM c GROUP BY cell
+"""
+
 
 def _blacklist_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_root(spark, data_dir)}/blacklists/{name}"
@@ -176,7 +186,7 @@ def broad_blacklist_run(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def strict_blacklist(spark: SparkSession, data_dir: str, cell: str = WATCHED_CELL, min_unique_pct: float = 50,
                      as_of=None) -> DataFrame:
     """The strict blacklist as a lazy DataFrame (not written)."""
-    return ru.strict_blacklist(feature_table(spark, data_dir), single_cell_list(spark, data_dir, cell),
+    return ru.strict_blacklist(feature_table(spark, data_dir), single_cell_list_build(spark, data_dir, cell),
                                resolve_as_of(spark, data_dir, as_of), min_unique_pct=min_unique_pct)
 
 
@@ -237,9 +247,25 @@ def blacklist_overlap(spark: SparkSession, data_dir: str, cell: str = WATCHED_CE
         F.col("calls") > 50).select("msisdn", F.lit("volume").alias("list"))
     features = feature_table(spark, data_dir)
     broad = features.filter(ru.rule_combined()).select("msisdn", F.lit("broad").alias("list"))
-    strict = ru.strict_blacklist(features, single_cell_list(spark, data_dir, cell), None).select(
+    strict = ru.strict_blacklist(features, single_cell_list_build(spark, data_dir, cell), None).select(
         "msisdn", F.lit("strict").alias("list"))
     tagged = volume.unionByName(broad).unionByName(strict)
     return tagged.groupBy("msisdn").agg(
         *[F.max(F.col("list") == name).alias(f"in_{name}") for name in ("volume", "broad", "strict")]
     ).select("msisdn", *[F.coalesce(f"in_{n}", F.lit(False)).alias(f"in_{n}") for n in ("volume", "broad", "strict")])
+
+
+def cell_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing calls and subscribers of every antenna, and how many of them are on the broad blacklist.
+
+    Calls are counted by subscriber and antenna before the blacklist joins, so each
+    subscriber counts once at an antenna and busy ones are combined early.
+    """
+    calls = load_cdr(spark, data_dir, ["msisdn", "call_type", "lac", "cell_id"]).filter(is_mo())
+    counted = calls.groupBy("msisdn", location().alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    listed = feature_table(spark, data_dir).filter(ru.rule_combined()).select("msisdn", F.lit(True).alias("suspect"))
+    return counted.join(listed, "msisdn", "left").groupBy("cell").agg(
+        F.count("msisdn").alias("subscribers"),
+        F.count("suspect").alias("suspects"),
+        F.sum("n").alias("out_calls"),
+        F.coalesce(F.sum(F.when(F.col("suspect"), F.col("n"))), F.lit(0)).alias("suspect_calls"))

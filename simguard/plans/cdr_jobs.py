@@ -18,6 +18,7 @@ from simguard.plans.common import (
     build_feature_table,
     feature_table,
     load_cdr,
+    materialized,
     outlier_table,
     profile_table,
     volume_table,
@@ -117,6 +118,13 @@ GROUP BY msisdn
 HAVING count(*) > 0 AND count(*) FILTER (WHERE lac || '-' || cell_id = '{cell}') = count(*)
 """.replace("{cell}", WATCHED_CELL)
 
+SINGLE_CELL_BY_CELL_SQL = """
+WITH c AS (SELECT msisdn, lac || '-' || cell_id AS loc FROM call_records WHERE call_type = 'mSOriginating'),
+     s AS (SELECT msisdn, min(loc) AS cell, count(*) AS out_calls FROM c GROUP BY msisdn
+           HAVING count(DISTINCT loc) = 1 AND count(loc) = count(*))
+SELECT *, count(*) OVER (PARTITION BY cell) AS cell_subscribers FROM s
+"""
+
 CDR_SUMMARY_SQL = f"""
 SELECT count(DISTINCT msisdn) AS subscribers, count(*) AS records,
        {_r2('sum(duration_seconds)', 'count(duration_seconds)')} AS avg_secs,
@@ -167,17 +175,25 @@ def subscriber_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SUBSCRIBER_FEATURES_SCHEMA).parquet(f"{path}/by_msisdn")
 
 
+def single_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(msisdn, cell, out_calls) of all single-antenna subscribers, stored once per call-table version."""
+    return materialized(spark, data_dir, "single_cells", ["call_records"], lambda: fe.single_cells(
+        load_cdr(spark, data_dir, ["msisdn", "call_type", "lac", "cell_id"])))
+
+
 def single_cell_list_build(spark: SparkSession, data_dir: str, cell: str = WATCHED_CELL) -> DataFrame:
-    """Write the list of subscribers whose outgoing calls all use the watched antenna, and return it."""
-    listed = fe.single_cell_subscribers(load_cdr(spark, data_dir, ["msisdn", "call_type", "lac", "cell_id"]), cell)
-    path = f"{dataset_root(spark, data_dir)}/single_cell/{cell}"
-    listed.write.mode("overwrite").parquet(path)
-    return spark.read.schema("msisdn string").parquet(path)
+    """Subscribers whose outgoing calls all use the watched antenna, from the stored single-antenna table.
+
+    The strict blacklist reads the same table, so the call records are scanned once for both.
+    """
+    return single_cell_table(spark, data_dir).filter(F.col("cell") == cell).select("msisdn")
 
 
-def single_cell_list(spark: SparkSession, data_dir: str, cell: str = WATCHED_CELL) -> DataFrame:
-    """The single-cell list for ``cell`` as a lazy DataFrame (not written)."""
-    return fe.single_cell_subscribers(load_cdr(spark, data_dir, ["msisdn", "call_type", "lac", "cell_id"]), cell)
+def single_cell_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-antenna subscribers of every antenna, with how many share it, to find racks nobody watches yet."""
+    listed = single_cell_table(spark, data_dir)
+    shared = listed.groupBy("cell").agg(F.count(F.lit(1)).alias("cell_subscribers"))
+    return listed.join(shared, "cell").select("msisdn", "cell", "out_calls", "cell_subscribers")
 
 
 def cdr_summary(spark: SparkSession, data_dir: str) -> DataFrame:

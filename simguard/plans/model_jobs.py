@@ -30,11 +30,12 @@ from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
 from simguard.operators import reports as rp
 from simguard.operators import splits as sp
-from simguard.operators.rules import holds, label_from_list, rule_combined, vote_label
+from simguard.operators.rules import apply_rules, holds, label_from_list, rule_combined, vote_label
 from simguard.plans.blacklist_jobs import strict_blacklist
 from simguard.plans.cdr_jobs import SUBSCRIBER_FEATURES_SQL
 from simguard.plans.common import activity_table, feature_table
-from simguard.plans.review_jobs import feedback_labels
+from simguard.plans.outlier_jobs import forest_scores
+from simguard.plans.review_jobs import feedback_labels, merged_verdicts
 from simguard.schemas import ACTIVITY_FEATURES, SUBSCRIBER_FEATURES
 from simguard.session import checkpoint_dir, dataset_root, new_run_path
 from simguard.sources.tables import (
@@ -43,6 +44,7 @@ from simguard.sources.tables import (
     read_json_record,
     read_marker,
     read_table,
+    replace_table,
     table_path,
     write_csv,
     write_json_record,
@@ -91,11 +93,19 @@ def _feedback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("msisdn", *SUBSCRIBER_FEATURES, "label")
 
 
+def _update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model's rows and split, labelled by the analysts' decisions."""
+    labels = feedback_labels(spark, data_dir).select(F.col("msisdn").alias("_m"), "label")
+    rows = scored_run(spark, data_dir, V3).select("msisdn", *SUBSCRIBER_FEATURES, "split")
+    return rows.join(labels, rows["msisdn"].eqNullSafe(labels["_m"])).drop("_m")
+
+
 V1 = Preset("v1", ACTIVITY_FEATURES, 200, False, ("call_records",), _v1_rows)
 V2 = Preset("v2", SUBSCRIBER_FEATURES, 200, True, ("call_records",), _v2_rows)
 V3 = Preset("v3", SUBSCRIBER_FEATURES, 300, True, ("call_records",), _v3_rows)
 FEEDBACK = Preset("feedback", SUBSCRIBER_FEATURES, 200, True,
                   ("call_records", "verdict_log", "case_submissions", "case_removals"), _feedback_rows)
+UPDATE = Preset("update", SUBSCRIBER_FEATURES, 300, True, FEEDBACK.inputs, _update_rows)
 
 # Models fitted by this process, by run folder: the in-memory objects behind the stored copies.
 _FITTED: dict[str, PipelineModel] = {}
@@ -107,8 +117,10 @@ def _run_dir(spark: SparkSession, data_dir: str, preset: Preset) -> str:
 
 
 def split_rows(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    """The preset's labelled rows with their split (seed 42, 30 % test)."""
+    """The preset's labelled rows with their split (seed 42, 30 % test, unless the rows bring one)."""
     rows = preset.rows(spark, data_dir)
+    if "split" in rows.columns:
+        return rows
     return sp.stratified_split(rows, "label", "msisdn") if preset.stratified else sp.random_split(rows, "msisdn")
 
 
@@ -234,6 +246,51 @@ def feedback_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_rows(spark, data_dir, FEEDBACK).select(*SCORED_COLUMNS)
 
 
+def model_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the served classifier on the analysts' decisions and put the better model into service.
+
+    The candidate has the served model's settings and training subscribers. Both score
+    the test subscribers, which neither has seen; the candidate is deployed if its F1
+    is higher. One row per model.
+    """
+    v3_model_training(spark, data_dir)
+    candidate = scored_run(spark, data_dir, UPDATE)
+    train, test = (candidate.filter(F.col("split") == s) for s in ("train", "test"))
+    served = clf.score(test.drop("score", "prediction"), served_model(spark, data_dir), SUBSCRIBER_FEATURES,
+                       keep=["msisdn", "label"])
+    records = {name: ev.metrics_record(train, scored).first() for name, scored in (("served", served), ("candidate", test))}
+    better = "candidate" if records["candidate"]["f1"] > records["served"]["f1"] else "served"
+    if better == "candidate":
+        write_marker(spark, _served_pointer(spark, data_dir), {"model": f"{trained_run(spark, data_dir, UPDATE)}/model"})
+    rows = [(name, r["test_size"], r["test_pos"], *r["confusion"], r["precision"], r["recall"], r["f1"], name == better)
+            for name, r in records.items()]
+    return spark.createDataFrame(rows, "model string, test_size long, test_pos long, tn long, fp long, fn long, tp long, "
+                                       "precision double, recall double, f1 double, deployed boolean")
+
+
+def hybrid_suspect_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one suspect list from rules, classifier and anomaly detection, with the analysts' verdicts.
+
+    The subscribers that each approach finds are tagged, united and grouped by key; a
+    NULL key is a subscriber like any other.
+    """
+    found = {
+        "by_rules": apply_rules(feature_table(spark, data_dir)).filter("suspect"),
+        "by_model": scored_run(spark, data_dir, V3).filter("prediction = 1"),
+        "by_anomaly": forest_scores(spark, data_dir).filter("forest_flag = 1"),
+    }
+    tagged = None
+    for name, rows in found.items():
+        part = rows.select("msisdn", *[F.lit(name == other).alias(other) for other in found])
+        tagged = part if tagged is None else tagged.unionByName(part)
+    listed = tagged.groupBy("msisdn").agg(*[F.max(name).alias(name) for name in found])
+    verdicts = merged_verdicts(spark, data_dir).select("msisdn", F.col("status").alias("verdict"))
+    methods = sum((F.col(name).cast("int") for name in found), F.lit(0))
+    path = f"{dataset_root(spark, data_dir)}/blacklists/hybrid"
+    replace_table(listed.join(verdicts, "msisdn", "left").select("msisdn", *found, methods.alias("methods"), "verdict"), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- scoring
 
 def prepare_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,29 +344,52 @@ def cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised importances of the first classifier, descending."""
-    model = load_model(f"{trained_run(spark, data_dir, V1)}/model")
-    pairs = clf.importances(model, ACTIVITY_FEATURES)
+    return _importances(spark, data_dir, V1)
+
+
+def _importances(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
+    model = load_model(f"{trained_run(spark, data_dir, preset)}/model")
+    pairs = clf.importances(model, preset.features)
     return spark.createDataFrame(pairs, "feature string, importance double").orderBy(
         F.col("importance").desc(), F.col("feature"))
 
 
-def v1_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the first classifier's scored hold-out; returns the classification report.
-
-    Writes beside it the confusion matrix, ROC and PR curves with the exact AUC,
-    per-class score histograms and the importances.
-    """
-    test = _test_rows(spark, data_dir, V1).select(*SCORED_COLUMNS).cache()
-    out = new_run_path(spark, data_dir, "v1_evaluation")
+def _write_evaluation(spark: SparkSession, data_dir: str, preset: Preset) -> str:
+    """Write a run's report, confusion matrix, curves, AUC, histograms and importances; returns the folder."""
+    test = _test_rows(spark, data_dir, preset).select(*SCORED_COLUMNS).cache()
+    out = new_run_path(spark, data_dir, f"{preset.name}_evaluation")
     ev.confusion_matrix(test).write.parquet(f"{out}/confusion_matrix")
     ev.roc_curve(test).write.parquet(f"{out}/roc_curve")
     ev.roc_auc(test).write.parquet(f"{out}/roc_auc")
     ev.pr_curve(test).write.parquet(f"{out}/pr_curve")
     ev.score_histogram(test).write.parquet(f"{out}/score_histogram")
-    feature_importance(spark, data_dir).write.parquet(f"{out}/feature_importance")
+    _importances(spark, data_dir, preset).write.parquet(f"{out}/feature_importance")
     ev.classification_report(test).write.parquet(f"{out}/classification_report")
     test.unpersist()
-    return spark.read.parquet(f"{out}/classification_report")
+    return out
+
+
+def v1_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the first classifier's scored hold-out; returns the classification report.
+
+    Writes beside it the confusion matrix, ROC and PR curves with the exact AUC,
+    per-class score histograms and the importances.
+    """
+    return spark.read.parquet(f"{_write_evaluation(spark, data_dir, V1)}/classification_report")
+
+
+def v2_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix and metrics of the second and the served classifier side by side, one row per run.
+
+    Writes the same evaluation tables for each as for the first classifier.
+    """
+    runs = []
+    for preset in (V2, V3):
+        _write_evaluation(spark, data_dir, preset)
+        runs.append(published(spark, data_dir, preset, "metrics").select(
+            F.lit(preset.name).alias("run"), "train_size", "train_pos", "test_size", "test_pos", "detections",
+            "confusion.*", "precision", "recall", "f1", "auc"))
+    return runs[0].unionByName(runs[1])
 
 
 def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:

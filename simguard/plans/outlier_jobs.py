@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simguard.functions.columns import scaled_half_away
 from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
 from simguard.operators.rules import holds, rule_combined, vote_label
@@ -209,16 +210,21 @@ def isolation_forest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = f"{dataset_root(spark, data_dir)}/activity_forest_reports"
     scored = forest_scores(spark, data_dir)
-    per_split = scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("total"), F.sum("forest_flag").cast("long").alias("flagged"),
-        (100 * F.avg("forest_flag")).alias("percent"))
-    per_split.write.mode("overwrite").parquet(f"{base}/flagged_per_split")
+    forest_split_report(spark, data_dir).write.mode("overwrite").parquet(f"{base}/flagged_per_split")
     label_overlap(spark, data_dir).write.mode("overwrite").parquet(f"{base}/label_overlap")
     top_anomalies(spark, data_dir, 10).write.mode("overwrite").parquet(f"{base}/top10")
     write_csv(scored, f"{base}/scores_csv")
     return scored.select("msisdn", "split", "forest_score", "forest_flag")
 
 
+def forest_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percent of subscribers that the activity forest flags, for the training and the test split."""
+    counts = forest_scores(spark, data_dir).groupBy("split").agg(
+        F.sum("forest_flag").alias("flagged"), F.count(F.lit(1)).alias("total"))
+    both = spark.createDataFrame([("train",), ("test",)], "split string").join(counts, "split", "left").fillna(0)
+    return both.select("split", "flagged", "total", (scaled_half_away(100 * F.col("flagged"), "total", 1) / 10).alias("pct"))
+
+
 def _consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     base = dataset_root(spark, data_dir)
     rows = _outlier_input(spark, data_dir).checkpoint()

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from simguard.operators import incremental as inc
 from simguard.operators import review as rv
+from simguard.operators.rules import DEFAULT_RULES, apply_rules
 from simguard.plans.cdr_jobs import CDR_LOAD_SQL, VOLUME_PROFILE_SQL
 from simguard.schemas import TABLE_SCHEMAS
 from simguard.session import dataset_root
@@ -37,6 +38,8 @@ COUNTS_SCHEMA = T.StructType([T.StructField("msisdn", T.StringType()), T.StructF
 ALERT_SCHEMA = T.StructType(COUNTS_SCHEMA.fields + [T.StructField("alerted_at", T.TimestampType())])
 TRAFFIC_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("call_type", T.StringType()),
                                T.StructField("records", T.LongType())])
+MATCH_SCHEMA = T.StructType([T.StructField("msisdn", T.StringType()), T.StructField("rule", T.StringType()),
+                             T.StructField("matched_at", T.TimestampType())])
 VERDICT_SCHEMA = T.StructType([f for f in TABLE_SCHEMAS["verdict_log"].fields])
 
 
@@ -153,3 +156,40 @@ def streaming_subscriber_features(spark: SparkSession, data_dir: str, max_files_
              .trigger(availableNow=True).start())
     run_available(query)
     return inc.features_from_state(spark, state_dir)
+
+
+def _matches(features: DataFrame) -> DataFrame:
+    """(msisdn, rule) for every rule that a subscriber matches."""
+    names = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in DEFAULT_RULES]), lambda r: r.isNotNull())
+    return apply_rules(features).select("msisdn", F.explode(names).alias("rule"))
+
+
+def _same_match(left: DataFrame, right: DataFrame):
+    return left["msisdn"].eqNullSafe(right["_m"]) & (left["rule"] == right["_r"])
+
+
+def streaming_rule_flags(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Emit a subscriber once per detection rule, when its features over the call stream first match it.
+
+    Each micro-batch updates the mergeable feature state and evaluates the rules for the
+    subscribers that it touched. Emissions are stored under the batch id, so a replayed
+    micro-batch replaces its own. Returns every emission and whether the rule still matches.
+    """
+    root = _root(spark, data_dir, "rule_flags")
+    state_dir, emitted_path = f"{root}/state", f"{root}/emitted"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = inc.apply_batch(spark, state_dir, batch, f"b{batch_id}")
+        found = _matches(inc.features_from_state(spark, state_dir, touched))
+        earlier = read_log(spark, emitted_path, MATCH_SCHEMA).filter(F.col("batch_id") < batch_id).select(
+            F.col("msisdn").alias("_m"), F.col("rule").alias("_r"))
+        fresh = found.join(earlier, _same_match(found, earlier), "left_anti")
+        update_log(emitted_path)(fresh.withColumn("matched_at", F.current_timestamp()), batch_id)
+
+    stream = call_record_stream(spark, table_path(data_dir, "call_records"), max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+                  .trigger(availableNow=True).start())
+    emitted = read_log(spark, emitted_path, MATCH_SCHEMA).select("msisdn", "rule")
+    now = _matches(inc.features_from_state(spark, state_dir)).select(F.col("msisdn").alias("_m"), F.col("rule").alias("_r"))
+    return emitted.join(now, _same_match(emitted, now), "left").select(
+        "msisdn", "rule", F.col("_r").isNotNull().alias("matches_now"))

@@ -18,6 +18,7 @@ CASES = [
     (bj.strict_blacklist_run, bj.STRICT_BLACKLIST_SQL, False),
     (bj.volume_blacklist_run, bj.VOLUME_BLACKLIST_SQL, True),
     (bj.list_labels, bj.LIST_LABELS_SQL, False),
+    (bj.cell_hotspots, bj.CELL_HOTSPOTS_SQL, False),
     (bj.blacklist_overlap, bj.BLACKLIST_OVERLAP_SQL, False),
 ]
 

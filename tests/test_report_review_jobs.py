@@ -23,6 +23,7 @@ CASES = [
     (vj.case_counts, vj.CASE_COUNTS_SQL, False),
     (vj.feedback_labels, vj.FEEDBACK_LABELS_SQL, False),
     (vj.pending_review_queue, vj.PENDING_REVIEW_QUEUE_SQL, True),
+    (vj.bypass_traffic_report, vj.BYPASS_TRAFFIC_SQL, False),
     (vj.rule_verdict_agreement, vj.RULE_VERDICT_AGREEMENT_SQL, True),
 ]
 

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from simguard.plans import cdr_jobs
+from simguard.plans import blacklist_jobs, cdr_jobs
 from simguard.plans.incremental_jobs import merge_date, refresh_features
 from simguard.streaming import stream_jobs as sj
 from tests.conftest import assert_same_rows, rows_of
@@ -58,6 +58,17 @@ def test_streamed_features_equal_batch_features(spark, arriving):
     assert_same_rows(rows_of(streamed), rows_of(cdr_jobs.subscriber_feature_build(spark, full_dir)))
 
 
+def test_rules_emit_once_and_end_at_the_batch_flags(spark, arriving):
+    data_dir, full_dir = arriving
+    first = {r[:2] for r in rows_of(sj.streaming_rule_flags(spark, data_dir))}
+    _split_calls(full_dir, data_dir, 3, 3)
+    emitted = rows_of(sj.streaming_rule_flags(spark, data_dir))
+    assert len(emitted) == len({r[:2] for r in emitted}) and first <= {r[:2] for r in emitted}
+    flags = blacklist_jobs.rule_flags(spark, full_dir).drop("suspect").collect()
+    expected = {(r["msisdn"], rule) for r in flags for rule, hit in r.asDict().items() if hit is True}
+    assert expected and {r[:2] for r in emitted if r[2]} == expected
+
+
 def test_day_by_day_refresh_equals_rebuild_and_reapplying_is_a_no_op(spark, sf_small, tmp_path):
     calls = cdr_jobs.cdr_load(spark, sf_small)
     state = str(tmp_path / "state")
