@@ -165,17 +165,23 @@ def _ring_pairs(members: DataFrame) -> DataFrame:
 
 
 def _close_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a block's rows with those of another (or the same) block that share enough minima."""
+    """Pairs of a block's rows with those of another (or the same) block that share enough minima.
+
+    Two texts that meet in several buckets are a pair only in that of their first common band.
+    """
     left, right = (rows[rows["block"] == k] for k in (key[1], key[2]))
     marks = np.frombuffer(b"".join(right["marks"]), np.uint8).reshape(len(right), -1)
     ids, components, sizes = (right[c].to_numpy() for c in ("id", "component", "n_shingles"))
+    bands = np.array(right["bands"].tolist(), dtype=np.int64).reshape(len(right), -1)
     found = []
-    for own, own_id, component, size in zip(left["marks"], left["id"], left["component"], left["n_shingles"]):
+    for own, own_id, component, size, own_bands in zip(left["marks"], left["id"], left["component"], left["n_shingles"], left["bands"]):
         near = (np.count_nonzero(marks == np.frombuffer(own, np.uint8), axis=1) >= LEAST_MARKS) & (components != component)
         near &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
         if key[1] == key[2]:
             near &= ids > own_id
-        found += [(min(own_id, x), max(own_id, x)) for x in ids[near]]
+        near = np.flatnonzero(near)
+        first = np.argmax(bands[near] == own_bands, axis=1)
+        found += [(min(own_id, x), max(own_id, x)) for x in ids[near[own_bands[first] == key[0]]]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -184,7 +190,8 @@ def _remaining_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
     small = members.where(F.col("n") <= SMALL_BUCKET)
     left, right = (small.select("key", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *[F.col(s).alias(f"{s}{x}") for s in COMPARED])
                    for x in "ab")
-    joined = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & _may_be_linked()).select("a", "b")
+    joined = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & _may_be_linked()).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS)
     # Each row goes to the meetings of its block with every block of the bucket.
     large = (members.where(F.col("n") > SMALL_BUCKET).select("key", "id", "component", "n_shingles", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
@@ -220,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     compared = save(_ring_pairs(members), "candidates")
     for last in (False, True):
         # What the first comparison has refuted is not looked at again.
-        pairs = save(_remaining_pairs(members, single.select("id", "marks")).join(compared, ["a", "b"], "left_anti"), "candidates") if last else compared
+        pairs = save(_remaining_pairs(members, single.select("id", "marks", "bands")).join(compared, ["a", "b"], "left_anti"), "candidates") if last else compared
         links = save(_confirmed(pairs, sets), "links")
         if not links.isEmpty():
             joined = save(connected_components(joined.toDF("a", "b").union(links)), "joined")
