@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simguard.llm.words import hash_spans, lower_bytes, text_blocks, word_spans
+from simguard.llm.words import hash_spans, lower_bytes, text_blocks, word_hashes, word_spans
 
 SAMPLE_TEXTS = 500
 LEXICON_WORDS = 10_000
@@ -32,8 +32,8 @@ RUN = 64
 UNKNOWN = "und"
 
 
-def _features(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of all words one after the other, and where each word's begin."""
+def _features(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of all words, given with their hashes, one after the other, and where each word's begin."""
     lengths = ends - starts
     # Each word with two marks in front and one behind, all in one row; a trigram ends at every byte after the first two.
     room = lengths + 3
@@ -48,7 +48,6 @@ def _features(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lexicon: np
     last = first[1:] - 1
     four = sum(np.where(lengths >= k, marked[np.maximum(last - k, 0)], 0).astype(np.uint32) << np.uint32(8 * k - 8) for k in range(1, 5))
     grams[first[:-1]] = BUCKETS + ((four * np.uint32(2_246_822_519)) >> np.uint32(16))
-    words = hash_spans(raw, starts, ends)
     places = np.minimum(np.searchsorted(lexicon, words), len(lexicon) - 1)
     grams[first[:-1] + 1] = 2 * BUCKETS + np.where(lexicon[places] == words, places, len(lexicon))
     return grams, first[:-1]
@@ -115,7 +114,7 @@ class LanguageModel:
 
     def words(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Language distribution of each word."""
-        features, first = _features(raw, starts, ends, self.lexicon)
+        features, first = _features(raw, starts, ends, hash_spans(raw, starts, ends), self.lexicon)
         scores = np.add.reduceat(self.weights[features], first, axis=0).astype(np.float64)
         return forward_backward(scores, offsets, self.transitions)[0]
 
@@ -127,10 +126,10 @@ def _fit(texts: list[str], languages: list[str], seed: int = 7) -> LanguageModel
     (_, _, raw, offsets), = text_blocks(raw_texts, limit=1 << 62)
     starts, ends, at = word_spans(raw, offsets)
     truth = np.repeat([labels.index(x) for x in languages], np.diff(at))
-    words, counts = np.unique(hash_spans(raw, starts, ends), return_counts=True)
+    # Hashed block by block, as a hash needs several times the memory of the bytes around it.
+    hashes = np.concatenate([word_hashes(part, own)[0] for _, _, part, own in text_blocks(raw_texts)])
+    words, counts = np.unique(hashes, return_counts=True)
     lexicon = np.sort(words[np.argsort(-counts, kind="stable")[:LEXICON_WORDS]])
-    features, first = _features(raw, starts, ends, lexicon)
-    after = np.append(first[1:], len(features))
     weights = np.zeros((2 * BUCKETS + len(lexicon) + 1, len(labels)))
     transitions = np.zeros((len(labels), len(labels)))
     squares, squares_t = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
@@ -145,14 +144,18 @@ def _fit(texts: list[str], languages: list[str], seed: int = 7) -> LanguageModel
         if rng.random() < 2 / 3:
             kind[k] = kind[k - 1]
     begin = np.array([rng.choice(of_label[k]) for k in kind])
-    picked = np.minimum(begin[:, None] + np.arange(SPAN_WORDS), len(starts) - 1).reshape(SEQUENCES, SEQUENCE_WORDS)
+    # Only the words of these spans need features, however long the texts are.
+    used, picked = np.unique(np.minimum(begin[:, None] + np.arange(SPAN_WORDS), len(starts) - 1), return_inverse=True)
+    picked, truth = picked.reshape(SEQUENCES, SEQUENCE_WORDS), truth[used]
+    features, first = _features(raw, starts[used], ends[used], hashes[used], lexicon)
+    features, after = features.astype(np.int32), np.append(first[1:], len(features))
     for _ in range(EPOCHS):
         for rows in np.array_split(rng.permutation(SEQUENCES), SEQUENCES // BATCH):
             chosen = picked[rows].ravel()
             sizes = (after - first)[chosen]
             begins = np.cumsum(sizes) - sizes
-            used = features[np.repeat(first[chosen] - begins, sizes) + np.arange(sizes.sum())]
-            scores = np.add.reduceat(weights[used], begins, axis=0)
+            active = features[np.repeat(first[chosen] - begins, sizes) + np.arange(sizes.sum())]
+            scores = np.add.reduceat(weights[active], begins, axis=0)
             sequence = np.arange(0, len(chosen) + 1, SEQUENCE_WORDS)
             found, pairs = forward_backward(scores, sequence, transitions)
             error = -found
@@ -160,7 +163,7 @@ def _fit(texts: list[str], languages: list[str], seed: int = 7) -> LanguageModel
             inner = np.arange(len(chosen)) % SEQUENCE_WORDS > 0
             np.add.at(pairs, (truth[chosen][:-1][inner[1:]], truth[chosen][1:][inner[1:]]), -1)
             for k in range(len(labels)):
-                step = np.bincount(used, np.repeat(error[:, k], sizes), len(weights)) / BATCH
+                step = np.bincount(active, np.repeat(error[:, k], sizes), len(weights)) / BATCH
                 squares[:, k] += step ** 2
                 weights[:, k] += RATE * step / np.sqrt(squares[:, k])
             squares_t += (pairs / BATCH) ** 2
