@@ -41,54 +41,6 @@ def _distinct_if(cond: Column | None, value: Column) -> Column:
     return F.count_distinct(target)
 
 
-def volume_profile(cdr: DataFrame, short_secs: int = 30) -> DataFrame:
-    """Per subscriber over all record types: rows, seconds, mean seconds, short-call percent, distinct callees.
-
-    A NULL duration is not short but stays in the percent's denominator; the mean
-    skips NULL durations and is NULL when there are none.
-    """
-    agg = cdr.groupBy("msisdn").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.coalesce(F.sum(DUR), F.lit(0)).cast("long").alias("total_secs"),
-        F.sum(DUR).alias("_dur_sum"),
-        F.count(DUR).alias("_dur_n"),
-        _count_if(F.col(DUR) < short_secs).alias("_short"),
-        F.count_distinct("called_number").alias("all_callees"),
-    )
-    return agg.select(
-        "msisdn",
-        "calls",
-        "total_secs",
-        exact_ratio_2dp("_dur_sum", "_dur_n").alias("avg_secs"),
-        exact_ratio_2dp("_short", "calls", scale=100).alias("short_pct"),
-        "all_callees",
-    )
-
-
-def volume_profile_with_totals(cdr: DataFrame, short_secs: int = 30) -> DataFrame:
-    """:func:`volume_profile` plus duration sum and count and first and last event time per subscriber.
-
-    The extra columns let a table summary (rows, mean duration, time range) be derived
-    from the profile instead of a second scan of the call table.
-    """
-    agg = cdr.groupBy("msisdn").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.coalesce(F.sum(DUR), F.lit(0)).cast("long").alias("total_secs"),
-        F.sum(DUR).alias("_dur_sum"),
-        F.count(DUR).alias("_dur_n"),
-        _count_if(F.col(DUR) < short_secs).alias("_short"),
-        F.count_distinct("called_number").alias("all_callees"),
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-    )
-    return agg.select(
-        "msisdn", "calls", "total_secs",
-        exact_ratio_2dp("_dur_sum", "_dur_n").alias("avg_secs"),
-        exact_ratio_2dp("_short", "calls", scale=100).alias("short_pct"),
-        "all_callees", "_dur_sum", "_dur_n", "_first", "_last",
-    )
-
-
 def _subscriber_aggregates(cdr: DataFrame) -> list[Column]:
     mo, mt = is_mo(), is_mt()
     loc = location()
@@ -147,54 +99,6 @@ def subscriber_features(cdr: DataFrame, extra: dict[str, Column] | None = None)
     return agg.select(*_subscriber_projection(), *extra)
 
 
-def activity_features(cdr: DataFrame, short_secs: int = 30) -> DataFrame:
-    """The 12 activity features of the first classifier, in model order.
-
-    The volume measures follow :func:`volume_profile`; cells count ``cell_id`` alone
-    and areas count ``lac``; span_hours runs from the first to the last event.
-    """
-    agg = cdr.groupBy("msisdn").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.coalesce(F.sum(DUR), F.lit(0)).cast("long").alias("total_secs"),
-        F.sum(DUR).alias("_dur_sum"),
-        F.count(DUR).alias("_dur_n"),
-        _count_if(F.col(DUR) < short_secs).alias("_short"),
-        F.count_distinct("called_number").alias("all_callees"),
-        F.count_distinct("imei").alias("devices"),
-        F.count_distinct("cell_id").alias("cells"),
-        F.count_distinct("lac").alias("areas"),
-        F.count_distinct(F.to_date("timestamp")).alias("active_days"),
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-        _count_if(is_mo()).alias("_mo"),
-    )
-    return agg.select(
-        "msisdn",
-        "calls",
-        "total_secs",
-        exact_ratio_2dp("_dur_sum", "_dur_n").alias("avg_secs"),
-        exact_ratio_2dp("_short", "calls", scale=100).alias("short_pct"),
-        "all_callees",
-        "devices",
-        "cells",
-        "areas",
-        "active_days",
-        exact_ratio_2dp("calls", "active_days").alias("calls_per_day"),
-        exact_ratio_2dp(micros_between("_first", "_last"), F.lit(3_600_000_000)).alias("span_hours"),
-        exact_ratio_2dp("_mo", "calls", scale=100).alias("out_pct"),
-    ).select("msisdn", *ACTIVITY_FEATURES)
-
-
-def outlier_features(cdr: DataFrame) -> DataFrame:
-    """The 13 outlier-ensemble inputs: subscriber features 1-11 plus all-type rows and seconds."""
-    aggs = _subscriber_aggregates(cdr) + [
-        F.count(F.lit(1)).alias("calls"),
-        F.coalesce(F.sum(DUR), F.lit(0)).cast("long").alias("total_secs"),
-    ]
-    projected = cdr.groupBy("msisdn").agg(*aggs).select(*_subscriber_projection(), "calls", "total_secs")
-    return projected.select("msisdn", *OUTLIER_FEATURES)
-
-
 # ---------------------------------------------------------------- one profile for every feature set
 
 def profile_aggregates(short_secs: int = 30) -> dict[str, Column]:
@@ -214,19 +118,26 @@ def profile_aggregates(short_secs: int = 30) -> dict[str, Column]:
 
 
 def volume_columns() -> list[Column]:
-    """The :func:`volume_profile` columns over a stored subscriber profile."""
+    """Rows, seconds, mean seconds, short-call percent and callees over all record types, from a stored profile.
+
+    A NULL duration is not short but stays in the percent's denominator; the mean
+    skips NULL durations and is NULL when there are none.
+    """
     return [F.col("msisdn"), F.col("calls"), F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs"),
             exact_ratio_2dp("dur_sum", "dur_n").alias("avg_secs"),
             exact_ratio_2dp("short_calls", "calls", scale=100).alias("short_pct"), F.col("all_callees")]
 
 
 def volume_from_profile(profile: DataFrame) -> DataFrame:
-    """:func:`volume_profile` from a stored subscriber profile."""
+    """The key with its :func:`volume_columns`."""
     return profile.select(*volume_columns())
 
 
 def activity_from_profile(profile: DataFrame) -> DataFrame:
-    """:func:`activity_features` from a stored subscriber profile."""
+    """The 12 activity features of the first classifier, in model order, from a stored subscriber profile.
+
+    Cells count ``cell_id`` alone and areas count ``lac``; span_hours runs from the first to the last event.
+    """
     return profile.select(
         "msisdn", "calls", F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs"),
         exact_ratio_2dp("dur_sum", "dur_n").alias("avg_secs"),
@@ -239,7 +150,7 @@ def activity_from_profile(profile: DataFrame) -> DataFrame:
 
 
 def outlier_from_profile(profile: DataFrame) -> DataFrame:
-    """:func:`outlier_features` from a stored subscriber profile."""
+    """The 13 outlier-ensemble inputs, subscriber features 1-11 plus all-type rows and seconds, from a stored profile."""
     return profile.select(
         "msisdn", *SUBSCRIBER_FEATURES[:11], "calls",
         F.coalesce(F.col("dur_sum"), F.lit(0)).cast("long").alias("total_secs")).select("msisdn", *OUTLIER_FEATURES)
@@ -258,21 +169,6 @@ def single_cells(cdr: DataFrame) -> DataFrame:
     return agg.filter((F.col("_cells") == 1) & F.col("cell").isNotNull()).drop("_cells")
 
 
-def cdr_summary(cdr: DataFrame) -> DataFrame:
-    """One row: distinct subscribers, rows, mean duration (exact, 2 decimals), first and last event."""
-    agg = cdr.agg(
-        F.count_distinct("msisdn").alias("subscribers"),
-        F.count(F.lit(1)).alias("records"),
-        F.sum(DUR).alias("_dur_sum"),
-        F.count(DUR).alias("_dur_n"),
-        F.min("timestamp").alias("first_at"),
-        F.max("timestamp").alias("last_at"),
-    )
-    return agg.select(
-        "subscribers", "records", exact_ratio_2dp("_dur_sum", "_dur_n").alias("avg_secs"), "first_at", "last_at"
-    )
-
-
 def row_count(cdr: DataFrame) -> DataFrame:
     """Exact number of rows; a Parquet count reads no column data."""
     return cdr.agg(F.count(F.lit(1)).alias("records"))
@@ -318,12 +214,8 @@ def approx_daily_subscribers(cdr: DataFrame, log2_entries: int = 13) -> DataFram
 
 
 __all__ = [
-    "volume_profile",
     "subscriber_features",
-    "activity_features",
-    "outlier_features",
     "single_cells",
-    "cdr_summary",
     "row_count",
     "traffic_by_day",
     "traffic_by_hour",

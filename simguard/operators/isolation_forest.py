@@ -161,11 +161,6 @@ class Forest:
         return -np.power(2.0, -mean_path / norm)
 
 
-def load_forest(nodes: DataFrame, psi: int) -> Forest:
-    """Bring the node table (bounded by trees x (2 psi - 1) rows) to the driver as arrays."""
-    return Forest(nodes.toPandas(), psi)
-
-
 def score_forest(df: DataFrame, forest: Forest, features: list[str], key: str = "msisdn",
                  out: str = "forest_score") -> DataFrame:
     """Add the forest score to every row; batches are scored with NumPy on the executors."""

@@ -128,13 +128,15 @@ def search(df: DataFrame, text: str = "") -> DataFrame:
 def page(df: DataFrame, order: list[Column], page_no: int = 1, per_page: int = 20) -> DataFrame:
     """One page of ``df`` in ``order`` with rank, filtered total and page count.
 
-    Plans as a top-k with an offset; the filtered total is counted first and attached as a literal.
+    The first page is a top-k. Later ones are cut from the global rank, so that no task
+    gathers the rows before them. The filtered total is counted first and attached as a literal.
     """
     page_no = max(int(page_no), 1)
     start = (page_no - 1) * per_page
-    rows = df.orderBy(*order).offset(start).limit(per_page)
-    w = Window.orderBy(*order)
-    rows = rows.withColumn("rank", (F.row_number().over(w) + start).cast("long"))
+    if start:
+        rows = global_rank(df, order).where(F.col("rank").between(start + 1, start + per_page))
+    else:
+        rows = df.orderBy(*order).limit(per_page).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
     total = one_row(df.agg(F.count(F.lit(1)).alias("total")))["total"]
     pages = -(-total // per_page)
     return rows.withColumn("total", F.lit(total).cast("long")).withColumn("pages", F.lit(pages).cast("long"))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simguard.functions.columns import ntz_literal
-from simguard.operators.features import volume_profile
 from simguard.schemas import SUBSCRIBER_FEATURES
 
 
@@ -126,20 +125,6 @@ def strict_blacklist(features: DataFrame, single_cell: DataFrame, as_of=None, mi
     return blacklist(listed, cond, as_of)
 
 
-def volume_blacklist(cdr: DataFrame, min_calls: int = 50, as_of=None, short_secs: int = 30) -> DataFrame:
-    """Volume profile of subscribers with more than ``min_calls`` records of any type, by calls descending.
-
-    The threshold is a filter above the aggregate (HAVING), so only the few heavy
-    subscribers leave the aggregation stage.
-    """
-    return (
-        volume_profile(cdr, short_secs)
-        .filter(F.col("calls") > min_calls)
-        .withColumn("detected_at", _stamp(as_of))
-        .orderBy(F.col("calls").desc(), F.col("msisdn").asc_nulls_first())
-    )
-
-
 def vote_label(activity: DataFrame, min_votes: int = 2, min_calls: int = 50, min_short_pct: float = 60,
                max_cells: int = 3, min_devices: int = 2, min_calls_per_day: float = 20) -> DataFrame:
     """First-model label: fraud when at least ``min_votes`` of five activity conditions hold."""

@@ -177,12 +177,6 @@ def fit_scaled_forest(spark: SparkSession, train: DataFrame, features: list[str]
     return scaler, iforest.read_forest(spark, f"{model_dir}/forest")
 
 
-def score_with(spark: SparkSession, rows: DataFrame, scaler: DataFrame, forest, features: list[str]) -> DataFrame:
-    """Scale ``rows`` with a fitted scaler and add the forest score."""
-    extra = [c for c in rows.columns if c not in features and c != "msisdn"]
-    return iforest.score_forest(ou.scale(rows, scaler, features, keep=extra), forest, features)
-
-
 def _forest_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     base = dataset_root(spark, data_dir)
     activity = _activity_input(spark, data_dir).checkpoint()

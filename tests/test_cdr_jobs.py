@@ -1,5 +1,7 @@
 """Call-table jobs against the DuckDB statement of the same results."""
 
+from collections import Counter
+
 import pytest
 
 from simguard.plans import cdr_jobs
@@ -25,3 +27,22 @@ CASES = [
 def test_matches_oracle(spark, request, which, job, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(rows_of(job(spark, data_dir)), oracle_rows(data_dir, sql), ordered)
+
+
+def test_preview_returns_rows_of_the_call_table(spark, odd_dir):
+    got = Counter(rows_of(cdr_jobs.cdr_preview(spark, odd_dir, n=30)))
+    table = Counter(oracle_rows(odd_dir, "SELECT * FROM call_records"))
+    assert sum(got.values()) == min(30, sum(table.values()))
+    assert not got - table
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_daily_subscribers_are_exact_when_few_and_close_when_many(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    exact = oracle_rows(data_dir, """
+        SELECT timestamp::DATE AS day, count(DISTINCT msisdn) FROM call_records
+        WHERE timestamp IS NOT NULL AND msisdn IS NOT NULL GROUP BY day ORDER BY day""")
+    got = rows_of(cdr_jobs.approx_daily_subscribers(spark, data_dir))
+    assert [day for day, _ in got] == [day for day, _ in exact]
+    assert all(n == m for (_, n), (_, m) in zip(got, exact) if m < 100)
+    assert sum(abs(n - m) <= 0.05 * m for (_, n), (_, m) in zip(got, exact)) >= 0.95 * len(exact)

@@ -78,3 +78,12 @@ def test_consensus_needs_two_votes(spark):
     df = spark.createDataFrame([("a", 1, 1, 0), ("b", 1, 0, 0), ("c", 0, 0, 0)], "msisdn string, p int, q int, r int")
     out = {r["msisdn"]: (r["vote"], r["suspect"]) for r in ou.consensus(df, ["p", "q", "r"]).collect()}
     assert out == {"a": (2, 1), "b": (1, 0), "c": (0, 0)}
+
+
+def test_class_sample_is_capped_and_repeatable(spark, sf_mid):
+    everyone = rows_of(oj.class_sample(spark, sf_mid, caps={0: 10**9, 1: 10**9}))
+    sizes = [sum(r[1] == k for r in everyone) for k in (0, 1)]
+    sample = rows_of(oj.class_sample(spark, sf_mid, caps={0: 20, 1: 5}))
+    assert [sum(r[1] == k for r in sample) for k in (0, 1)] == [min(20, sizes[0]), min(5, sizes[1])]
+    assert len(set(sample)) == len(sample) and set(sample) <= set(everyone)
+    assert sorted(sample) == sorted(rows_of(oj.class_sample(spark, sf_mid, caps={0: 20, 1: 5})))

@@ -1,7 +1,9 @@
 """Dashboard, page and analyst-feedback jobs against DuckDB."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from simguard.operators.reports import page
 from simguard.plans import report_jobs as rj
 from simguard.plans import review_jobs as vj
 from tests.conftest import assert_same_rows, oracle_rows, rows_of
@@ -39,3 +41,14 @@ def test_merge_is_idempotent(spark, odd_dir):
     first = sorted(rows_of(vj.verdict_merge_run(spark, odd_dir)))
     again = sorted(rows_of(vj.verdict_merge_run(spark, odd_dir)))
     assert first == again
+
+
+def test_pages_join_to_the_ranked_list(spark):
+    rows = [(f"m{i:02d}", i % 7) for i in range(33)]
+    df = spark.createDataFrame(rows, "msisdn string, out_calls long").repartition(5)
+    order = [F.col("out_calls").desc(), F.col("msisdn").asc()]
+    pages = [page(df, order, k, 10).orderBy("rank").collect() for k in range(1, 6)]
+    assert [len(p) for p in pages] == [10, 10, 10, 3, 0]
+    together = [tuple(r) for p in pages for r in p]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert together == [(*r, i, 33, 4) for i, r in enumerate(expected, 1)]
