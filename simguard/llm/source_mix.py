@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simguard.functions.columns import one_row
@@ -78,31 +78,60 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source", "source_size", "target", F.exp("multiplier").alias("rate"))
 
 
-def whole_copies(rated: DataFrame) -> DataFrame:
-    """Round the ``rate`` of documents (id, source, size, rate; no nulls) to ``copies``, keeping each source's words.
+def whole_copies(sizes: DataFrame, rates: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """Turn the ``rate`` of each source into whole ``copies`` of its documents (id, source, size; no nulls).
 
-    Every document gets the whole part of its rate. The words that are left to give go to
-    further copies in a fixed pseudo-random order as long as they fit; the documents that
-    best match what remains then join or leave, one a source and round.
+    Documents are dealt with from the longest to the shortest, in classes whose sizes
+    differ by less than a factor of two. Each class gets its share of the words that are
+    still to give: every document the whole part of the rate, and the first ones in a fixed
+    pseudo-random order one copy more. The next class makes up for what whole documents
+    leave over, so a class never leaves more words than the shorter documents can give, nor
+    takes more than there are, unless no choice of it does. The documents that best match
+    what remains at the end then gain or lose a copy, one a source and correction.
     """
-    rated = rated.withColumn("base", F.floor(F.col("rate") + TOLERANCE)).withColumn(
-        "part", F.greatest(F.col("rate") - F.col("base"), F.lit(0.0)))
-    owed = rated.groupBy("source").agg(F.sum(F.col("size") * F.col("part")).alias("owed"))
-    order = [F.xxhash64("id"), F.col("id")]
-    ranked = running_sums(rated, order, ["size"], by=["source"])
-    same = F.col("source").eqNullSafe(F.col("_s"))
-    given = save(ranked.join(owed.withColumnRenamed("source", "_s"), same).select(
-        "id", "source", "size", "base", "part",
-        ((F.col("cum_size") <= F.col("owed")) & (F.col("part") > TOLERANCE)).cast("int").alias("extra"), "owed"), "copies")
+    ranked = save(running_sums(sizes.withColumn("band", F.length(F.bin("size"))), [F.xxhash64("id"), F.col("id")], ["size"],
+                               by=["source", "band"]), "ranked")
+    shorter = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = save(ranked.groupBy("source", "band").agg(F.sum("size").alias("words"))
+                 .withColumn("shorter", F.coalesce(F.sum("words").over(shorter), F.lit(0))), "bands")
+    aims = bands.groupBy("source").agg(F.sum("words").alias("words")).join(rates, "source").select(
+        "source", (F.col("words") * F.col("rate")).alias("aim"))
+    state = save(aims.select("source", "aim", F.col("aim").alias("left"),
+                             F.expr("cast(array() as array<struct<band:int,base:int,upto:bigint>>)").alias("given")), "given")
+    # There are at most 64 bands, as sizes are longs.
+    for band in sorted((r["band"] for r in bands.select("band").distinct().collect()), reverse=True):
+        rate = F.col("left") / F.greatest(F.col("words") + F.col("shorter"), F.lit(1))
+        base = F.least(F.greatest(F.floor(rate + TOLERANCE), F.lit(0)), F.lit(most)).cast("int")
+        now = (state.join(bands.where(F.col("band") == band), "source").withColumn("base", base)
+               .withColumn("rest", F.col("left") - F.col("base") * F.col("words"))
+               .withColumn("share", rate * F.col("words") - F.col("base") * F.col("words"))
+               .select("source", "base", "words", "shorter", "rest", "share"))
+
+        def choice(taken: Column) -> Column:
+            left = F.col("rest") - taken
+            beyond = F.greatest(-left, left - F.col("shorter") * most, F.lit(0.0))
+            return F.struct(beyond.alias("beyond"), F.abs(taken - F.col("share")).alias("off"), taken.cast("long").alias("upto"))
+
+        further = (ranked.where(F.col("band") == band).select("source", "cum_size").join(now.where(F.col("base") < most), "source")
+                   .groupBy("source").agg(F.min(choice(F.col("cum_size"))).alias("further")))
+        chosen = now.join(further, "source", "left").select(
+            "source", "base", "rest", F.least(choice(F.lit(0)), F.col("further"))["upto"].alias("upto"))
+        step = F.struct(F.lit(band).alias("band"), F.col("base"), F.col("upto"))
+        state = save(state.join(chosen, "source", "left").select(
+            "source", "aim", F.coalesce(F.col("rest") - F.col("upto"), F.col("left")).alias("left"),
+            F.when(F.col("base").isNotNull(), F.array_append("given", step)).otherwise(F.col("given")).alias("given")), "given")
+    steps = state.select("source", "aim", F.inline("given"))
+    given = save(ranked.join(steps, ["source", "band"]).select(
+        "id", "source", "size", "aim", "base", ((F.col("cum_size") <= F.col("upto")) & (F.col("upto") > 0)).cast("int").alias("extra")), "copies")
     for _ in range(CORRECTIONS):
-        left = given.groupBy("source").agg((F.max("owed") - F.sum(F.col("extra") * F.col("size"))).alias("left")).withColumnRenamed("source", "_s")
+        left = given.groupBy("source").agg((F.max("aim") - F.sum((F.col("base") + F.col("extra")) * F.col("size"))).alias("left"))
         change = F.when(F.col("extra") == 0, F.col("size")).otherwise(-F.col("size"))
         miss = F.abs(F.col("left") - change)
-        best = (given.where(F.col("part") > TOLERANCE).join(left, same).where(miss < F.abs("left"))
+        best = (given.where(F.col("base") < most).join(left, "source").where(miss < F.abs("left") - TOLERANCE)
                 .groupBy("source").agg(F.min_by("id", F.struct(miss, "id")).alias("_best")).select("_best"))
         given = save(given.join(best, F.col("id") == F.col("_best"), "left").select(
-            "id", "source", "size", "base", "part",
-            F.when(F.col("_best").isNotNull(), 1 - F.col("extra")).otherwise(F.col("extra")).alias("extra"), "owed"), "copies")
+            "id", "source", "size", "aim", "base",
+            F.when(F.col("_best").isNotNull(), 1 - F.col("extra")).otherwise(F.col("extra")).alias("extra")), "copies")
     return given.select("id", "source", "size", (F.col("base") + F.col("extra")).cast("int").alias("copies"))
 
 
@@ -120,7 +149,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # A key that is never null, for the joins and running sums by source.
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source")
     rates = save(balanced_rates(sizes, source_targets(sizes, weights, most)).select(key, "source_size", "target", "rate"), "rates")
-    copies = whole_copies(sizes.select("id", key, "size").join(rates.select("source", "rate"), "source"))
+    copies = whole_copies(sizes.select("id", key, "size"), rates.select("source", "rate"), most)
     return copies.join(rates, "source").select(
         F.col("id").alias(id_column), "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"),

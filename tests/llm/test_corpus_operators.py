@@ -80,6 +80,17 @@ def test_mix_meets_its_targets(docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("first,short,other", [(0, 399, 8), (5_000, 399, 1_700), (70_000, 160, 60)])
+def test_mix_meets_its_targets_with_one_very_long_document(spark, first, short, other):
+    """Whether the long document fits the target of its source or not."""
+    # Made-up texts: source "a" has short ones only, "b" one very long and many short ones.
+    texts = spark.range(first, first + 1 + short + other).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") <= first + short, "b").otherwise("a").alias("source"),
+        F.repeat(F.lit("w "), F.when(F.col("id") == first, 100_000).otherwise(250).cast("int")).alias("text"))
+    rows = mix_sources(texts, weights=(1, 1)).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.max("copies").alias("most")).collect()
+    assert len(rows) == 2 and all(abs(r["taken"] - r["target"]) <= 250 and r["most"] <= 3 for r in rows)
+
+
 @pytest.mark.parametrize("dims,bits", [(2, 4), (3, 3)])
 def test_curve_visits_neighbouring_cells(spark, dims, bits):
     cells = spark.range(1 << dims * bits).select(*[F.shiftright("id", k * bits).bitwiseAND(F.lit((1 << bits) - 1)).alias(f"c{k}") for k in range(dims)])
