@@ -1,18 +1,18 @@
 """A class-based bigram language model with classes found by exchange.
 
 Every word belongs to one class, and P(word | previous word) is the probability of its
-class after the previous class, times that of the word within its class. Words that make
-up a 1/30,000 of the corpus or more are assigned one by one; rarer and unseen words go
-with all words that end in the same two bytes. So at most 30,000 words and 65,536 endings
-are units of the clustering, whatever the size of the corpus.
-
-Exchange clustering starts from the endings and moves units to the class that makes the
-corpus most likely, given the classes of all neighbours. Units take turns, half of them
-a round, and each round recounts the neighbours' classes over all bigrams of the corpus.
-
-Word counts cover the whole vocabulary. Counts of words that make up a 1/2,000,000 of the
-corpus or more, thus 2,000,000 at most, are sent to the tasks that score; the rest of the
-words are looked up by a join.
+class after the previous class, times that of the word within its class.
+
+Exchange clustering starts from classes by the words' last two bytes and moves words to
+the class that makes the corpus most likely, given the classes of all neighbours. Every
+word of the vocabulary takes part. Words take turns, half of them a round, and each round
+recounts the neighbours' classes over all bigrams of the corpus. A word not seen in
+training has no neighbours to go by; it takes the class that most words with its last
+two bytes have.
+
+Words that make up a 1/2,000,000 of the corpus or more, thus 2,000,000 at most, are sent
+to the tasks with their counts and classes; those of all other words stay in a table and
+are looked up by joins.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from simguard.llm.words import hash_spans, text_blocks, word_endings, word_spans
 
 CLASSES = 64
 ROUNDS = 8
-UNIT_SHARE = 30_000
 SENT_SHARE = 2_000_000
 DISCOUNT = 0.6
 PRIOR = 5.0
@@ -65,138 +64,178 @@ def _lookup(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, table[places] == words
 
 
-@dataclass
-class Units:
-    """What is clustered: frequent words (sorted hashes) and, after them, the endings of all others."""
-
-    words: np.ndarray
-
-    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        places, found = _lookup(self.words, words)
-        return np.where(found, places, len(self.words) + endings)
-
-    def __len__(self) -> int:
-        return len(self.words) + ENDINGS
-
-
 @dataclass
 class ClassModel:
     """Fitted probabilities; logarithms are decimal."""
 
-    units: Units
-    classes: np.ndarray      # of each unit
     transitions: np.ndarray  # log P(class | previous class)
     sizes: np.ndarray        # tokens of each class
     unseen: np.ndarray       # log P(a word not seen in training | class)
+    endings: np.ndarray      # class of unseen words by their last two bytes
     sent: np.ndarray         # hashes of the more frequent words, sorted
     sent_counts: np.ndarray
+    sent_classes: np.ndarray
     tokens: int
     vocabulary: int
 
 
-def _unit_pairs(texts: DataFrame, units: Units) -> DataFrame:
-    """(u, v, n): how often unit v follows unit u; the end of a text stands before its first word too."""
-    shared = texts.sparkSession.sparkContext.broadcast(units)
+def _pairs(texts: DataFrame, sent: np.ndarray) -> DataFrame:
+    """(u, v, n): how often word v follows word u; the end of a text stands before its first word too.
+
+    Sent words are given by their places, and others by their hashes with the sign bit set.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(sent)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        start = own.of(np.array([END]), np.array([0]))[0]
         for batch in batches:
-            codes = []
-            for _, _, words, endings, at in _tokens(batch.column(0)):
-                after = own.of(words, endings)
-                before = np.concatenate([[start], after[:-1]])
-                before[at[:-1]] = start
-                codes.append(before * len(own) + after)
-            if codes:
-                found, counts = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found // len(own), pa.int32()), pa.array(found % len(own), pa.int32()),
-                                                  pa.array(counts)], names=["u", "v", "n"])
+            for _, _, words, _, at in _tokens(batch.column(0)):
+                places, found = _lookup(shared.value, words)
+                after = np.where(found, places, _key(words))
+                before = np.concatenate([after[-1:], after[:-1]])
+                before[at[:-1]] = after[-1]  # the last token of a block is the end of a text
+                order = np.lexsort((after, before))
+                u, v = before[order], after[order]
+                new = np.flatnonzero(np.concatenate([[True], (u[1:] != u[:-1]) | (v[1:] != v[:-1])]))
+                yield pa.RecordBatch.from_arrays([pa.array(u[new]), pa.array(v[new]), pa.array(np.diff(np.append(new, len(u))))],
+                                                 names=["u", "v", "n"])
+
+    return save(texts.mapInArrow(pairs, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n")), "pairs")
+
+
+def _key(words: np.ndarray) -> np.ndarray:
+    return (words | np.uint64(1 << 63)).view(np.int64)
 
-    return save(texts.mapInArrow(pairs, "u int, v int, n long").groupBy("u", "v").agg(F.sum("n").alias("n")), "pairs")
 
+def _profiles(pairs: DataFrame, sent_classes: np.ndarray, others: DataFrame) -> DataFrame:
+    """(word, cells, counts): tokens of each class after (0 to 63) and before (64 to 127) each word.
 
-def _neighbours(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of each class after and before each unit: two tables of units by classes, summed over all pairs."""
-    shared = pairs.sparkSession.sparkContext.broadcast(classes)
-    units = len(classes)
+    The own class of a word that isn't sent is a cell from 128 on.
+    """
+    shared = pairs.sparkSession.sparkContext.broadcast(sent_classes)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
         for batch in batches:
-            u, v, n = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns)
-            found, where = np.unique(np.concatenate([u * CLASSES + own[v], (units + v) * CLASSES + own[u]]), return_inverse=True)
+            u, v, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            right, left = v >= 0, u >= 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(np.bincount(where, np.concatenate([n, n])).astype(np.int64))], names=["cell", "n"])
-
-    # Units and classes are bounded, and so is this table.
-    rows = pairs.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    both = np.zeros(2 * units * CLASSES, dtype=np.float32)
-    both[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    after, before = both.reshape(2, units, CLASSES)
-    return after, before
-
-
-def _exchange(pairs: DataFrame, units: Units, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the tokens of each pair of classes in a row."""
-    endings = np.concatenate([units.words.astype(np.int64) % 7919, np.arange(ENDINGS)])
-    classes = 1 + (endings * 40_503 >> 4) % (CLASSES - 1)
-    end = int(units.of(np.array([END]), np.array([0]))[0])
-    classes[end] = 0  # the end of a text keeps a class of its own
-    turn = np.arange(len(classes)) * 2_654_435_761 >> 7
+                [pa.array(np.concatenate([u[right], v[left]])),
+                 pa.array(np.concatenate([shared.value[v[right]], CLASSES + shared.value[u[left]]]).astype(np.int32)),
+                 pa.array(np.concatenate([n[right], n[left]]))], names=["word", "cell", "n"])
+
+    after = pairs.where("v < 0").join(others, F.col("v") == F.col("word")).select(F.col("u").alias("word"), F.col("class").alias("cell"), "n")
+    before = pairs.where("u < 0").join(others, F.col("u") == F.col("word")).select(
+        F.col("v").alias("word"), (F.col("class") + CLASSES).alias("cell"), "n")
+    own = others.select("word", (F.col("class") + 2 * CLASSES).alias("cell"), F.lit(0).cast("long").alias("n"))
+    rows = pairs.mapInArrow(cells, "word long, cell int, n long").union(after).union(before).union(own)
+    # A word has at most 129 cells.
+    return save(rows.groupBy("word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+                .select("word", F.col("cells.cell").alias("cells"), F.col("cells.n").alias("counts")), "profiles")
+
+
+def _dense(batch: pa.RecordBatch, sent_classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(words, classes, tokens of each neighbouring class) of profiles, some thousand words at a time."""
+    for first in range(0, batch.num_rows, 4_096):
+        part = batch.slice(first, 4_096)
+        words = part.column(0).to_numpy()
+        of = np.repeat(np.arange(len(words)), part.column(1).value_lengths().to_numpy())
+        cells, counts = (part.column(k).flatten().to_numpy() for k in (1, 2))
+        classes = np.where(words >= 0, sent_classes[np.maximum(words, 0)], 0)
+        own = cells >= 2 * CLASSES
+        classes[of[own]] = cells[own] - 2 * CLASSES
+        table = np.zeros((len(words), 2 * CLASSES))
+        table[of[~own], cells[~own]] = counts[~own]
+        yield words, classes, table
+
+
+def _follows(profiles: DataFrame, sent_classes: np.ndarray) -> np.ndarray:
+    """Tokens of each pair of classes in a row."""
+    shared = profiles.sparkSession.sparkContext.broadcast(sent_classes)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            for _, classes, table in _dense(batch, shared.value):
+                np.add.at(total, classes, table[:, :CLASSES])
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], names=["cell", "n"])
+
+    rows = profiles.mapInArrow(sums, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    follows = np.zeros(CLASSES * CLASSES)
+    follows[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return follows.reshape(CLASSES, CLASSES)
+
+
+def _exchange(pairs: DataFrame, sent: np.ndarray, sent_classes: np.ndarray, others: DataFrame, rounds: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The classes of the sent words and of all others, and the tokens of each pair of classes in a row."""
+    context = pairs.sparkSession.sparkContext
     for k in range(rounds + 1):
-        after, before = _neighbours(pairs, classes)
-        follows = np.zeros((CLASSES, CLASSES))
-        np.add.at(follows, classes, after.astype(np.float64))
+        profiles = _profiles(pairs, sent_classes, others)
+        follows = _follows(profiles, sent_classes)
         if k == rounds:
             break
-        size = np.maximum(follows.sum(axis=1), follows.sum(axis=0)) + 1
-        log = np.log(follows + 0.1)
-        # The gain of having the unit's neighbours around each class instead of its own.
-        gain = after @ log.T + before @ log - (after.sum(axis=1) + before.sum(axis=1))[:, None] * np.log(size)
-        gain[:, 0] = -np.inf
-        best = gain.argmax(axis=1)
-        moves = (best != classes) & (turn % 2 == k % 2) & (after.sum(axis=1) + before.sum(axis=1) > 0)
-        moves[end] = False
-        if k > 1 and moves.sum() == 0:
-            continue
-        classes = np.where(moves, best, classes)
-    return classes, follows
-
-
-def fit_class_model(texts: DataFrame, rounds: int = ROUNDS) -> tuple[ClassModel, DataFrame]:
+        shared = context.broadcast((sent, sent_classes, np.log(follows + 0.1), np.log(np.maximum(follows.sum(axis=1), follows.sum(axis=0)) + 1)))
+
+        def choose(batches: Iterator[pa.RecordBatch], k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
+            hashes, known, log, log_size = shared.value
+            for batch in batches:
+                for words, classes, table in _dense(batch, known):
+                    # The gain of having the word's neighbours around each class instead of its own.
+                    gain = table @ np.concatenate([log.T, log]) - table.sum(axis=1)[:, None] * log_size
+                    gain[:, 0] = -np.inf  # the end of a text keeps a class of its own
+                    bits = np.where(words >= 0, hashes[np.maximum(words, 0)].view(np.int64), words) if len(hashes) else words
+                    best = np.where(((bits >> 7) % 2 == k % 2) & (classes != 0), gain.argmax(axis=1), classes)
+                    yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(best.astype(np.int32))], names=["word", "class"])
+
+        moved = save(profiles.mapInArrow(choose, "word long, class int"), "classes")
+        others = moved.where("word < 0")
+        rows = moved.where("word >= 0").toArrow()  # bounded, as the sent words are
+        sent_classes = sent_classes.copy()
+        sent_classes[rows["word"].to_numpy()] = rows["class"].to_numpy()
+    return sent_classes, others, follows
+
+
+def fit_class_model(texts: DataFrame, rounds: int = ROUNDS, sent_share: int = SENT_SHARE) -> tuple[ClassModel, DataFrame]:
     """Learn from all rows of ``texts``, a table with one text column; null counts as empty.
 
-    Returns the model and the table of all word counts (word, ending, n).
+    Returns the model and the table of the whole vocabulary (word, ending, n, class).
+    ``sent_share`` sets how many words are sent to the tasks, not what is learnt.
     """
     spark = texts.sparkSession
     counts = save(texts.mapInArrow(_word_counts, "word long, ending int, n long").groupBy("word")
                   .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "words")
     whole = one_row(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")))
-
-    def frequent(share: int) -> tuple[np.ndarray, np.ndarray]:
-        # At most ``share`` words can make up 1 / share of all tokens each.
-        rows = counts.where(F.col("n") * share >= whole["n"]).select("word", "n").toArrow()
-        words = rows["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        return words[order], rows["n"].to_numpy()[order]
-
-    units = Units(frequent(UNIT_SHARE)[0])
-    classes, follows = _exchange(_unit_pairs(texts, units), units, rounds)
+    # At most ``sent_share`` words can make up 1 / sent_share of all tokens each; the end of a text is always sent.
+    frequent = (F.col("n") * sent_share >= whole["n"]) | (F.col("word") == int(END))
+    rows = counts.where(frequent).toArrow()
+    sent = rows["word"].to_numpy().view(np.uint64)
+    order = np.argsort(sent)
+    sent, sent_counts, endings = sent[order], rows["n"].to_numpy()[order], rows["ending"].to_numpy()[order].astype(np.int64)
+    sent_classes = np.where(sent == END, 0, 1 + (endings * 40_503 >> 4) % (CLASSES - 1)).astype(np.int32)
+    if not len(sent):
+        sent, sent_counts, sent_classes = np.array([END]), np.array([0]), np.array([0], np.int32)
+    key = F.col("word").bitwiseOR(F.lit(-(1 << 63)))
+    others = counts.where(~frequent).select(
+        key.alias("word"), (F.shiftright(F.col("ending").cast("long") * 40_503, 4) % (CLASSES - 1) + 1).cast("int").alias("class"))
+    sent_classes, others, follows = _exchange(_pairs(texts, sent), sent, sent_classes, others, rounds)
     sizes = follows.sum(axis=0)
     prior = (sizes + 1) / (sizes.sum() + CLASSES)
     transitions = np.log10((follows + PRIOR * prior) / (follows.sum(axis=1, keepdims=True) + PRIOR))
 
-    single = F.broadcast(spark.createDataFrame(pa.table({"word": units.words.view(np.int64), "unit": np.arange(len(units.words), dtype=np.int32)})))
-    types = np.zeros(CLASSES)
-    known = (counts.join(single, "word", "left").groupBy(F.coalesce("unit", F.col("ending") + len(units.words)).alias("unit"))
-             .agg(F.count("*").alias("n")).toArrow())
-    np.add.at(types, classes[known["unit"].to_numpy()], known["n"].to_numpy())
-    unseen = np.log10(np.where(sizes > 0, DISCOUNT * np.maximum(types, 1) / np.maximum(sizes, 1), 1.0))
-    return ClassModel(units, classes, transitions, sizes, unseen, *frequent(SENT_SHARE), whole["n"], whole["v"]), counts
-
-
-def score_texts(texts: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+    known = spark.createDataFrame(pa.table({"word": sent.view(np.int64), "class": sent_classes}))
+    vocabulary = save(counts.where(frequent).join(known, "word").select("word", "ending", "n", "class").union(
+        counts.where(~frequent).withColumn("_key", key).join(others.withColumnRenamed("word", "_key"), "_key").select("word", "ending", "n", "class")),
+        "vocabulary")
+    types = vocabulary.groupBy("ending", "class").agg(F.count("*").alias("n")).toArrow()  # bounded: endings by classes
+    ending, of, n = (types[c].to_numpy() for c in ("ending", "class", "n"))
+    unseen = np.log10(np.where(sizes > 0, DISCOUNT * np.maximum(np.bincount(of, n, CLASSES), 1) / np.maximum(sizes, 1), 1.0))
+    by_ending = np.full(ENDINGS, max(1, int(np.bincount(of, n * (of > 0), CLASSES).argmax())), np.int32)
+    order = np.lexsort((-of, n))
+    by_ending[ending[order]] = of[order]  # the last one stays, which has the most words
+    by_ending[0] = 0
+    return ClassModel(transitions, sizes, unseen, by_ending, sent, sent_counts, sent_classes, whole["n"], whole["v"]), vocabulary
+
+
+def score_texts(texts: DataFrame, model: ClassModel, vocabulary: DataFrame) -> DataFrame:
     """(id, n_tokens, n_known, score, base_score) for rows of (id, text).
 
     ``score`` is the decimal logarithm of the text's probability, its end included;
@@ -204,49 +243,57 @@ def score_texts(texts: DataFrame, model: ClassModel, counts: DataFrame) -> DataF
     class keeps a part of its probability for words not seen in training. Rows that
     repeat an id are scored as one text.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    names = ["id", "word", "n_tokens", "n_known", "score", "base_score"]
-    known_class = F.broadcast(texts.sparkSession.createDataFrame(
-        pa.table({"ending": np.arange(ENDINGS, dtype=np.int32),
-                  "seen_gain": -(model.unseen + np.log10(np.maximum(model.sizes, 1)))[model.classes[len(model.units.words):]]})))
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    total = float(np.log10(model.tokens + model.vocabulary + 1.0))
+    log_sizes = np.log10(np.maximum(model.sizes, 1))
+    names = ["id", "n_tokens", "n_known", "score", "base_score", "u", "u_class", "u_sent", "v", "v_class", "v_sent"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        total = np.log10(m.tokens + m.vocabulary + 1.0)
-        log_sizes = np.log10(np.maximum(m.sizes, 1))
         for batch in batches:
             for first, end, words, endings, at in _tokens(batch.column(1)):
                 ids = batch.column(0).slice(first, end - first).to_numpy(zero_copy_only=False)
-                classes = m.classes[m.units.of(words, endings)]
-                before = np.concatenate([[0], classes[:-1]])
-                before[at[:-1]] = 0
                 places, sent = _lookup(m.sent, words)
-                n = np.where(sent, m.sent_counts[places] if len(m.sent) else 0, 0)
-                log = m.transitions[before, classes] + np.where(
-                    sent, np.log10(np.maximum(n - DISCOUNT, 0.1)) - log_sizes[classes], m.unseen[classes])
-                base = np.log10(n + 1.0) - total
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(np.diff(at)), pa.array(np.add.reduceat(sent.astype(np.int64), at[:-1])),
-                     pa.array(np.add.reduceat(log, at[:-1])), pa.array(np.add.reduceat(base, at[:-1]))], names=names)
-                # Words that weren't sent: taken as unseen so far, to be put right by the join.
-                texts_of = np.repeat(np.arange(len(ids)), np.diff(at))[~sent]
-                rare = np.rec.fromarrays([texts_of, words[~sent]])
-                order = np.lexsort((rare.f1, rare.f0))
-                rare = rare[order]
-                new = np.flatnonzero(np.concatenate([[True], (rare.f0[1:] != rare.f0[:-1]) | (rare.f1[1:] != rare.f1[:-1])])) if len(rare) else np.zeros(0, np.int64)
-                times = np.diff(np.concatenate([new, [len(rare)]]))
-                empty = pa.nulls(len(new), pa.float64())
+                classes = np.where(sent, m.sent_classes[places], m.endings[endings])
+                before, before_sent, before_words = (np.concatenate([x[-1:], x[:-1]]) for x in (classes, sent, words))
+                before[at[:-1]], before_sent[at[:-1]], before_words[at[:-1]] = 0, True, END
+                n = np.where(sent, m.sent_counts[places], 0)
+                inside = np.where(sent, np.log10(np.maximum(n - DISCOUNT, 0.1)) - log_sizes[classes], m.unseen[classes])
+                ready = sent & before_sent
+                log = inside + np.where(ready, m.transitions[before, classes], 0.0)
+                sums = [np.diff(at), *(np.add.reduceat(x, at[:-1]) for x in (sent.astype(np.int64), log, np.log10(n + 1.0) - total))]
+                none = [pa.nulls(len(ids), t) for t in (pa.int64(), pa.int32(), pa.bool_())]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, sums), *none, *none], names=names)
+                # Pairs with a word that wasn't sent get their transitions, and the word its count, by joins.
+                texts_of = np.repeat(np.arange(len(ids)), np.diff(at))[~ready]
+                u, v, u_sent, v_sent = before_words[~ready], words[~ready], before_sent[~ready], sent[~ready]
+                # A sent word needs no join; the other word's hash in its place spreads the rows.
+                keys = np.where(u_sent, v, u).view(np.int64), np.where(v_sent, u, v).view(np.int64)
+                empty = [pa.nulls(len(u), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[rare.f0[new]]), pa.array(rare.f1[new].view(np.int64)), pa.array(times), pa.nulls(len(new), pa.int64()), empty, empty],
-                    names=names)
-
-    parts = save(texts.mapInArrow(score, "id long, word long, n_tokens long, n_known long, score double, base_score double"), "scores")
-    found = parts.where("word is not null").select("id", "word", "n_tokens").join(counts, "word").join(known_class, "ending")
-    times = F.col("n_tokens")
-    right = found.select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), times.alias("n_known"),
-        (times * (F.log10(F.col("n") - DISCOUNT) + F.col("seen_gain"))).alias("score"), (times * F.log10(F.col("n") + 1.0)).alias("base_score"))
-    return parts.where("word is null").drop("word").union(right).groupBy("id").agg(
+                    [pa.array(ids[texts_of]), *empty, pa.array(keys[0]), pa.array(before[~ready].astype(np.int32)), pa.array(u_sent),
+                     pa.array(keys[1]), pa.array(classes[~ready].astype(np.int32)), pa.array(v_sent)], names=names)
+
+    parts = save(texts.mapInArrow(score, "id long, n_tokens long, n_known long, score double, base_score double, "
+                                         "u long, u_class int, u_sent boolean, v long, v_class int, v_sent boolean"), "scores")
+    before, after = np.divmod(np.arange(CLASSES * CLASSES, dtype=np.int32), CLASSES)
+    steps = F.broadcast(spark.createDataFrame(pa.table({
+        "_before": before, "_after": after, "step": model.transitions.ravel(), "seen_gain": -(log_sizes[after])})))
+    unseen = F.broadcast(spark.createDataFrame(pa.table({"v_class": np.arange(CLASSES, dtype=np.int32), "unseen": model.unseen})))
+    left = vocabulary.select(F.col("word").alias("u"), F.col("class").alias("_u"))
+    right = vocabulary.select(F.col("word").alias("v"), F.col("class").alias("_v"), "n")
+    rare = (parts.where("u is not null").select("id", "u", "u_class", "u_sent", "v", "v_class", "v_sent")
+            .join(left, "u", "left").join(right, "v", "left").join(unseen, "v_class")
+            .withColumn("_before", F.when(F.col("u_sent") | F.col("_u").isNull(), F.col("u_class")).otherwise(F.col("_u")))
+            .withColumn("_after", F.when(F.col("v_sent") | F.col("_v").isNull(), F.col("v_class")).otherwise(F.col("_v")))
+            .join(steps, ["_before", "_after"]))
+    found = ~F.col("v_sent") & F.col("n").isNotNull()
+    right_sums = rare.select(
+        "id", F.lit(0).cast("long").alias("n_tokens"), found.cast("long").alias("n_known"),
+        (F.col("step") + F.when(found, F.log10(F.col("n") - DISCOUNT) + F.col("seen_gain") - F.col("unseen")).otherwise(0.0)).alias("score"),
+        F.when(found, F.log10(F.col("n") + 1.0)).otherwise(0.0).alias("base_score"))
+    return parts.where("u is null").select(*names[:5]).union(right_sums).groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "score", "base_score")])
 
 

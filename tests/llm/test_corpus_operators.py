@@ -148,6 +148,19 @@ def test_class_model_beats_single_words_and_counts_all_tokens(docs):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_rare_words_get_their_classes_from_their_neighbours(spark):
+    # Made-up words: each stands twice among 120,000 tokens, and all end in the same two letters.
+    lines = [f"the {'n' if k % 2 else 'm'}{k % 300}xx sleeps" if k % 4 < 2 else f"they v{k % 300}xx quickly" for k in range(600)]
+    texts = spark.createDataFrame([(k, t) for k, t in enumerate(lines + ["the cat sleeps", "they run quickly"] * 15_000)], "id long, text string").cache()
+    model, vocabulary = fit_class_model(texts.select("text"), rounds=4)
+    rare = vocabulary.where("n = 2")
+    assert rare.count() == 300 and rare.select("class").distinct().count() == 2
+    few, table = fit_class_model(texts.select("text"), rounds=4, sent_share=20)
+    assert len(few.sent) < 10 and table.select("word", "class").exceptAll(vocabulary.select("word", "class")).count() == 0
+    scores = [{r["id"]: tuple(r)[1:] for r in score_texts(texts.where("id < 610"), *m).collect()} for m in ((model, vocabulary), (few, table))]
+    assert all(scores[0][i] == pytest.approx(scores[1][i]) for i in range(610))
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     scores, transitions = rng.normal(size=(150, 2)), rng.normal(size=(2, 2))
