@@ -22,8 +22,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language covers for the most part."""
-    tags = tag_languages(docs, fit_language_model(docs.where(~held_out(F.col("doc_id")))), spans=False)
+    """Drop documents without letters and those that no language covers for the most part.
+
+    If no document with a language label is there to learn from, all documents with a letter are kept.
+    """
+    model = fit_language_model(docs.where(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    tags = tag_languages(docs, model, spans=False)
     known = tags.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from simguard.llm.class_model import fit_class_model, score_texts
 from simguard.llm.curve_shards import curve_position, curve_shards
 from simguard.llm.exact_duplicates import CuckooFilter, exact_duplicates, new_index, text_digests, update_index
@@ -189,6 +190,12 @@ def test_languages_and_switches_are_found(docs):
     assert {r["lang_pred"] for r in tag_languages(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    rows = [(1, "the cat", None), (2, "12 34!", None), (3, None, None), (4, "кот", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     captures = [
