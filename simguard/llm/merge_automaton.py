@@ -31,7 +31,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simguard.llm.pieces import SPACE, PieceEncoder, cut, joined, text_runs
+from simguard.llm.pieces import SPACE, PieceEncoder, byte_symbols, cut, joined, text_runs
 
 WORD_END = "</w>"
 # How the vocabulary's normalised text is split into words.
@@ -39,13 +39,6 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 MOST_ARCS = 2_000_000
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte: itself, or one from U+0100 on in byte order."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class MergeAutomaton:
     """The automaton of a list of merges, over the tokens of ``vocabulary`` (token -> id)."""
 

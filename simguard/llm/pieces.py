@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_REMEMBERED = 600_000
+MOST_REMEMBERED = 300_000
+LONGEST_REMEMBERED = 100
 BLOCK_BYTES = 1 << 21
 
 # White space as Unicode defines it; \s would also take the separators 1C to 1F.
@@ -23,6 +25,8 @@ SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) +
 _PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Texts in which single spaces and newlines are the only white space are cut in front of each of them.
 _UNUSUAL = f"[{SPACE.replace(' ', '', 1).replace(chr(10), '')}]|[ \n][ \n]"
+# Marks that a byte-level vocabulary takes together; an apostrophe may start a piece of its own.
+_MARKS = punctuation.replace("'", "")
 
 
 def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -37,10 +41,11 @@ def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def cut(texts: pa.Array, special: tuple[str, ...] = ()) -> tuple[pa.Array, np.ndarray]:
+def cut(texts: pa.Array, special: tuple[str, ...] = (), pieces: re.Pattern = _PIECES) -> tuple[pa.Array, np.ndarray]:
     """All pieces of the texts in order, each with the white space in front of it, and the texts' offsets in them.
 
     ``special`` strings, which must not hold white space, are pieces of their own, and a text ends in front of them.
+    ``pieces`` finds the pieces of texts with other white space than single spaces and newlines.
     """
     unusual = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
     marked = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n")
@@ -51,7 +56,7 @@ def cut(texts: pa.Array, special: tuple[str, ...] = ()) -> tuple[pa.Array, np.nd
         for i in np.flatnonzero(unusual):
             text = texts[int(i)].as_py()
             parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text) if special else [text]
-            lists[i] = [p for part in parts for p in ([part] if part in special else _PIECES.findall(part))]
+            lists[i] = [p for part in parts for p in ([part] if part in special else pieces.findall(part))]
         lists = pa.array(lists, pa.list_(pa.large_string()))
     else:
         lists = pc.split_pattern(marked, "\x00")
@@ -59,22 +64,67 @@ def cut(texts: pa.Array, special: tuple[str, ...] = ()) -> tuple[pa.Array, np.nd
 
 
 class PieceEncoder:
-    """Encodes pieces by ``encode_all`` (a function of a list of distinct pieces) and remembers the results."""
+    """Encodes pieces by ``encode_all`` (a function of a list of distinct pieces) and remembers the results.
 
-    def __init__(self, encode_all: Callable[[list[str]], list[tuple]]):
+    What it remembers is bounded in number and length, as Python workers outlive their tasks.
+    """
+
+    def __init__(self, encode_all: Callable[[list[str]], list]):
         self.encode_all = encode_all
-        self.known: dict[str, tuple] = {}
+        self.known: dict[str, object] = {}
 
-    def __call__(self, pieces: pa.Array) -> tuple[list[tuple], np.ndarray]:
+    def __call__(self, pieces: pa.Array) -> tuple[list, np.ndarray]:
         """The results of the distinct pieces, and each piece's place among them."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > MOST_REMEMBERED:
+        results = [self.known.get(p) for p in distinct]
+        new = [i for i, found in enumerate(results) if found is None]
+        if len(self.known) + len(new) > MOST_REMEMBERED:
             self.known = {}
-        new = [p for p in distinct if p not in self.known]
-        if new:
-            self.known.update(zip(new, self.encode_all(new)))
-        return [self.known[p] for p in distinct], coded.indices.to_numpy(zero_copy_only=False)
+        for i, result in zip(new, self.encode_all([distinct[i] for i in new]) if new else []):
+            results[i] = result
+            if len(distinct[i]) <= LONGEST_REMEMBERED:
+                self.known[distinct[i]] = result
+        return results, coded.indices.to_numpy(zero_copy_only=False)
+
+
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte: itself, or one from U+0100 on in byte order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
+def byte_level_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Token ids of pieces by a byte-level vocabulary of the ``tokenizers`` library.
+
+    Most pieces are a word and perhaps some marks after it, which the vocabulary's own split would part in the same way.
+    They go straight to its merges, which takes half the time.
+    """
+    merge, symbols = tokenizer.model.tokenize, {b: s for b, s in enumerate(byte_symbols())}
+
+    def ids(part: str) -> list[int]:
+        return [t.id for t in merge(part.encode().decode("latin-1").translate(symbols))]
+
+    def encode_all(pieces: list[str]) -> list[list[int]]:
+        out: list[list[int]] = []
+        others = []
+        for piece in pieces:
+            word = piece.rstrip(_MARKS)
+            letters = word[1:] if word[:1] == " " else word
+            # Letters up to U+024F are letters in every version of Unicode.
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+                out.append(ids(word) + ids(piece[len(word):]) if len(word) < len(piece) else ids(word))
+            else:
+                others.append(len(out))
+                out.append([])
+        for first in range(0, len(others), 20_000):
+            some = others[first:first + 20_000]
+            for i, found in zip(some, tokenizer.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False)):
+                out[i] = found.ids
+        return out
+
+    return encode_all
 
 
 def joined(values: list, places: np.ndarray, offsets: np.ndarray, kind: pa.DataType, separator: str | bytes) -> pa.Array:

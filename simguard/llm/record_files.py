@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simguard.llm.pieces import PieceEncoder, cut, joined, text_runs
+from simguard.llm.pieces import PieceEncoder, byte_level_encoder, cut, joined, text_runs
 from simguard.llm.storage import new_path, save
 
 END_ID = 2
@@ -66,12 +66,10 @@ def _encoder(tokenizer_json: str) -> tuple[PieceEncoder, int, tuple[str, ...]]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
+    encode = byte_level_encoder(tokenizer)
+
     def encode_all(pieces: list[str]) -> list[bytes]:
-        coded = []
-        for first in range(0, len(pieces), 20_000):
-            batch = tokenizer.encode_batch_fast(pieces[first:first + 20_000], add_special_tokens=False)
-            coded += [np.array(e.ids, dtype=f"<u{width}").tobytes() for e in batch]
-        return coded
+        return [np.array(ids, dtype=f"<u{width}").tobytes() for ids in encode(pieces)]
 
     return PieceEncoder(encode_all), width, tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
 
