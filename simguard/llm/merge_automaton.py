@@ -11,7 +11,7 @@ Each merge (u, v) -> w then adds one gadget, in order of rank:
 A word has one accepted path, so encoding follows the table of arcs along the word and
 needs no merge loop. The full table has billions of cells; an arc is therefore worked
 out from the gadgets that concern it when it is first asked for, and kept. Decoding
-emits the labels of the arcs.
+follows the ids and emits the labels of their arcs.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,7 +37,7 @@ from simguard.llm.pieces import SPACE, PieceEncoder, byte_symbols, cut, joined,
 WORD_END = "</w>"
 # How the vocabulary's normalised text is split into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-MOST_ARCS = 2_000_000
+MOST_ARCS = 1 << 19
 
 
 class MergeAutomaton:
@@ -48,7 +49,7 @@ class MergeAutomaton:
         self.born = {vocabulary[u + v]: (k, vocabulary[u], vocabulary[v]) for k, (u, v) in enumerate(merges)}
         self.longest = max(map(len, vocabulary))
         self.opening = {token[:k] for token in vocabulary for k in range(1, len(token) + 1)}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
 
     def _arc_at(self, x: int, y: int, gadgets: int) -> bool:
         """Whether x's state has the arc y once the first ``gadgets`` merges are in."""
@@ -67,11 +68,11 @@ class MergeAutomaton:
 
     def arc(self, x: int, y: int) -> bool:
         """Whether token y may follow token x."""
-        found = self.arcs.get((x, y))
+        found = self.arcs.get(x << 32 | y)
         if found is None:
             if len(self.arcs) >= MOST_ARCS:
                 self.arcs.clear()
-            found = self.arcs[x, y] = self._arc_at(x, y, len(self.rank))
+            found = self.arcs[x << 32 | y] = self._arc_at(x, y, len(self.rank))
         return found
 
     def encode(self, symbols: str) -> list[str]:
@@ -125,27 +126,45 @@ class WordEncoder:
                 out += self.automaton.encode("".join([self.symbols[b] for b in word.encode()]))
         return out
 
-    def describe(self, pieces: list[str]) -> list[tuple[int, str, str]]:
-        """Number of tokens, ids and labels of each piece, the latter two joined by spaces."""
-        out, ids = [], self.automaton.ids | self.special
-        for piece in pieces:
-            tokens = self.tokens(piece)
-            out.append((len(tokens), " ".join([str(ids[t]) for t in tokens]), " ".join(tokens)))
-        return out
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, four bytes each."""
+        ids = self.automaton.ids | self.special
+        return [array("i", [ids[t] for t in self.tokens(piece)]).tobytes() for piece in pieces]
+
+
+def arc_labels(tokenizer_json: str) -> pa.Array:
+    """The label of every id of a vocabulary file, null for ids without one."""
+    data = json.loads(tokenizer_json)
+    ids = data["model"]["vocab"] | {t["content"]: t["id"] for t in data["added_tokens"]}
+    labels: list[str | None] = [None] * (1 + max(ids.values(), default=-1))
+    for label, i in ids.items():
+        labels[i] = label
+    return pa.array(labels, pa.large_string())
+
+
+def decode_ids(ids: pa.LargeListArray, labels: pa.Array) -> pa.Array:
+    """The texts of lists of ids: their labels joined by spaces, as the vocabulary defines no other decoder.
+
+    An id that the vocabulary doesn't have is an error.
+    """
+    taken = labels.take(ids.flatten())
+    if taken.null_count:
+        raise ValueError("ids without a token")
+    return pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, taken), pa.scalar(" ", pa.large_string()))
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    """Kept by the Python worker, with the arcs and pieces that it has met."""
-    return PieceEncoder(WordEncoder(tokenizer_json).describe)
+def _encoder(tokenizer_json: str) -> tuple[PieceEncoder, pa.Array, pa.Array]:
+    """An encoder of pieces and the label and digits of every id; kept by the Python worker."""
+    labels = arc_labels(tokenizer_json)
+    return PieceEncoder(WordEncoder(tokenizer_json).encode), labels, pa.array(map(str, range(len(labels))), pa.large_string())
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
                  digests: bool = False) -> DataFrame:
     """Each document's id, ``n_tokens``, ``ids`` and ``decoded`` text.
 
-    ``ids`` are decimal and joined by single spaces; ``decoded`` holds the labels of the
-    same tokens joined by spaces, as the vocabulary defines no other decoder. With
+    ``ids`` are decimal and joined by single spaces; ``decoded`` is decoded from them. With
     ``digests`` both are given as lower-case hexadecimal SHA-256. Null counts as empty
     and has no tokens. Rows are independent: repeated ids and null ids are kept. Other
     columns are ignored, and an empty table gives an empty result.
@@ -154,21 +173,19 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file, a few MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer.value)
+        encoder, labels, digits = _encoder(tokenizer.value)
         for batch in batches:
             for first, texts in text_runs(batch.column(1)):
                 pieces, at = cut(texts)
                 values, places = encoder(pc.utf8_trim(pieces, SPACE))
-                counts, ids, labels = zip(*values) if values else ((), (), ())
-                # Pieces of white space only have no tokens and take no separator.
-                some = np.array(counts, dtype=np.int64)[places] if len(places) else np.zeros(0, np.int64)
-                full = np.concatenate([[0], np.cumsum(some > 0)])[at]
-                totals = np.concatenate([[0], np.cumsum(some)])[at]
-                texts_of = [joined(list(v), places[some > 0], full, pa.string(), " ") for v in (ids, labels)]
+                data = joined(values, places, at, pa.large_binary(), b"")
+                offsets = np.concatenate([[0], np.cumsum(pc.binary_length(data).to_numpy() // 4)])
+                ids = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(data.to_pylist()), np.int32)))
+                texts_of = [decode_ids(ids, digits), decode_ids(ids, labels)]
                 if digests:
                     texts_of = [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in c.to_pylist()], pa.string()) for c in texts_of]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(np.diff(totals)), *texts_of],
+                    [batch.column(0).slice(first, len(texts)), pa.array(np.diff(offsets)), *(c.cast(pa.string()) for c in texts_of)],
                     names=["id", "n_tokens", "ids", "decoded"])
 
     return (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -41,11 +42,11 @@ def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def cut(texts: pa.Array, special: tuple[str, ...] = (), pieces: re.Pattern = _PIECES) -> tuple[pa.Array, np.ndarray]:
+def cut(texts: pa.Array, special: tuple[str, ...] = (), find: Callable[[str], list[str]] = _PIECES.findall) -> tuple[pa.Array, np.ndarray]:
     """All pieces of the texts in order, each with the white space in front of it, and the texts' offsets in them.
 
     ``special`` strings, which must not hold white space, are pieces of their own, and a text ends in front of them.
-    ``pieces`` finds the pieces of texts with other white space than single spaces and newlines.
+    ``find`` gives the pieces of texts with other white space than single spaces and newlines.
     """
     unusual = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
     marked = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n")
@@ -56,7 +57,7 @@ def cut(texts: pa.Array, special: tuple[str, ...] = (), pieces: re.Pattern = _PI
         for i in np.flatnonzero(unusual):
             text = texts[int(i)].as_py()
             parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text) if special else [text]
-            lists[i] = [p for part in parts for p in ([part] if part in special else pieces.findall(part))]
+            lists[i] = [p for part in parts for p in ([part] if part in special else find(part))]
         lists = pa.array(lists, pa.list_(pa.large_string()))
     else:
         lists = pc.split_pattern(marked, "\x00")
@@ -66,25 +67,34 @@ def cut(texts: pa.Array, special: tuple[str, ...] = (), pieces: re.Pattern = _PI
 class PieceEncoder:
     """Encodes pieces by ``encode_all`` (a function of a list of distinct pieces) and remembers the results.
 
-    What it remembers is bounded in number and length, as Python workers outlive their tasks.
+    What it remembers is bounded in number and length, as Python workers outlive their tasks. Half of it at a time makes
+    room, except for pieces that have come again since.
     """
 
     def __init__(self, encode_all: Callable[[list[str]], list]):
         self.encode_all = encode_all
         self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
     def __call__(self, pieces: pa.Array) -> tuple[list, np.ndarray]:
         """The results of the distinct pieces, and each piece's place among them."""
-        coded = pieces.dictionary_encode()
+        coded = pieces if isinstance(pieces, pa.DictionaryArray) else pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        results = [self.known.get(p) for p in distinct]
-        new = [i for i, found in enumerate(results) if found is None]
-        if len(self.known) + len(new) > MOST_REMEMBERED:
-            self.known = {}
+        results = list(map(self.known.get, distinct))
+        missing = [i for i, found in enumerate(results) if found is None]
+        new = []
+        for i in missing:
+            found = results[i] = self.older.get(distinct[i])
+            if found is None:
+                new.append(i)
+            else:
+                self.known[distinct[i]] = found
         for i, result in zip(new, self.encode_all([distinct[i] for i in new]) if new else []):
             results[i] = result
             if len(distinct[i]) <= LONGEST_REMEMBERED:
                 self.known[distinct[i]] = result
+        if len(self.known) > MOST_REMEMBERED // 2:
+            self.known, self.older = {}, self.known
         return results, coded.indices.to_numpy(zero_copy_only=False)
 
 
@@ -102,10 +112,13 @@ def byte_level_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
     They go straight to its merges, which takes half the time.
     """
     merge, symbols = tokenizer.model.tokenize, {b: s for b, s in enumerate(byte_symbols())}
+    space = symbols[32]
 
     def ids(part: str) -> list[int]:
         return [t.id for t in merge(part.encode().decode("latin-1").translate(symbols))]
 
+    marks = lru_cache(maxsize=10_000)(ids)
+
     def encode_all(pieces: list[str]) -> list[list[int]]:
         out: list[list[int]] = []
         others = []
@@ -114,7 +127,8 @@ def byte_level_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
             letters = word[1:] if word[:1] == " " else word
             # Letters up to U+024F are letters in every version of Unicode.
             if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
-                out.append(ids(word) + ids(piece[len(word):]) if len(word) < len(piece) else ids(word))
+                found = [t.id for t in merge(space + letters if word[0] == " " else word)] if letters.isascii() else ids(word)
+                out.append(found + marks(piece[len(word):]) if len(word) < len(piece) else found)
             else:
                 others.append(len(out))
                 out.append([])

@@ -7,8 +7,8 @@ by galloping: doubling steps, then a binary search within the last step. Ends fo
 both cut the tokens into groups; how far the rank moves from one end to the next gives
 the range of tokens that overlap.
 
-Neither tokenizer joins a word to the space after it, so texts are cut there, and each
-distinct piece is aligned once.
+Neither tokenizer joins a word to the space after it, so texts are cut there. Each
+distinct piece of a run of texts is aligned once, all of them in the same array operations.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import hashlib
 import json
 import os
 import re
-from bisect import bisect_left
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,50 +27,56 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simguard.llm.pieces import SPACE, PieceEncoder, byte_level_encoder, byte_symbols, cut, joined, text_runs
+from simguard.llm.pieces import SPACE, PieceEncoder, byte_level_encoder, byte_symbols, cut, text_runs
 from simguard.llm.storage import save
 
-# Runs of white space stay with the word behind them, as both vocabularies may join them.
-_PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Other white space may be joined to the words around it, and a run of white space to the word behind it.
+_CUTS = re.compile(f"(?<=[^{SPACE}])(?=[ \n])")
 MOST_SENT_PAIRS = 4_000_000
 SOME_LINKS = 1 << 20
 
 
-def gallop(short: list[int], long: list[int]) -> tuple[list[int], list[bool]]:
-    """For each number of a sorted list, how many of another sorted list are below it, and whether it is there too."""
-    ranks, same, low = [], [], 0
-    for end in short:
-        step = 1
-        while low + step <= len(long) and long[low + step - 1] < end:
-            low += step
-            step *= 2
-        low = bisect_left(long, end, low, min(low + step, len(long)))
-        ranks.append(low)
-        same.append(low < len(long) and long[low] == end)
-    return ranks, same
+def gallop(ends: np.ndarray, others: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each of ``ends``, how many of the sorted ``others`` are below it; at least ``low`` are.
 
+    All searches run side by side: steps double until they pass the end, then halve.
+    """
+    low, high, step = low.copy(), low.copy(), 1
+    going = np.arange(len(ends))
+    while len(going):
+        high[going] = np.minimum(low[going] + step, len(others))
+        going = going[(high[going] > low[going]) & (others[high[going] - 1] < ends[going])]
+        low[going] = high[going]
+        step *= 2
+    going = np.flatnonzero(low < high)
+    while len(going):
+        middle = (low[going] + high[going]) // 2
+        below = others[middle] < ends[going]
+        low[going[below]], high[going[~below]] = middle[below] + 1, middle[~below]
+        going = going[low[going] < high[going]]
+    return low
+
+
+def overlaps(ends: np.ndarray, others: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last of the ``others`` that each token overlaps, and whether it ends where the last one does.
+
+    Tokens are given by where they end in the same bytes; both lists have the same last end.
+    """
+    last = gallop(ends, others, low)
+    same = others[last] == ends
+    return np.concatenate([[0], (last + same)[:-1]]), last, same
 
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Group ends and links of two token lists over the same bytes, given where their tokens end.
 
-    A group end is how many tokens of each list are up to it; a link is a pair of token
-    places whose byte ranges overlap.
-    """
-    turned = len(ends_b) < len(ends_a)
-    ranks, same = gallop(*((ends_b, ends_a) if turned else (ends_a, ends_b)))
-    groups, links, first = [], [], 0
-    for place, (rank, at_end) in enumerate(zip(ranks, same)):
-        links += [(place, other) for other in range(first, rank + 1)]
-        if at_end:
-            groups.append((place + 1, rank + 1))
-        first = rank + at_end
-    if turned:
-        return [(b, a) for a, b in groups], sorted((b, a) for a, b in links)
-    return groups, links
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(counts)])
+
+
+def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
 
 
 class PairAligner:
-    """Aligns pieces of text; see ``describe``."""
+    """Encodes pieces of text by both tokenizers and aligns the tokens."""
 
     def __init__(self, byte_level_json: str, sentence_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -80,41 +86,74 @@ class PairAligner:
         tokenizer.encode_special_tokens = True  # their strings in a text are plain text
         self.encode_a = byte_level_encoder(tokenizer)
         self.encode_b = SentencePieceProcessor(model_proto=sentence_model)
+        self.space = self.encode_b.piece_to_id("▁")
         of = {s: b for b, s in enumerate(byte_symbols())}
-        vocabulary = json.loads(byte_level_json)["model"]["vocab"]
-        self.bytes_a = {i: bytes(map(of.get, token)) for token, i in vocabulary.items() if all(c in of for c in token)}
-        self.bytes_b = []
+        tokens_a = [b""] * tokenizer.get_vocab_size()
+        for token, i in json.loads(byte_level_json)["model"]["vocab"].items():
+            tokens_a[i] = bytes(of[c] for c in token) if all(c in of for c in token) else b""
+        tokens_b = []
         for i in range(self.encode_b.get_piece_size()):
             piece = self.encode_b.id_to_piece(i)
-            self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.encode_b.is_byte(i) else piece.replace("▁", " ").encode())
-
-    def describe(self, pieces: list[str]) -> list[tuple]:
-        """For each piece: whether the tokens give it back, tokens of A and B, groups, their text, and links as A id * 2**32 + B id."""
-        # B puts a space in front of every piece; where the piece has none, it is a token of its own.
-        found_b = self.encode_b.encode([p[1:] if p[0] == " " else p for p in pieces], num_threads=1)
+            tokens_b.append(bytes([int(piece[3:5], 16)]) if self.encode_b.is_byte(i) else piece.replace("▁", " ").encode())
+        self.tokens = [pa.array(t, pa.large_binary()) for t in (tokens_a, tokens_b)]
+        self.sizes = [np.array([len(x) for x in t]) for t in (tokens_a, tokens_b)]
+        self.digits = pa.array([str(i) for i in range(max(len(tokens_a), len(tokens_b)))], pa.large_string())
+        self.encoder = PieceEncoder(self._encode)
+
+    def _encode(self, pieces: list[str]) -> list[tuple[bytes, bytes]]:
+        """The ids of both tokenizers for each piece, four bytes each."""
         out = []
-        for piece, a, b in zip(pieces, self.encode_a(pieces), found_b):
+        # B puts a space in front of every piece; where the piece has none, it is a token of its own.
+        for piece, a, b in zip(pieces, self.encode_a(pieces), self.encode_b.encode([p[1:] if p[0] == " " else p for p in pieces], num_threads=1)):
             if piece[0] != " ":
                 b = b[1:]
             elif piece == " ":
-                b = [self.encode_b.piece_to_id("▁")]
-            raw, parts_a, parts_b = piece.encode(), [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
-                out.append((False, 0, 0, 0, "", b""))
-                continue
-            groups, links = align(np.cumsum([*map(len, parts_a)]).tolist(), np.cumsum([*map(len, parts_b)]).tolist())
-            text, x, y = [], 0, 0
-            for to_a, to_b in groups:
-                text.append(",".join(map(str, a[x:to_a])) + "|" + ",".join(map(str, b[y:to_b])))
-                x, y = to_a, to_b
-            out.append((True, len(a), len(b), len(groups), ";".join(text), np.array([a[i] << 32 | b[j] for i, j in links], np.int64).tobytes()))
+                b = [self.space]
+            out.append((array("i", a).tobytes(), array("i", b).tobytes()))
         return out
 
+    def align(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array, pa.ListArray, np.ndarray]:
+        """Aligns the distinct ones of ``pieces``.
+
+        Returns (whether the tokens give the piece back, tokens of A, of B and groups) as
+        rows, the groups' text, the links as A id * 2**32 + B id, and each piece's place.
+        """
+        coded = pieces.dictionary_encode()
+        values, places = self.encoder(coded)
+        raw = coded.dictionary.cast(pa.large_binary())
+        ids, good = [], np.ones(len(values), bool)
+        for side in (0, 1):
+            own = [v[side] for v in values]
+            flat, at = np.frombuffer(b"".join(own), np.int32), _offsets(np.array([len(x) // 4 for x in own], np.int64))
+            back = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(at), self.tokens[side].take(pa.array(flat))), pa.scalar(b"", pa.large_binary()))
+            good &= pc.equal(back, raw).to_numpy(zero_copy_only=False)
+            ids.append((flat, at))
+        ids = [(flat[np.repeat(good, np.diff(at))], _offsets(np.diff(at) * good)) for flat, at in ids]
+        ends = [np.cumsum(size[flat]) for size, (flat, _) in zip(self.sizes, ids)]
+        short = int(len(ends[1]) < len(ends[0]))
+        (flat, at), (other, other_at) = ids[short], ids[1 - short]
+        if len(flat):
+            first, last, same = overlaps(ends[short], ends[1 - short], np.repeat(other_at[:-1], np.diff(at)))
+        else:
+            first, last, same = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        n = last - first + 1
+        begin = _offsets(n)
+        pair = [np.repeat(flat, n).astype(np.int64), other[np.arange(begin[-1]) + np.repeat(first - begin[:-1], n)].astype(np.int64)]
+        links = _lists(begin[at], pa.array(pair[short] << 32 | pair[1 - short]))
+        # A group ends where a token of each side does.
+        own, others = (np.concatenate([[0], x[same] + 1]) for x in (np.arange(len(flat)), last))
+        sides = [pc.binary_join(pa.LargeListArray.from_arrays(pa.array(cut_at), self.digits.take(pa.array(flat))), pa.scalar(",", pa.large_string()))
+                 for cut_at, (flat, _) in zip((others, own) if short else (own, others), ids)]
+        groups_at = _offsets(same)[at]
+        text = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(groups_at), pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))),
+                              pa.scalar(";", pa.large_string()))
+        return np.stack([good, np.diff(ids[0][1]), np.diff(ids[1][1]), np.diff(groups_at)]), text, links, places
+
 
 @lru_cache(maxsize=1)
-def _aligner(byte_level_json: str, sentence_model: bytes) -> PieceEncoder:
+def _aligner(byte_level_json: str, sentence_model: bytes) -> PairAligner:
     """Kept by the Python worker, with the pieces that it has met."""
-    return PieceEncoder(PairAligner(byte_level_json, sentence_model).describe)
+    return PairAligner(byte_level_json, sentence_model)
 
 
 def align_texts(docs: DataFrame, byte_level_path: str, sentence_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -136,22 +175,24 @@ def align_texts(docs: DataFrame, byte_level_path: str, sentence_path: str, id_co
             for first, texts in text_runs(batch.column(1)):
                 some = pc.greater(pc.binary_length(texts), 0)
                 pieces, at = cut(pc.if_else(some, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string())), texts),
-                                 pieces=_PIECES)
+                                 find=_CUTS.split)
                 full = pc.greater(pc.binary_length(pieces), 0)
                 at = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])[at]
-                values, places = aligner(pieces.filter(full))
-                good, n_a, n_b, n_groups, groups, links = zip(*values) if values else [()] * 6
-                sums = [np.diff(np.concatenate([[0], np.cumsum(np.array(v, np.int64)[places])])[at]) for v in (good, n_a, n_b, n_groups)]
+                counts, groups, links, places = aligner.align(pieces.filter(full))
+                sums = [np.diff(_offsets(n[places])[at]) for n in counts]
                 whole = sums[0] == np.diff(at)
-                groups = joined(list(groups), places, at, pa.string(), ";").to_pylist()
-                links = [x if ok else b"" for x, ok in zip(joined(list(links), places, at, pa.binary(), b"").to_pylist(), whole)]
+                groups = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(at), groups.take(pa.array(places))), pa.scalar(";", pa.large_string())).to_pylist()
                 groups = [x if ok else "" for x, ok in zip(groups, whole)]
                 if digests:
                     groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-                sizes = np.array([len(x) // 8 for x in links], np.int64)
+                taken = links.take(pa.array(places))
+                sizes = _offsets(taken.value_lengths().to_numpy())
+                pairs, sizes = taken.flatten(), np.diff(sizes[at])
+                if not whole.all():
+                    pairs = pairs.filter(pa.array(np.repeat(whole, sizes)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), *(pa.array(n * whole) for n in sums[1:]), pa.array(sizes), pa.array(groups, pa.string()),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(np.frombuffer(b"".join(links), np.int64)))],
+                    [batch.column(0).slice(first, len(texts)), *(pa.array(n * whole) for n in sums[1:]), pa.array(sizes * whole), pa.array(groups, pa.string()),
+                     _lists(_offsets(sizes * whole), pairs)],
                     names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     return (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from simguard.llm.merge_automaton import encode_texts
+from simguard.llm.merge_automaton import arc_labels, decode_ids, encode_texts
 from simguard.llm.record_files import frame, read_token_files, token_positions, unframe, write_token_files
 
 
@@ -68,3 +69,13 @@ def test_damaged_records_are_found():
     for at in range(len(record)):
         with pytest.raises(Exception):
             unframe(record[:at] + bytes([record[at] ^ 1]) + record[at + 1:])
+
+
+def test_decoding_follows_the_ids():
+    labels = arc_labels(open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read())
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    ids = [[320, 2368, 49406], [], [320, 2369]]
+    lists = pa.array(ids, pa.large_list(pa.int32()))
+    assert decode_ids(lists, labels).to_pylist() == [library.decode(x, skip_special_tokens=False) for x in ids]
+    with pytest.raises(Exception):
+        decode_ids(pa.array([[10_000_000]], pa.large_list(pa.int32())), labels)
