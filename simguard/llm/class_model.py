@@ -1,18 +1,19 @@
 """A class-based bigram language model with classes found by exchange.
 
 Every word belongs to one class, and P(word | previous word) is the probability of its
-class after the previous class, times that of the word within its class.
+class after the previous word's class, times that of the word within its class.
 
-Exchange clustering starts from classes by the words' last two bytes and moves words to
-the class that makes the corpus most likely, given the classes of all neighbours. Every
-word of the vocabulary takes part. Words take turns, half of them a round, and each round
-recounts the neighbours' classes over all bigrams of the corpus. A word not seen in
-training has no neighbours to go by; it takes the class that most words with its last
-two bytes have.
+As a word before another one, each of the 49,152 most frequent words stands for itself,
+and all others for their last two bytes. This gives every word a list of neighbours of two
+bytes each, which is gathered once. Exchange clustering then moves words to the class that
+makes the corpus most likely, given the classes of all neighbours. Each round reads the
+lists where they are: only the class totals and the classes of the neighbours travel. The
+frequent words take turns, half of them a round. Every word of the vocabulary, however
+rare, gets the class that suits its own neighbours best. A word not seen in training takes
+the class that most words with its last two bytes have.
 
 Words that make up a 1/2,000,000 of the corpus or more, thus 2,000,000 at most, are sent
-to the tasks with their counts and classes; those of all other words stay in a table and
-are looked up by joins.
+to the tasks with their counts and classes; all other words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -26,16 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simguard.functions.columns import one_row
-from simguard.llm.storage import save
+from simguard.llm.storage import discard, save
 from simguard.llm.words import hash_spans, text_blocks, word_endings, word_spans
 
 CLASSES = 64
 ROUNDS = 8
 SENT_SHARE = 2_000_000
+CONTEXTS = 49_152   # words that stand for themselves; the other codes of two bytes are for endings
+DIVIDED_SHARE = 1_000
 DISCOUNT = 0.6
 PRIOR = 5.0
 END = np.uint64(1)  # the end of a text, a word of its own
 ENDINGS = 1 << 16
+SOME_TOKENS = 1 << 21
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -64,14 +68,32 @@ def _lookup(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, table[places] == words
 
 
+def _ending_codes(endings: np.ndarray) -> np.ndarray:
+    return CONTEXTS + (endings.astype(np.int64) * 40_503 >> 2) % (ENDINGS - CONTEXTS)
+
+
+@dataclass
+class Contexts:
+    """What words stand for as neighbours: codes below ``CONTEXTS`` are words, all others endings."""
+
+    words: np.ndarray    # hashes of the most frequent words, sorted
+    divided: np.ndarray  # whether a word's neighbours are too many for one task
+    classes: np.ndarray  # class of each code
+
+    def codes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        places, found = _lookup(self.words, words)
+        return np.where(found, places, _ending_codes(endings))
+
+
 @dataclass
 class ClassModel:
     """Fitted probabilities; logarithms are decimal."""
 
-    transitions: np.ndarray  # log P(class | previous class)
+    transitions: np.ndarray  # log P(class | class of the word before)
     sizes: np.ndarray        # tokens of each class
     unseen: np.ndarray       # log P(a word not seen in training | class)
     endings: np.ndarray      # class of unseen words by their last two bytes
+    contexts: Contexts
     sent: np.ndarray         # hashes of the more frequent words, sorted
     sent_counts: np.ndarray
     sent_classes: np.ndarray
@@ -79,119 +101,135 @@ class ClassModel:
     vocabulary: int
 
 
-def _pairs(texts: DataFrame, sent: np.ndarray) -> DataFrame:
-    """(u, v, n): how often word v follows word u; the end of a text stands before its first word too.
-
-    Sent words are given by their places, and others by their hashes with the sign bit set.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(sent)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words, _, at in _tokens(batch.column(0)):
-                places, found = _lookup(shared.value, words)
-                after = np.where(found, places, _key(words))
-                before = np.concatenate([after[-1:], after[:-1]])
-                before[at[:-1]] = after[-1]  # the last token of a block is the end of a text
-                order = np.lexsort((after, before))
-                u, v = before[order], after[order]
-                new = np.flatnonzero(np.concatenate([[True], (u[1:] != u[:-1]) | (v[1:] != v[:-1])]))
-                yield pa.RecordBatch.from_arrays([pa.array(u[new]), pa.array(v[new]), pa.array(np.diff(np.append(new, len(u))))],
-                                                 names=["u", "v", "n"])
-
-    return save(texts.mapInArrow(pairs, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n")), "pairs")
-
-
-def _key(words: np.ndarray) -> np.ndarray:
-    return (words | np.uint64(1 << 63)).view(np.int64)
+def _neighbours(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """(word, ending, n, codes): each word's tokens and the codes before and after each of them, two bytes each.
 
-
-def _profiles(pairs: DataFrame, sent_classes: np.ndarray, others: DataFrame) -> DataFrame:
-    """(word, cells, counts): tokens of each class after (0 to 63) and before (64 to 127) each word.
-
-    The own class of a word that isn't sent is a cell from 128 on.
+    A word has one row, but for the divided ones, which have many. The end of a text stands before its first word too.
     """
-    shared = pairs.sparkSession.sparkContext.broadcast(sent_classes)
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            u, v, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            right, left = v >= 0, u >= 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([u[right], v[left]])),
-                 pa.array(np.concatenate([shared.value[v[right]], CLASSES + shared.value[u[left]]]).astype(np.int32)),
-                 pa.array(np.concatenate([n[right], n[left]]))], names=["word", "cell", "n"])
-
-    after = pairs.where("v < 0").join(others, F.col("v") == F.col("word")).select(F.col("u").alias("word"), F.col("class").alias("cell"), "n")
-    before = pairs.where("u < 0").join(others, F.col("u") == F.col("word")).select(
-        F.col("v").alias("word"), (F.col("class") + CLASSES).alias("cell"), "n")
-    own = others.select("word", (F.col("class") + 2 * CLASSES).alias("cell"), F.lit(0).cast("long").alias("n"))
-    rows = pairs.mapInArrow(cells, "word long, cell int, n long").union(after).union(before).union(own)
-    # A word has at most 129 cells.
-    return save(rows.groupBy("word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
-                .select("word", F.col("cells.cell").alias("cells"), F.col("cells.n").alias("counts")), "profiles")
-
-
-def _dense(batch: pa.RecordBatch, sent_classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(words, classes, tokens of each neighbouring class) of profiles, some thousand words at a time."""
-    for first in range(0, batch.num_rows, 4_096):
-        part = batch.slice(first, 4_096)
-        words = part.column(0).to_numpy()
-        of = np.repeat(np.arange(len(words)), part.column(1).value_lengths().to_numpy())
-        cells, counts = (part.column(k).flatten().to_numpy() for k in (1, 2))
-        classes = np.where(words >= 0, sent_classes[np.maximum(words, 0)], 0)
-        own = cells >= 2 * CLASSES
-        classes[of[own]] = cells[own] - 2 * CLASSES
-        table = np.zeros((len(words), 2 * CLASSES))
-        table[of[~own], cells[~own]] = counts[~own]
-        yield words, classes, table
-
-
-def _follows(profiles: DataFrame, sent_classes: np.ndarray) -> np.ndarray:
-    """Tokens of each pair of classes in a row."""
-    shared = profiles.sparkSession.sparkContext.broadcast(sent_classes)
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES, CLASSES))
+    shared = texts.sparkSession.sparkContext.broadcast(contexts)
+
+    def gathered(parts: list[tuple]) -> pa.RecordBatch:
+        words, endings, pairs = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(words, kind="stable")
+        words, endings, pairs = words[order], endings[order], pairs[order]
+        new = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+        ends = np.append(new, len(words))
+        lists = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(pairs)])
+        places, found = _lookup(shared.value.words, words[new])
+        return pa.RecordBatch.from_arrays([pa.array(words[new].view(np.int64)), pa.array(endings[new].astype(np.int32)), pa.array(np.diff(ends)), lists,
+                                           pa.array(found & shared.value.divided[places])], names=["word", "ending", "n", "codes", "divided"])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
-            for _, classes, table in _dense(batch, shared.value):
-                np.add.at(total, classes, table[:, :CLASSES])
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], names=["cell", "n"])
-
-    rows = profiles.mapInArrow(sums, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    follows = np.zeros(CLASSES * CLASSES)
-    follows[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return follows.reshape(CLASSES, CLASSES)
-
-
-def _exchange(pairs: DataFrame, sent: np.ndarray, sent_classes: np.ndarray, others: DataFrame, rounds: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
-    """The classes of the sent words and of all others, and the tokens of each pair of classes in a row."""
-    context = pairs.sparkSession.sparkContext
-    for k in range(rounds + 1):
-        profiles = _profiles(pairs, sent_classes, others)
-        follows = _follows(profiles, sent_classes)
-        if k == rounds:
-            break
-        shared = context.broadcast((sent, sent_classes, np.log(follows + 0.1), np.log(np.maximum(follows.sum(axis=1), follows.sum(axis=0)) + 1)))
-
-        def choose(batches: Iterator[pa.RecordBatch], k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
-            hashes, known, log, log_size = shared.value
+            for _, _, words, endings, at in _tokens(batch.column(0)):
+                codes = shared.value.codes(words, endings).astype(np.uint16)
+                before, after = np.concatenate([codes[-1:], codes[:-1]]), np.concatenate([codes[1:], codes[:1]])
+                before[at[:-1]], after[at[1:] - 1] = codes[at[1:] - 1], codes[at[:-1]]
+                parts.append((words, endings, before.astype(np.uint32) | after.astype(np.uint32) << np.uint32(16)))
+                size += len(words)
+                if size >= SOME_TOKENS:
+                    yield gathered(parts)
+                    parts, size = [], 0
+        if parts:
+            yield gathered(parts)
+
+    rows = texts.mapInArrow(neighbours, "word long, ending int, n long, codes binary, divided boolean")
+    salt = F.when(F.col("divided"), F.xxhash64("codes"))
+    one = F.when(~F.col("divided"), F.lit(0))
+    # Rows of a divided word stay apart wherever they are; those of any other word become one.
+    whole = rows.groupBy("word", "divided", F.coalesce(salt, one).alias("salt")).agg(
+        F.min("ending").alias("ending"), F.sum("n").alias("n"), F.listagg("codes").alias("codes"))
+    return save(whole.select("word", "ending", "n", "codes"), "neighbours")
+
+
+def _tables(batch: pa.RecordBatch, classes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(first, end, tokens of each class before (0 to 63) and after (64 to 127) each word) of runs of rows."""
+    sizes = np.concatenate([[0], np.cumsum(batch.column(2).to_numpy())])
+    first = 0
+    while first < batch.num_rows:
+        end = min(first + 4_096, max(first + 1, int(np.searchsorted(sizes, sizes[first] + SOME_TOKENS, side="right")) - 1))
+        pairs = np.frombuffer(b"".join(batch.column(3).slice(first, end - first).to_pylist()), np.uint32)
+        row = np.repeat(np.arange(end - first) * 2 * CLASSES, np.diff(sizes[first:end + 1]))
+        cells = np.concatenate([row + classes[pairs & np.uint32(0xFFFF)], row + CLASSES + classes[pairs >> np.uint32(16)]])
+        yield first, end, np.bincount(cells, minlength=(end - first) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        first = end
+
+
+def _best(tables: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The class that suits each word's neighbours best; the end of a text has a class of its own."""
+    log, size = np.log(follows + 0.1), np.log(np.maximum(follows.sum(axis=1), follows.sum(axis=0)) + 1)
+    gain = tables @ np.concatenate([log, log.T]) - tables.sum(axis=1)[:, None] * size
+    return 1 + gain[:, 1:].argmax(axis=1)
+
+
+def _exchange(neighbours: DataFrame, contexts: Contexts, rounds: int) -> tuple[DataFrame, np.ndarray]:
+    """Moves words between classes. Returns (word, ending, n, class) of all words and how often classes follow each other."""
+    context = neighbours.sparkSession.sparkContext
+    pairs, follows = CLASSES * CLASSES, None
+    divided = np.flatnonzero(contexts.divided)
+    for k in range(rounds + 2):
+        shared = context.broadcast((contexts, follows))
+
+        def step(batches: Iterator[pa.RecordBatch], k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
+            """Rows of words with their classes, and of (cell, total): class pairs, classes of codes and tables of divided words."""
+            now, follows = shared.value
+            totals: dict[int, int] = {}
             for batch in batches:
-                for words, classes, table in _dense(batch, known):
-                    # The gain of having the word's neighbours around each class instead of its own.
-                    gain = table @ np.concatenate([log.T, log]) - table.sum(axis=1)[:, None] * log_size
-                    gain[:, 0] = -np.inf  # the end of a text keeps a class of its own
-                    bits = np.where(words >= 0, hashes[np.maximum(words, 0)].view(np.int64), words) if len(hashes) else words
-                    best = np.where(((bits >> 7) % 2 == k % 2) & (classes != 0), gain.argmax(axis=1), classes)
-                    yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(best.astype(np.int32))], names=["word", "class"])
-
-        moved = save(profiles.mapInArrow(choose, "word long, class int"), "classes")
-        others = moved.where("word < 0")
-        rows = moved.where("word >= 0").toArrow()  # bounded, as the sent words are
-        sent_classes = sent_classes.copy()
-        sent_classes[rows["word"].to_numpy()] = rows["class"].to_numpy()
-    return sent_classes, others, follows
+                words = batch.column(0).to_numpy().view(np.uint64)
+                endings, n = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+                places, known = _lookup(now.words, words)
+                apart = known & now.divided[places]
+                codes = np.where(known, places, _ending_codes(endings))
+                classes = now.classes[codes]
+                for first, end, tables in _tables(batch, now.classes):
+                    own = slice(first, end)
+                    if follows is not None:
+                        # Half of the frequent words keep their class, and in the last round all of them.
+                        free = ~apart[own] & (~known[own] | ((words[own] >> np.uint64(7)) % np.uint64(2) == k % 2) & (k <= rounds)) & (words[own] != END)
+                        classes[own][free] = _best(tables[free], follows)
+                    after = np.zeros((CLASSES, CLASSES), np.int64)
+                    np.add.at(after, classes[own], tables[:, :CLASSES])
+                    cells = [np.arange(pairs), pairs + codes[own] * CLASSES + classes[own]]
+                    sums = [after.T.ravel(), n[own]]
+                    some = np.flatnonzero(apart[own])
+                    if len(some):
+                        cells.append((pairs + ENDINGS * CLASSES + codes[own][some][:, None] * 2 * CLASSES + np.arange(2 * CLASSES)).ravel())
+                        sums.append(tables[some].ravel())
+                    cells, sums = np.concatenate(cells), np.concatenate(sums)
+                    cells, at = np.unique(cells, return_inverse=True)
+                    for cell, total in zip(cells.tolist(), np.bincount(at, sums).astype(np.int64).tolist()):
+                        if total:
+                            totals[cell] = totals.get(cell, 0) + total
+                if k > rounds:
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(classes.astype(np.int32)), pa.nulls(len(words), pa.int64())],
+                                                     names=["word", "ending", "n", "class", "cell"])
+            cells = pa.array(list(totals), pa.int64())
+            none = pa.nulls(len(cells), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none.cast(pa.int32()), pa.array(list(totals.values()), pa.int64()), none.cast(pa.int32()), cells],
+                                             names=["word", "ending", "n", "class", "cell"])
+
+        found = neighbours.select("word", "ending", "n", "codes").mapInArrow(step, "word long, ending int, n long, class int, cell long")
+        if k > rounds:
+            found = save(found, "classes")
+        # Bounded by the numbers of codes and classes, however many words there are.
+        rows = found.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        cells, totals = rows["cell"].to_numpy(), rows["n"].to_numpy()
+        follows = np.bincount(cells[cells < pairs], totals[cells < pairs], pairs).reshape(CLASSES, CLASSES)
+        if 0 < k <= rounds:
+            classes = contexts.classes.copy()
+            own = (cells >= pairs) & (cells < pairs + ENDINGS * CLASSES)
+            code, of = np.divmod(cells[own] - pairs, CLASSES)
+            order = np.lexsort((-of, totals[own]))
+            classes[code[order]] = of[order]  # the last one stays, which has the most tokens
+            if len(divided):
+                own = cells >= pairs + ENDINGS * CLASSES
+                tables = np.bincount(cells[own] - pairs - ENDINGS * CLASSES, totals[own], (1 + divided[-1]) * 2 * CLASSES).reshape(-1, 2 * CLASSES)[divided]
+                turn = ((contexts.words[divided] >> np.uint64(7)) % np.uint64(2) == k % 2) & (contexts.words[divided] != END)
+                classes[divided[turn]] = _best(tables[turn], follows)
+            contexts.classes = classes
+    words = found.where("cell is null").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"), F.min("class").alias("class"))
+    return words, follows
 
 
 def fit_class_model(texts: DataFrame, rounds: int = ROUNDS, sent_share: int = SENT_SHARE) -> tuple[ClassModel, DataFrame]:
@@ -200,31 +238,25 @@ def fit_class_model(texts: DataFrame, rounds: int = ROUNDS, sent_share: int = SE
     Returns the model and the table of the whole vocabulary (word, ending, n, class).
     ``sent_share`` sets how many words are sent to the tasks, not what is learnt.
     """
-    spark = texts.sparkSession
     counts = save(texts.mapInArrow(_word_counts, "word long, ending int, n long").groupBy("word")
                   .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "words")
     whole = one_row(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")))
-    # At most ``sent_share`` words can make up 1 / sent_share of all tokens each; the end of a text is always sent.
-    frequent = (F.col("n") * sent_share >= whole["n"]) | (F.col("word") == int(END))
-    rows = counts.where(frequent).toArrow()
-    sent = rows["word"].to_numpy().view(np.uint64)
-    order = np.argsort(sent)
-    sent, sent_counts, endings = sent[order], rows["n"].to_numpy()[order], rows["ending"].to_numpy()[order].astype(np.int64)
-    sent_classes = np.where(sent == END, 0, 1 + (endings * 40_503 >> 4) % (CLASSES - 1)).astype(np.int32)
-    if not len(sent):
-        sent, sent_counts, sent_classes = np.array([END]), np.array([0]), np.array([0], np.int32)
-    key = F.col("word").bitwiseOR(F.lit(-(1 << 63)))
-    others = counts.where(~frequent).select(
-        key.alias("word"), (F.shiftright(F.col("ending").cast("long") * 40_503, 4) % (CLASSES - 1) + 1).cast("int").alias("class"))
-    sent_classes, others, follows = _exchange(_pairs(texts, sent), sent, sent_classes, others, rounds)
-    sizes = follows.sum(axis=0)
+    rows = counts.orderBy((F.col("word") == int(END)).desc(), F.col("n").desc(), "word").limit(CONTEXTS).toArrow()
+    words = rows["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    classes = 1 + np.arange(ENDINGS) % (CLASSES - 1)
+    classes[:len(words)] = np.where(words[order] == END, 0, 1 + _ending_codes(rows["ending"].to_numpy()[order]) % (CLASSES - 1))
+    contexts = Contexts(words[order], rows["n"].to_numpy()[order] * DIVIDED_SHARE >= max(whole["n"], 1), classes)
+    neighbours = _neighbours(texts, contexts)
+    found, follows = _exchange(neighbours, contexts, rounds)
+    vocabulary = save(found, "vocabulary")
+    discard(counts, neighbours)
+
+    sizes = np.zeros(CLASSES)
+    by_class = vocabulary.groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    sizes[by_class["class"].to_numpy()] = by_class["n"].to_numpy()
     prior = (sizes + 1) / (sizes.sum() + CLASSES)
     transitions = np.log10((follows + PRIOR * prior) / (follows.sum(axis=1, keepdims=True) + PRIOR))
-
-    known = spark.createDataFrame(pa.table({"word": sent.view(np.int64), "class": sent_classes}))
-    vocabulary = save(counts.where(frequent).join(known, "word").select("word", "ending", "n", "class").union(
-        counts.where(~frequent).withColumn("_key", key).join(others.withColumnRenamed("word", "_key"), "_key").select("word", "ending", "n", "class")),
-        "vocabulary")
     types = vocabulary.groupBy("ending", "class").agg(F.count("*").alias("n")).toArrow()  # bounded: endings by classes
     ending, of, n = (types[c].to_numpy() for c in ("ending", "class", "n"))
     unseen = np.log10(np.where(sizes > 0, DISCOUNT * np.maximum(np.bincount(of, n, CLASSES), 1) / np.maximum(sizes, 1), 1.0))
@@ -232,7 +264,12 @@ def fit_class_model(texts: DataFrame, rounds: int = ROUNDS, sent_share: int = SE
     order = np.lexsort((-of, n))
     by_ending[ending[order]] = of[order]  # the last one stays, which has the most words
     by_ending[0] = 0
-    return ClassModel(transitions, sizes, unseen, by_ending, sent, sent_counts, sent_classes, whole["n"], whole["v"]), vocabulary
+    # At most ``sent_share`` words can make up 1 / sent_share of all tokens each; the end of a text is always sent.
+    rows = vocabulary.where((F.col("n") * sent_share >= whole["n"]) | (F.col("word") == int(END))).toArrow()
+    sent = rows["word"].to_numpy().view(np.uint64)
+    order = np.argsort(sent)
+    return ClassModel(transitions, sizes, unseen, by_ending, contexts, sent[order], rows["n"].to_numpy()[order],
+                      rows["class"].to_numpy()[order], whole["n"], whole["v"]), vocabulary
 
 
 def score_texts(texts: DataFrame, model: ClassModel, vocabulary: DataFrame) -> DataFrame:
@@ -241,60 +278,50 @@ def score_texts(texts: DataFrame, model: ClassModel, vocabulary: DataFrame) -> D
     ``score`` is the decimal logarithm of the text's probability, its end included;
     ``base_score`` that of a model of single words with one added to every count. Each
     class keeps a part of its probability for words not seen in training. Rows that
-    repeat an id are scored as one text.
+    repeat an id are scored as one text, and so are all rows without an id.
     """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    total = float(np.log10(model.tokens + model.vocabulary + 1.0))
-    log_sizes = np.log10(np.maximum(model.sizes, 1))
-    names = ["id", "n_tokens", "n_known", "score", "base_score", "u", "u_class", "u_sent", "v", "v_class", "v_sent"]
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    kind = dict(texts.dtypes)[texts.columns[0]]
+    names = ["id", "n_tokens", "n_known", "score", "base_score", "word", "before", "plain"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
+        total, log_sizes = np.log10(m.tokens + m.vocabulary + 1.0), np.log10(np.maximum(m.sizes, 1))
         for batch in batches:
             for first, end, words, endings, at in _tokens(batch.column(1)):
-                ids = batch.column(0).slice(first, end - first).to_numpy(zero_copy_only=False)
+                ids = batch.column(0).slice(first, end - first)
+                codes = m.contexts.classes[m.contexts.codes(words, endings)]
+                before = np.concatenate([codes[-1:], codes[:-1]])
+                before[at[:-1]] = 0
                 places, sent = _lookup(m.sent, words)
-                classes = np.where(sent, m.sent_classes[places], m.endings[endings])
-                before, before_sent, before_words = (np.concatenate([x[-1:], x[:-1]]) for x in (classes, sent, words))
-                before[at[:-1]], before_sent[at[:-1]], before_words[at[:-1]] = 0, True, END
-                n = np.where(sent, m.sent_counts[places], 0)
-                inside = np.where(sent, np.log10(np.maximum(n - DISCOUNT, 0.1)) - log_sizes[classes], m.unseen[classes])
-                ready = sent & before_sent
-                log = inside + np.where(ready, m.transitions[before, classes], 0.0)
-                sums = [np.diff(at), *(np.add.reduceat(x, at[:-1]) for x in (sent.astype(np.int64), log, np.log10(n + 1.0) - total))]
-                none = [pa.nulls(len(ids), t) for t in (pa.int64(), pa.int32(), pa.bool_())]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, sums), *none, *none], names=names)
-                # Pairs with a word that wasn't sent get their transitions, and the word its count, by joins.
-                texts_of = np.repeat(np.arange(len(ids)), np.diff(at))[~ready]
-                u, v, u_sent, v_sent = before_words[~ready], words[~ready], before_sent[~ready], sent[~ready]
-                # A sent word needs no join; the other word's hash in its place spreads the rows.
-                keys = np.where(u_sent, v, u).view(np.int64), np.where(v_sent, u, v).view(np.int64)
-                empty = [pa.nulls(len(u), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[texts_of]), *empty, pa.array(keys[0]), pa.array(before[~ready].astype(np.int32)), pa.array(u_sent),
-                     pa.array(keys[1]), pa.array(classes[~ready].astype(np.int32)), pa.array(v_sent)], names=names)
-
-    parts = save(texts.mapInArrow(score, "id long, n_tokens long, n_known long, score double, base_score double, "
-                                         "u long, u_class int, u_sent boolean, v long, v_class int, v_sent boolean"), "scores")
-    before, after = np.divmod(np.arange(CLASSES * CLASSES, dtype=np.int32), CLASSES)
-    steps = F.broadcast(spark.createDataFrame(pa.table({
-        "_before": before, "_after": after, "step": model.transitions.ravel(), "seen_gain": -(log_sizes[after])})))
-    unseen = F.broadcast(spark.createDataFrame(pa.table({"v_class": np.arange(CLASSES, dtype=np.int32), "unseen": model.unseen})))
-    left = vocabulary.select(F.col("word").alias("u"), F.col("class").alias("_u"))
-    right = vocabulary.select(F.col("word").alias("v"), F.col("class").alias("_v"), "n")
-    rare = (parts.where("u is not null").select("id", "u", "u_class", "u_sent", "v", "v_class", "v_sent")
-            .join(left, "u", "left").join(right, "v", "left").join(unseen, "v_class")
-            .withColumn("_before", F.when(F.col("u_sent") | F.col("_u").isNull(), F.col("u_class")).otherwise(F.col("_u")))
-            .withColumn("_after", F.when(F.col("v_sent") | F.col("_v").isNull(), F.col("v_class")).otherwise(F.col("_v")))
-            .join(steps, ["_before", "_after"]))
-    found = ~F.col("v_sent") & F.col("n").isNotNull()
-    right_sums = rare.select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), found.cast("long").alias("n_known"),
-        (F.col("step") + F.when(found, F.log10(F.col("n") - DISCOUNT) + F.col("seen_gain") - F.col("unseen")).otherwise(0.0)).alias("score"),
-        F.when(found, F.log10(F.col("n") + 1.0)).otherwise(0.0).alias("base_score"))
-    return parts.where("u is null").select(*names[:5]).union(right_sums).groupBy("id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "score", "base_score")])
+                n = np.where(sent, m.sent_counts[places], 0) if len(m.sent) else np.zeros(len(words))
+                classes = np.where(sent, m.sent_classes[places], m.endings[endings]) if len(m.sent) else m.endings[endings]
+                log = np.where(sent, np.log10(np.maximum(n - DISCOUNT, 0.1)) - log_sizes[classes], m.unseen[classes]) + m.transitions[before, classes]
+                sums = [np.diff(at), *(np.add.reduceat(x, at[:-1]) for x in (sent.astype(np.int64), log * sent, np.log10(n + 1.0) - total))]
+                none = [pa.nulls(len(ids), t) for t in (pa.int64(), pa.int32(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, sums), *none], names=names)
+                # Words that weren't sent are looked up; until then, they count as unseen.
+                some = ~sent
+                of = pa.array(np.repeat(np.arange(len(ids)), np.diff(at))[some])
+                empty = [pa.nulls(len(of), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([ids.take(of), *empty, pa.array(words[some].view(np.int64)), pa.array(before[some].astype(np.int32)), pa.array(log[some])],
+                                                 names=names)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        log_sizes = np.log10(np.maximum(m.sizes, 1))
+        for batch in batches:
+            before, plain = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            n, classes = (batch.column(k).fill_null(0).to_numpy() for k in (3, 4))
+            log = np.where(n > 0, np.log10(np.maximum(n - DISCOUNT, 0.1)) - log_sizes[classes] + m.transitions[before, classes], plain)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.zeros(len(n), np.int64)), pa.array((n > 0).astype(np.int64)), pa.array(log),
+                                              pa.array(np.log10(n + 1.0))], names=names[:5])
+
+    sums = f"id {kind}, n_tokens long, n_known long, score double, base_score double"
+    parts = save(texts.mapInArrow(score, sums + ", word long, before int, plain double"), "scores")
+    rare = parts.where("word is not null").select("id", "word", "before", "plain").join(vocabulary.select("word", "n", "class"), "word", "left")
+    looked_up = rare.select("id", "before", "plain", "n", "class").mapInArrow(found, sums)
+    return parts.where("word is null").select(*names[:5]).union(looked_up).groupBy("id").agg(*[F.sum(c).alias(c) for c in names[1:5]])
 
 
 def held_out(key: Column) -> Column:

@@ -16,6 +16,7 @@ from simguard.llm.fingerprints import edited_fingerprints, merge, merge_groups,
 from simguard.llm.language_tags import fit_language_model, forward_backward, tag_languages
 from simguard.llm.source_mix import mix_sources
 from simguard.llm.web_revisits import resolve_revisits
+from simguard.llm.words import hash_spans, word_endings
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, id string"
 
@@ -149,6 +150,46 @@ def test_class_model_beats_single_words_and_counts_all_tokens(docs):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_class_model_scores_word_by_word(spark, docs):
+    """The score of each text equals the sum over its words, worked out from the model's definition."""
+    model, vocabulary = fit_class_model(docs.where("doc_id % 4 != 1").select("text"), rounds=2, sent_share=200)
+    rows = {r["word"]: r for r in vocabulary.collect()}
+    # Each class divides its probability between the words that it has and those not seen.
+    for k in {r["class"] for r in rows.values()}:
+        seen = [r["n"] for r in rows.values() if r["class"] == k]
+        assert sum(n - 0.6 for n in seen) / sum(seen) + 10 ** model.unseen[k] == pytest.approx(1)
+    assert np.allclose((10 ** model.transitions).sum(axis=1), 1)
+
+    def of(word):
+        if word is None:
+            return 1, 0
+        raw = word.encode()
+        bytes_ = np.frombuffer(raw, np.uint8)
+        at = np.array([0]), np.array([len(raw)])
+        return int(hash_spans(bytes_, *at).view(np.int64)[0]), int(word_endings(bytes_, *at)[0])
+
+    want = {}
+    for r in docs.collect():
+        before, score = of(None), 0.0
+        for token in [*map(of, re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").lower())), of(None)]:
+            context = model.contexts.classes[model.contexts.codes(np.array([before[0]]).view(np.uint64), np.array([before[1]]))[0]]
+            row = rows.get(token[0])
+            k = row["class"] if row else model.endings[token[1]]
+            score += model.transitions[context, k] + (np.log10((row["n"] - 0.6) / model.sizes[k]) if row else model.unseen[k])
+            before = token
+        want[r["doc_id"]] = score
+    assert {r["id"]: r["score"] for r in score_texts(docs.select("doc_id", "text"), model, vocabulary).collect()} == pytest.approx(want)
+
+
+def test_class_model_takes_empty_tables_and_rows_without_an_id(spark, docs):
+    model, vocabulary = fit_class_model(docs.select("text"), rounds=1)
+    texts = spark.createDataFrame([(None, "the cat"), (None, None), ("a", "the dog"), ("a", "x")], "id string, text string")
+    assert {r["id"]: r["n_tokens"] for r in score_texts(texts, model, vocabulary).collect()} == {None: 4, "a": 5}
+    assert score_texts(texts.limit(0), model, vocabulary).count() == 0
+    nothing = fit_class_model(docs.limit(0).select("text"), rounds=1)
+    assert all(r["n_known"] == 0 and np.isfinite(r["score"]) for r in score_texts(texts, *nothing).collect())
+
+
 def test_rare_words_get_their_classes_from_their_neighbours(spark):
     # Made-up words: each stands twice among 120,000 tokens, and all end in the same two letters.
     lines = [f"the {'n' if k % 2 else 'm'}{k % 300}xx sleeps" if k % 4 < 2 else f"they v{k % 300}xx quickly" for k in range(600)]
