@@ -1,46 +1,37 @@
 """Mergeable per-subscriber state behind the 16 features, for day-by-day and streaming updates.
 
-Exact distinct counts cannot be added up across batches, so the state keeps two
-parts:
-
-* ``sums``: one row per subscriber and batch with the additive measures (row
-  counts, duration sums and counts). A subscriber's totals are the sum over batches.
-* ``pairs``: the distinct ``(msisdn, kind, value)`` triples behind each distinct
-  count (locations, hours, handsets, callees, callers, days). A batch stores only
-  the triples no other batch holds, so a distinct count is a plain count of triples.
-
-Each batch is stored under its own name, so writing a batch again replaces it
-instead of adding to it: re-applying a batch leaves the state unchanged. Triples are
-spread by hash of the whole triple, so a subscriber holding a large share of all
-rows is split over many tasks; the per-subscriber counts are combined map-side.
+Exact distinct counts cannot be added up across batches as such. The state therefore
+keeps the distinct ``(msisdn, kind, value)`` triples behind them (locations, hours,
+handsets, callees, callers, days), and each batch counts only the triples that no
+earlier batch has brought. These counts do add up, like the row counts and durations:
+features come from small ``totals`` rows alone, and triples are read only to tell new
+ones from known ones.
+
+Everything is stored in hash buckets of the key. A batch reads and writes the buckets
+that its subscribers fall into. Each batch adds one run of files; whenever four runs of
+one size have come together, they are merged into one of the next size, so a row is
+rewritten as often as the logarithm of the number of batches, and few runs are read.
+
+A small state file names the runs and the batches in them. It is replaced last: a batch
+that fails halfway leaves no trace, and one that is applied again changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simguard.functions.columns import exact_ratio_2dp, hour_bucket, is_mo, is_mt, location
-from simguard.sources.tables import path_exists
+from simguard.sources.tables import made_here, read_marker, remove_made_here, write_marker
 
 DUR = "duration_seconds"
+BUCKETS = 16
+RUNS_OF_A_SIZE = 4
 
-SUMS_SCHEMA = T.StructType([
-    T.StructField("msisdn", T.StringType()),
-    T.StructField("out_calls", T.LongType()),
-    T.StructField("in_calls", T.LongType()),
-    T.StructField("out_dur_sum", T.LongType()),
-    T.StructField("out_dur_n", T.LongType()),
-    T.StructField("in_dur_sum", T.LongType()),
-    T.StructField("in_dur_n", T.LongType()),
-])
-
-PAIRS_SCHEMA = T.StructType([
-    T.StructField("msisdn", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
+SUMS = ["out_calls", "in_calls", "out_dur_sum", "out_dur_n", "in_dur_sum", "in_dur_n"]
 
 # Distinct-count feature -> kind of triple it counts.
 DISTINCT_KINDS = {
@@ -54,6 +45,11 @@ DISTINCT_KINDS = {
     "active_days": "day",
 }
 
+KEY = [T.StructField("msisdn", T.StringType())]
+BUCKET = [T.StructField("bucket", T.IntegerType())]
+TOTALS_SCHEMA = T.StructType(KEY + [T.StructField(c, T.LongType()) for c in [*SUMS, *DISTINCT_KINDS]] + BUCKET)
+TRIPLES_SCHEMA = T.StructType(KEY + [T.StructField(c, T.StringType()) for c in ("kind", "value")] + BUCKET)
+
 
 def batch_sums(cdr: DataFrame) -> DataFrame:
     """Additive measures of one batch of call records, per subscriber."""
@@ -68,7 +64,7 @@ def batch_sums(cdr: DataFrame) -> DataFrame:
     )
 
 
-def _triples(cdr: DataFrame) -> list[Column]:
+def _values(cdr: DataFrame) -> list[Column]:
     mo, mt = is_mo(), is_mt()
     loc = location()
 
@@ -90,67 +86,100 @@ def _triples(cdr: DataFrame) -> list[Column]:
 
 def batch_pairs(cdr: DataFrame) -> DataFrame:
     """Distinct ``(msisdn, kind, value)`` triples of one batch (NULL values are not counted)."""
-    exploded = cdr.select("msisdn", F.explode(F.array(*_triples(cdr))).alias("t"))
+    exploded = cdr.select("msisdn", F.explode(F.array(*_values(cdr))).alias("t"))
     return exploded.select("msisdn", "t.kind", "t.value").filter(F.col("value").isNotNull()).distinct()
 
 
-def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+def _state(spark: SparkSession, state_dir: str) -> dict:
+    """The runs, oldest first, and the buckets that each merged batch has touched."""
+    return read_marker(spark, f"{state_dir}/state.json") or {"runs": [], "batches": {}}
+
+
+def _folder(state_dir: str, part: str, run: str) -> str:
+    return f"{state_dir}/{part}/run={run}"
+
+
+def _new_run(state_dir: str) -> str:
+    run = uuid.uuid4().hex[:12]
+    for part in ("totals", "triples"):
+        made_here(_folder(state_dir, part, run))
+    return run
+
+
+def _read(spark: SparkSession, state_dir: str, runs: list[dict], part: str, schema: T.StructType, buckets: list[int] | None) -> DataFrame:
+    """``totals`` or ``triples`` of the runs, restricted to the folders of ``buckets``."""
+    wanted = [_folder(state_dir, part, r["run"]) for r in runs if buckets is None or set(buckets) & set(r["buckets"])]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", f"{state_dir}/{part}").parquet(*wanted).select(*schema.names)
+    return rows if buckets is None else rows.filter(F.col("bucket").isin(buckets))
+
 
+def _write(rows: DataFrame, path: str) -> None:
+    # Rebalancing gathers a bucket's rows into few files and still splits a very large one.
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
-def apply_batch(spark: SparkSession, state_dir: str, cdr: DataFrame, batch: str) -> DataFrame:
-    """Merge one batch of call records into the state under ``state_dir``; returns the touched keys.
 
-    The batch's sums and its new triples are written under ``batch=<name>``,
-    replacing any earlier write of the same batch.
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("bucket", "msisdn").agg(*[F.sum(c).alias(c) for c in [*SUMS, *DISTINCT_KINDS]])
+
+
+def _merge_runs(spark: SparkSession, state_dir: str, runs: list[dict]) -> tuple[list[dict], list[dict]]:
+    """Merge the newest runs while enough of them have one size; returns the runs to keep and those replaced."""
+    replaced = []
+    while len(runs) >= RUNS_OF_A_SIZE and len({r["size"] for r in runs[-RUNS_OF_A_SIZE:]}) == 1:
+        old = runs[-RUNS_OF_A_SIZE:]
+        replaced += old
+        run = _new_run(state_dir)
+        _write(_read(spark, state_dir, old, "triples", TRIPLES_SCHEMA, None), _folder(state_dir, "triples", run))
+        _write(_added_up(_read(spark, state_dir, old, "totals", TOTALS_SCHEMA, None)), _folder(state_dir, "totals", run))
+        runs = runs[:-RUNS_OF_A_SIZE] + [{"run": run, "size": old[0]["size"] + 1,
+                                          "buckets": sorted({b for r in old for b in r["buckets"]})}]
+    return runs, replaced
+
+
+def apply_batch(spark: SparkSession, state_dir: str, cdr: DataFrame, batch: str) -> list[int]:
+    """Merge one batch of call records into the state under ``state_dir``; returns the buckets it touches.
+
+    ``batch`` names it; a name that is already merged is not merged again.
     """
+    state = _state(spark, state_dir)
+    if batch in state["batches"]:
+        return state["batches"][batch]
+    bucket = F.pmod(F.xxhash64("msisdn"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    run = _new_run(state_dir)
     rows = cdr.persist()
     try:
-        sums = batch_sums(rows)
-        sums.write.mode("overwrite").parquet(f"{state_dir}/sums/batch={batch}")
-        pairs = batch_pairs(rows)
-        known = _read_parts(spark, f"{state_dir}/pairs", PAIRS_SCHEMA)
-        if known is not None:
-            known = known.filter(F.col("batch") != batch).drop("batch")
-            cond = (pairs["msisdn"].eqNullSafe(known["msisdn"]) & (pairs["kind"] == known["kind"])
-                    & (pairs["value"] == known["value"]))
-            pairs = pairs.join(known, cond, "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch={batch}")
+        buckets = sorted(r[0] for r in rows.select(bucket).distinct().collect())  # at most BUCKETS
+        triples = batch_pairs(rows)
+        known = _read(spark, state_dir, state["runs"], "triples", TRIPLES_SCHEMA, buckets)
+        same = (triples["msisdn"].eqNullSafe(known["msisdn"]) & (triples["kind"] == known["kind"])
+                & (triples["value"] == known["value"]))
+        _write(triples.join(known, same, "left_anti").select("*", bucket), _folder(state_dir, "triples", run))
+        fresh = _read(spark, state_dir, [{"run": run}], "triples", TRIPLES_SCHEMA, None)
+        counts = fresh.groupBy("msisdn").agg(
+            *[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for name, kind in DISTINCT_KINDS.items()])
+        both = batch_sums(rows).unionByName(counts, allowMissingColumns=True).select("*", bucket)
+        _write(_added_up(both), _folder(state_dir, "totals", run))
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{state_dir}/sums/batch={batch}").select("msisdn")
-
-
-def features_from_state(spark: SparkSession, state_dir: str, keys: DataFrame | None = None) -> DataFrame:
-    """The 16 features from the stored state (for ``keys`` only, when given)."""
-    sums = _read_parts(spark, f"{state_dir}/sums", SUMS_SCHEMA)
-    pairs = _read_parts(spark, f"{state_dir}/pairs", PAIRS_SCHEMA)
-    if sums is None:
-        return spark.createDataFrame([], SUMS_SCHEMA).select("msisdn")
-    if keys is not None:
-        k = keys.select(F.col("msisdn").alias("_k")).distinct()
-        sums = sums.join(k, sums["msisdn"].eqNullSafe(k["_k"]), "left_semi")
-        if pairs is not None:
-            pairs = pairs.join(k, pairs["msisdn"].eqNullSafe(k["_k"]), "left_semi")
-    totals = sums.groupBy("msisdn").agg(
-        F.sum("out_calls").alias("out_calls"), F.sum("in_calls").alias("in_calls"),
-        F.sum("out_dur_sum").alias("out_dur_sum"), F.sum("out_dur_n").alias("out_dur_n"),
-        F.sum("in_dur_sum").alias("in_dur_sum"), F.sum("in_dur_n").alias("in_dur_n"),
-    )
-    if pairs is None:
-        pairs = spark.createDataFrame([], PAIRS_SCHEMA)
-    counts = pairs.groupBy(F.col("msisdn").alias("_m")).agg(
-        *[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for name, kind in DISTINCT_KINDS.items()])
-    joined = totals.join(counts, totals["msisdn"].eqNullSafe(counts["_m"]), "left")
+    runs = state["runs"] + [{"run": run, "size": 0, "buckets": buckets}]
+    merged, replaced = _merge_runs(spark, state_dir, runs)
+    write_marker(spark, f"{state_dir}/state.json", {"runs": merged, "batches": state["batches"] | {batch: buckets}})
+    remove_made_here(spark, *[_folder(state_dir, part, r["run"]) for r in replaced for part in ("totals", "triples")])
+    return buckets
+
+
+def features_from_state(spark: SparkSession, state_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    """The 16 features from the stored state, of the subscribers in ``buckets`` only when given."""
+    joined = _added_up(_read(spark, state_dir, _state(spark, state_dir)["runs"], "totals", TOTALS_SCHEMA, buckets))
 
     def n(name):
         return F.coalesce(F.col(name), F.lit(0)).cast("long")
 
     return joined.select(
         "msisdn",
+        "bucket",
         n("out_calls").alias("out_calls"),
         n("in_calls").alias("in_calls"),
         n("out_dur_sum").alias("out_secs"),

@@ -2,10 +2,12 @@
 
 The call table is partitioned by ``call_date`` (see :func:`simguard.plans.cdr_jobs.cdr_load`),
 so each date is read by partition pruning. Each date not yet merged is added to the
-mergeable feature state (:mod:`simguard.operators.incremental`), and the features of
-the subscribers it touched are recomputed and upserted into the feature table, which
-is published as a new version. The merged dates are recorded after each one, so a
-rerun skips them and a date applied again changes nothing.
+mergeable feature state (:mod:`simguard.operators.incremental`). The feature table is
+stored in the same hash buckets of the key. Those that the date touches are written anew
+from the state, all others stay as they are. A small file names the folder of each bucket
+and the merged dates; it is replaced after each date, so readers see whole tables, a rerun
+skips merged dates, and a date applied again changes nothing. Folders that no bucket
+refers to any more are removed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from simguard.operators import incremental as inc
 from simguard.plans.cdr_jobs import cdr_load
 from simguard.schemas import SUBSCRIBER_FEATURES, SUBSCRIBER_FEATURES_SCHEMA
 from simguard.session import dataset_root
-from simguard.sources.tables import read_marker, write_marker
+from simguard.sources.tables import made_here, read_marker, remove_made_here, write_marker
 
 NULL_DATE = "null"
 
@@ -32,17 +34,14 @@ def merge_date(spark: SparkSession, calls: DataFrame, state_dir: str, tag: str)
     """Merge one date of the call table into the state and upsert its subscribers' features."""
     day = F.col("call_date").isNull() if tag == NULL_DATE else F.col("call_date") == F.lit(tag).cast("date")
     touched = inc.apply_batch(spark, state_dir, calls.filter(day).drop("call_date"), tag)
+    marker = read_marker(spark, f"{state_dir}/table.json") or {"folders": {}, "merged": []}
+    path = made_here(f"{state_dir}/table/v-{uuid.uuid4().hex[:12]}")
     fresh = inc.features_from_state(spark, state_dir, touched)
-    marker = read_marker(spark, f"{state_dir}/table.json") or {}
-    table = fresh
-    if marker.get("path"):
-        old = spark.read.schema(SUBSCRIBER_FEATURES_SCHEMA).parquet(marker["path"])
-        kept = old.join(touched, old["msisdn"].eqNullSafe(touched["msisdn"]), "left_anti")
-        table = kept.unionByName(fresh.select(*old.columns))
-    path = f"{state_dir}/table/v-{uuid.uuid4().hex[:12]}"
-    table.select("msisdn", *SUBSCRIBER_FEATURES).write.parquet(path)
-    merged = sorted(set(marker.get("merged", [])) | {tag})
-    write_marker(spark, f"{state_dir}/table.json", {"path": path, "merged": merged})
+    fresh.select("msisdn", *SUBSCRIBER_FEATURES, "bucket").hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    folders = marker["folders"] | {str(b): f"{path}/bucket={b}" for b in touched}
+    write_marker(spark, f"{state_dir}/table.json", {"folders": folders, "merged": sorted({*marker["merged"], tag})})
+    used = {f.rpartition("/")[0] for f in folders.values()}
+    remove_made_here(spark, *({f.rpartition("/")[0] for f in marker["folders"].values()} - used))
 
 
 def refresh_features(spark: SparkSession, calls: DataFrame, state_dir: str) -> DataFrame:
@@ -55,9 +54,9 @@ def refresh_features(spark: SparkSession, calls: DataFrame, state_dir: str) -> D
     for tag in sorted(t for t in dates if t not in done):
         merge_date(spark, calls, state_dir, tag)
     marker = read_marker(spark, f"{state_dir}/table.json")
-    if not marker:
+    if not marker or not marker["folders"]:
         return spark.createDataFrame([], SUBSCRIBER_FEATURES_SCHEMA)
-    return spark.read.schema(SUBSCRIBER_FEATURES_SCHEMA).parquet(marker["path"])
+    return spark.read.schema(SUBSCRIBER_FEATURES_SCHEMA).parquet(*marker["folders"].values())
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+_made: set[str] = set()
+
+
+def made_here(path: str) -> str:
+    """Note that this process is about to write the new folder ``path``, so that it may remove it later."""
+    _made.add(path)
+    return path
+
+
+def remove_made_here(spark: SparkSession, *paths: str) -> None:
+    """Remove folders that this process has written and nothing refers to; all others stay."""
+    for path in _made.intersection(paths):
+        fs, hpath = _hadoop_path(spark, path)
+        fs.delete(hpath, True)
+        _made.discard(path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder."""
     fs, hpath = _hadoop_path(spark, path)

@@ -143,7 +143,7 @@ def streaming_subscriber_features(spark: SparkSession, data_dir: str, max_files_
 
     Each micro-batch is merged into the mergeable feature state (additive sums plus
     the distinct triples behind each distinct count) under its batch id, so a
-    replayed micro-batch replaces its own contribution instead of counting twice.
+    replayed micro-batch is not counted twice.
     """
     root = _root(spark, data_dir, "subscriber_features")
     state_dir = f"{root}/state"
@@ -155,7 +155,7 @@ def streaming_subscriber_features(spark: SparkSession, data_dir: str, max_files_
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
-    return inc.features_from_state(spark, state_dir)
+    return inc.features_from_state(spark, state_dir).drop("bucket")
 
 
 def _matches(features: DataFrame) -> DataFrame:
@@ -171,8 +171,8 @@ def _same_match(left: DataFrame, right: DataFrame):
 def streaming_rule_flags(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Emit a subscriber once per detection rule, when its features over the call stream first match it.
 
-    Each micro-batch updates the mergeable feature state and evaluates the rules for the
-    subscribers that it touched. Emissions are stored under the batch id, so a replayed
+    Each micro-batch updates the mergeable feature state and evaluates the rules in the
+    buckets of subscribers that it touched. Emissions are stored under the batch id, so a replayed
     micro-batch replaces its own. Returns every emission and whether the rule still matches.
     """
     root = _root(spark, data_dir, "rule_flags")

@@ -1,12 +1,17 @@
 """Streaming and day-by-day jobs: equal to the batch results, and restarts neither lose nor repeat rows."""
 
+import contextlib
+import io
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from simguard.plans import blacklist_jobs, cdr_jobs
+from simguard.operators.incremental import apply_batch, features_from_state
 from simguard.plans.incremental_jobs import merge_date, refresh_features
+from simguard.sources.tables import read_marker
 from simguard.streaming import stream_jobs as sj
 from tests.conftest import assert_same_rows, rows_of
 
@@ -78,3 +83,23 @@ def test_day_by_day_refresh_equals_rebuild_and_reapplying_is_a_no_op(spark, sf_s
     merge_date(spark, calls, state, "2026-03-05")
     merge_date(spark, calls, state, "null")
     assert_same_rows(rows_of(refresh_features(spark, calls, state)), first)
+
+
+def test_batches_read_their_own_buckets_and_old_files_go(spark, sf_small, tmp_path):
+    """Twenty batches of a few subscribers leave few runs; a batch reads and rewrites only the buckets it touches."""
+    calls = cdr_jobs.load_cdr(spark, sf_small).cache()
+    keys = [r[0] for r in calls.select("msisdn").distinct().orderBy("msisdn").limit(20).collect()]
+    state = str(tmp_path / "state")
+    for i, key in enumerate(keys):
+        part = calls.filter(calls["msisdn"].eqNullSafe(key))
+        touched = apply_batch(spark, state, part, f"b{i}")
+        assert len(touched) == 1 and apply_batch(spark, state, part, f"b{i}") == touched
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        features_from_state(spark, state, touched).explain("formatted")
+    assert re.search(rf"PartitionFilters: \[.*bucket#\d+ = {touched[0]}\)?\]", plan.getvalue())
+    marker = read_marker(spark, f"{state}/state.json")
+    assert [r["size"] for r in marker["runs"]] == [2, 1] and len(marker["batches"]) == 20
+    assert all(len(os.listdir(f"{state}/{part}")) == 2 for part in ("totals", "triples"))
+    built = cdr_jobs.subscriber_feature_build(spark, sf_small)
+    want = built.filter(built["msisdn"].isNull() | built["msisdn"].isin([k for k in keys if k is not None]))
+    assert_same_rows(rows_of(features_from_state(spark, state).drop("bucket")), rows_of(want))
