@@ -12,7 +12,7 @@ subscriber's values into one set.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simguard.functions.columns import (
@@ -201,6 +201,29 @@ def traffic_by_type(cdr: DataFrame) -> DataFrame:
     )
 
 
+def daily_subscriber_sketches(cdr: DataFrame, log2_entries: int = 13) -> DataFrame:
+    """(day, sketch): a summary of fixed size of the subscribers active on each day.
+
+    Summaries of several days can be merged; see :func:`active_subscribers_by_period`.
+    """
+    rows = cdr.filter(F.col("timestamp").isNotNull() & F.col("msisdn").isNotNull())
+    return rows.groupBy(F.to_date("timestamp").alias("day")).agg(F.theta_sketch_agg("msisdn", log2_entries).alias("sketch"))
+
+
+def active_subscribers_by_period(daily: DataFrame) -> DataFrame:
+    """Distinct active subscribers from every first to every last day, from daily summaries alone.
+
+    A subscriber active on several days of a period counts once. Each period adds one day
+    to the one before it, so every pair of days is merged once.
+    """
+    first = daily.select(F.col("day").alias("first_day"))
+    longer = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # One row for each pair of days, which is what the result has too.
+    return first.join(daily, F.col("first_day") <= F.col("day")).select(
+        "first_day", F.col("day").alias("last_day"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch").over(longer)).cast("long").alias("subscribers"))
+
+
 def approx_daily_subscribers(cdr: DataFrame, log2_entries: int = 13) -> DataFrame:
     """Active subscribers per day from a theta sketch.
 

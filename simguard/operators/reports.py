@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from simguard.functions.columns import exact_ratio, one_row
 from simguard.functions.ordering import global_rank
+from simguard.operators.key_search import with_keys
 from simguard.schemas import SUBSCRIBER_FEATURES
 
 
@@ -129,12 +130,15 @@ def page(df: DataFrame, order: list[Column], page_no: int = 1, per_page: int = 2
     """One page of ``df`` in ``order`` with rank, filtered total and page count.
 
     The first page is a top-k. Later ones are cut from the global rank, so that no task
-    gathers the rows before them. The filtered total is counted first and attached as a literal.
+    gathers the rows before them. Where ``df`` has a ``rank`` already (a stored ranking),
+    the page is a range of it, which the file statistics find without a sort. The filtered
+    total is counted first and attached as a literal.
     """
     page_no = max(int(page_no), 1)
     start = (page_no - 1) * per_page
-    if start:
-        rows = global_rank(df, order).where(F.col("rank").between(start + 1, start + per_page))
+    if start or "rank" in df.columns:
+        ranked = df if "rank" in df.columns else global_rank(df, order)
+        rows = ranked.where(F.col("rank").between(start + 1, start + per_page))
     else:
         rows = df.orderBy(*order).limit(per_page).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
     total = one_row(df.agg(F.count(F.lit(1)).alias("total")))["total"]
@@ -158,10 +162,17 @@ TRAIN_PAGE_COLUMNS = ["out_calls", "in_calls", "out_diversity", "in_diversity",
                       "active_hours", "devices", "callees", "callers", "active_days"]
 
 
+TRAIN_ORDER, TEST_ORDER = "out_calls", "score"
+
+
+def by_falling(value: str) -> list[Column]:
+    """From the largest ``value`` to the smallest, then by key."""
+    return [F.col(value).desc_nulls_last(), F.col("msisdn").asc_nulls_first()]
+
+
 def page_train_suspects(train_list: DataFrame, page_no: int = 1, per_page: int = 20, text: str = "") -> DataFrame:
     """Page the training blacklist by outgoing calls; diversities NULL shown as 0."""
-    order = [F.col("out_calls").desc_nulls_last(), F.col("msisdn").asc_nulls_first()]
-    rows = page(search(train_list, text), order, page_no, per_page)
+    rows = page(search(train_list, text), by_falling(TRAIN_ORDER), page_no, per_page)
     cols = [F.coalesce(c, F.lit(0.0)).alias(c) if c in ("out_diversity", "in_diversity") else F.col(c)
             for c in TRAIN_PAGE_COLUMNS]
     return rows.select("rank", "msisdn", *cols, "total", "pages").orderBy("rank")
@@ -169,8 +180,7 @@ def page_train_suspects(train_list: DataFrame, page_no: int = 1, per_page: int =
 
 def page_test_suspects(test_list: DataFrame, page_no: int = 1, per_page: int = 20, text: str = "") -> DataFrame:
     """Page the predicted test blacklist by fraud score descending."""
-    order = [F.col("score").desc_nulls_last(), F.col("msisdn").asc_nulls_first()]
-    rows = page(search(test_list, text), order, page_no, per_page)
+    rows = page(search(test_list, text), by_falling(TEST_ORDER), page_no, per_page)
     cols = [F.coalesce(c, F.lit(0.0)).alias(c) if c in ("out_diversity", "in_diversity") else F.col(c)
             for c in TRAIN_PAGE_COLUMNS]
     return rows.select("rank", "msisdn", *cols, F.coalesce("score", F.lit(0.0)).alias("score"),
@@ -182,13 +192,15 @@ def lookup(features: DataFrame, requests: DataFrame, key: str = "msisdn", found_
 
     outcome is ``empty`` for a NULL or blank key, ``not_found`` for an unknown one and
     ``found_label`` otherwise; found rows carry the 16 features as doubles with NULL read
-    as 0. The request table is joined to the features by key (left outer join).
+    as 0. The request table is joined to the features by key (left outer join); few
+    requested keys are also sent to the scan of the features.
     """
     req = requests.withColumn("msisdn_key", F.regexp_replace(key, r"(?U)^\s+|\s+$", ""))
     feats = features.select(
         F.col("msisdn").alias("_fkey"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SUBSCRIBER_FEATURES],
     ).filter(F.col("_fkey").isNotNull())
+    feats = with_keys(feats, "_fkey", req.select("msisdn_key"))
     joined = req.join(feats, (req["msisdn_key"] == feats["_fkey"]) & (F.col("msisdn_key") != ""), "left")
     outcome = (
         F.when(F.col("msisdn_key").isNull() | (F.col("msisdn_key") == ""), F.lit("empty"))

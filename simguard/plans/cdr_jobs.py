@@ -149,6 +149,15 @@ SELECT call_type, count(*) AS records, CAST(coalesce(sum(duration_seconds), 0) A
 FROM call_records GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
+# Exact counts, which the summaries give up to some thousand subscribers.
+ACTIVE_SUBSCRIBERS_BY_PERIOD_SQL = """
+WITH active AS (SELECT DISTINCT CAST("timestamp" AS DATE) AS day, msisdn FROM call_records
+                WHERE "timestamp" IS NOT NULL AND msisdn IS NOT NULL),
+     days AS (SELECT DISTINCT day FROM active)
+SELECT f.day AS first_day, l.day AS last_day, count(DISTINCT a.msisdn) AS subscribers
+FROM days f JOIN days l ON f.day <= l.day JOIN active a ON a.day BETWEEN f.day AND l.day GROUP BY 1, 2
+"""
+
 CDR_LOAD_SQL = """
 SELECT *, CAST("timestamp" AS DATE) AS call_date FROM call_records
 """
@@ -237,6 +246,13 @@ def approx_daily_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.approx_daily_subscribers(load_cdr(spark, data_dir, ["timestamp", "msisdn"]))
 
 
+def active_subscribers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active subscribers in every period of days, answered from stored daily summaries."""
+    daily = materialized(spark, data_dir, "daily_subscribers", ["call_records"],
+                         lambda: fe.daily_subscriber_sketches(load_cdr(spark, data_dir, ["timestamp", "msisdn"])))
+    return fe.active_subscribers_by_period(daily)
+
+
 def cdr_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the call records into the date-partitioned call-event table and return the table."""
     target = f"{dataset_root(spark, data_dir)}/cdr_table"

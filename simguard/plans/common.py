@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from simguard.functions.ordering import global_rank
 from simguard.operators.features import (
     activity_from_profile,
     outlier_from_profile,
@@ -49,12 +50,20 @@ STORED_FEATURES_SCHEMA = T.StructType(SUBSCRIBER_FEATURES_SCHEMA.fields + [
     T.StructField("last_at", T.TimestampNTZType()),
 ])
 # Bumped whenever the stored columns change, so an older stored table is rebuilt.
-LAYOUT = 2
+LAYOUT = 3
 
 # The antenna under watch for single-cell (SIM-box rack) detection, as "lac-cell_id".
 WATCHED_CELL = "316-51999"
 
 
+def stored_ranking(spark: SparkSession, data_dir: str, name: str, build, order: list[Column]) -> DataFrame:
+    """The rows of ``build()`` with their rank along ``order``, stored once per version of the call table.
+
+    Each file holds a run of ranks, so any page of the ranking reads one or two files.
+    """
+    return materialized(spark, data_dir, f"ranking_{name}", ["call_records"], lambda: global_rank(build(), order))
+
+
 def load_cdr(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The call-record table with its declared schema."""
     return read_table(spark, data_dir, "call_records", columns)
@@ -69,7 +78,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> str:
 
     The table is written range-partitioned and sorted by msisdn (key lookups skip
     files by min/max statistics), and a second copy ordered by out_calls descending
-    serves top-k pages.
+    serves top-k pages; its Bloom filters let key lookups skip files there too.
     """
     fp = fingerprint(spark, table_path(data_dir, "call_records"))
     base = f"{dataset_root(spark, data_dir)}/subscriber_features"
@@ -77,7 +86,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> str:
     features = subscriber_features(load_cdr(spark, data_dir), extra=profile_aggregates())
     write_clustered(features, f"{version}/by_msisdn", ["msisdn"])
     stored = spark.read.schema(STORED_FEATURES_SCHEMA).parquet(f"{version}/by_msisdn")
-    write_clustered(stored, f"{version}/by_out_calls", [F.col("out_calls").desc(), F.col("msisdn")])
+    write_clustered(stored, f"{version}/by_out_calls", [F.col("out_calls").desc(), F.col("msisdn")], key="msisdn")
     write_marker(spark, _feature_pointer(spark, data_dir), {"fingerprint": fp, "path": version, "layout": LAYOUT})
     return version
 

@@ -17,7 +17,7 @@ from simguard.operators import reports as rp
 from simguard.operators import splits as sp
 from simguard.operators.rules import holds, rule_combined
 from simguard.plans.cdr_jobs import SUBSCRIBER_FEATURES_SQL
-from simguard.plans.common import feature_table
+from simguard.plans.common import feature_table, stored_ranking
 from simguard.schemas import SUBSCRIBER_FEATURES
 from simguard.session import new_run_path
 from simguard.sources.tables import read_json_record, write_indented_json, write_json_record
@@ -261,16 +261,25 @@ def score_band_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.score_bands(predicted_blacklist(spark, data_dir))
 
 
+def _page_source(spark: SparkSession, data_dir: str, name: str, build, order: str, page_no: int, search: str) -> DataFrame:
+    """The list to page: its stored ranking for pages beyond the first, unless a search changes the ranks."""
+    if page_no <= 1 or search:
+        return build(spark, data_dir)
+    return stored_ranking(spark, data_dir, name, lambda: build(spark, data_dir), rp.by_falling(order))
+
+
 def train_suspect_page(spark: SparkSession, data_dir: str, page_no: int = 1, per_page: int = 20,
                        search: str = "") -> DataFrame:
     """One page of the training blacklist by outgoing calls."""
-    return rp.page_train_suspects(train_blacklist(spark, data_dir), page_no, per_page, search)
+    rows = _page_source(spark, data_dir, "train", train_blacklist, rp.TRAIN_ORDER, page_no, search)
+    return rp.page_train_suspects(rows, page_no, per_page, search)
 
 
 def test_suspect_page(spark: SparkSession, data_dir: str, page_no: int = 1, per_page: int = 20,
                       search: str = "") -> DataFrame:
     """One page of the predicted test blacklist by score."""
-    return rp.page_test_suspects(predicted_blacklist(spark, data_dir), page_no, per_page, search)
+    rows = _page_source(spark, data_dir, "test", predicted_blacklist, rp.TEST_ORDER, page_no, search)
+    return rp.page_test_suspects(rows, page_no, per_page, search)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

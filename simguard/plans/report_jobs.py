@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from simguard.operators import reports as rp
 from simguard.operators.features import traffic_by_day, traffic_by_hour, traffic_by_type
+from simguard.operators.key_search import piece_index, search_keys, search_pieces, with_keys
 from simguard.operators.review import merge_verdicts, verdict_counts
 from simguard.operators.rules import rule_combined
 from simguard.plans.blacklist_jobs import BROAD_BLACKLIST_SQL
 from simguard.plans.cdr_jobs import SUBSCRIBER_FEATURES_SQL
-from simguard.plans.common import feature_table, load_cdr
+from simguard.plans.common import feature_table, load_cdr, materialized, stored_ranking
 from simguard.schemas import SUBSCRIBER_FEATURES
 from simguard.session import dataset_root
 from simguard.sources.tables import read_table, replace_table
@@ -105,6 +106,16 @@ def _broad(spark: SparkSession, data_dir: str, layout: str = "by_msisdn") -> Dat
     return feature_table(spark, data_dir, layout).filter(rule_combined())
 
 
+def _searched(spark: SparkSession, data_dir: str, text: str, layout: str = "by_msisdn") -> DataFrame:
+    """The blacklist without most of the rows that can't match ``%text%``, by an index of the keys' pieces."""
+    rows = _broad(spark, data_dir, layout)
+    if not search_pieces(text or ""):
+        return rows
+    index = materialized(spark, data_dir, "key_pieces", ["call_records"], lambda: piece_index(_broad(spark, data_dir))
+                         .repartitionByRange("piece").sortWithinPartitions("piece"))
+    return with_keys(rows, "msisdn", search_keys(index, text))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the dashboard."""
     return rp.kpis(feature_table(spark, data_dir), _broad(spark, data_dir))
@@ -132,13 +143,18 @@ def ranked_suspects(spark: SparkSession, data_dir: str, mode: str = "default") -
 
 def suspect_page(spark: SparkSession, data_dir: str, page_no: int = 1, per_page: int = 20, search: str = "",
                  mode: str = "default") -> DataFrame:
-    """One page of the searched, ranked blacklist."""
-    return rp.page_suspects(_broad(spark, data_dir, "by_out_calls"), page_no, per_page, search, mode)
+    """One page of the searched, ranked blacklist. Pages beyond the first come from a stored ranking."""
+    if page_no > 1 and not search:
+        mode = mode if mode in rp.RANK_MODES else "default"
+        rows = stored_ranking(spark, data_dir, mode, lambda: _broad(spark, data_dir), rp.suspect_order(mode))
+    else:
+        rows = _searched(spark, data_dir, search, "by_out_calls")
+    return rp.page_suspects(rows, page_no, per_page, search, mode)
 
 
 def msisdn_search(spark: SparkSession, data_dir: str, search: str = "") -> DataFrame:
     """Blacklist rows whose key contains the search text (LIKE wildcards apply)."""
-    return rp.search(_broad(spark, data_dir), search).select("msisdn", *SUBSCRIBER_FEATURES)
+    return rp.search(_searched(spark, data_dir, search), search).select("msisdn", *SUBSCRIBER_FEATURES)
 
 
 def subscriber_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,20 +113,41 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
         "overwrite").save()
 
 
-CSV_TEXT = {"nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_TEXT = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Line breaks and backslashes as files hold them, so that each row stays on its line and no text looks like NULL.
+CSV_ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+
+
+def _csv_texts(df: DataFrame, read: bool) -> DataFrame:
+    """``df`` with its texts as files hold them, or back from that form."""
+    def changed(name: str):
+        column = F.col(f"`{name}`")
+        if not read:
+            for char, escaped in CSV_ESCAPES.items():
+                column = F.replace(column, F.lit(char), F.lit(escaped))
+            return column.alias(name)
+        # A doubled backslash steps aside first, as it could be followed by an n.
+        column = F.replace(column, F.lit("\\\\"), F.lit("\0"))
+        for char in "\n", "\r":
+            column = F.replace(column, F.lit(CSV_ESCAPES[char]), F.lit(char))
+        return F.replace(column, F.lit("\0"), F.lit("\\")).alias(name)
+
+    return df.select(*[changed(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files with a declared schema, as :func:`write_csv` writes them."""
-    return spark.read.options(**CSV_TEXT).option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    rows = spark.read.options(**CSV_TEXT).option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    return _csv_texts(rows, read=True)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files with no index column, replacing the folder.
 
-    Spaces at the edges of texts and empty texts come back as they were; NULL is written as ``\\N``.
+    Texts come back as they were, if they hold no NUL character: NULL is written as ``\\N``, line
+    breaks as ``\\n`` and ``\\r``, and a backslash as two.
     """
-    df.write.mode("overwrite").options(**CSV_TEXT).option("header", True).csv(path)
+    _csv_texts(df, read=False).write.mode("overwrite").options(**CSV_TEXT).option("header", True).csv(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -137,14 +158,16 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, by: list[str], files: int | None = None) -> None:
+def write_clustered(df: DataFrame, path: str, by: list[str], files: int | None = None, key: str | None = None) -> None:
     """Lay a table out range-partitioned and sorted on ``by``.
 
     Parquet row-group min/max statistics then let key lookups and top-k scans skip
     most files, which is what an index on those columns bought the original database.
+    A Bloom filter on ``key`` does the same for single keys in a table with another order.
     """
     n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
+    bloom = {f"parquet.bloom.filter.enabled#{key}": "true"} if key else {}
+    df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode("overwrite").options(**bloom).parquet(path)
 
 
 def write_json_record(df: DataFrame, path: str) -> None:

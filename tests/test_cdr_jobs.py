@@ -14,6 +14,7 @@ CASES = [
     (cdr_jobs.outlier_features, cdr_jobs.OUTLIER_FEATURES_SQL, False),
     (cdr_jobs.single_cell_list_build, cdr_jobs.SINGLE_CELL_SQL, False),
     (cdr_jobs.single_cell_by_cell, cdr_jobs.SINGLE_CELL_BY_CELL_SQL, False),
+    (cdr_jobs.active_subscribers_by_period, cdr_jobs.ACTIVE_SUBSCRIBERS_BY_PERIOD_SQL, False),
     (cdr_jobs.cdr_summary, cdr_jobs.CDR_SUMMARY_SQL, False),
     (cdr_jobs.cdr_row_count, cdr_jobs.CDR_ROW_COUNT_SQL, False),
     (cdr_jobs.traffic_by_day, cdr_jobs.TRAFFIC_BY_DAY_SQL, True),

@@ -35,3 +35,11 @@ def test_metrics_record_survives_json_compact_and_indented(spark, tmp_path):
     schema = T._parse_datatype_string(ev.METRICS_SCHEMA)
     for folder in ("compact", "indented"):
         assert tables.read_json_record(spark, str(tmp_path / folder), schema).collect() == record.collect()
+
+
+def test_csv_keeps_line_breaks_backslashes_and_null_markers(spark, tmp_path):
+    """Made-up keys that the file format could take for something else."""
+    keys = ["a\nb", "a\r\nb", "\\N", "\\", "\\n", "\\\\N", '"', '\\"', 'a"b,c', "", " x ", None, "\n"]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "n int, msisdn string")
+    tables.write_csv(rows, str(tmp_path / "csv"))
+    assert {r["n"]: r["msisdn"] for r in tables.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()} == dict(enumerate(keys))
