@@ -8,7 +8,7 @@ and all others for their last two bytes. This gives every word a list of neighbo
 bytes each, which is gathered once. Exchange clustering then moves words to the class that
 makes the corpus most likely, given the classes of all neighbours. Each round reads the
 lists where they are: only the class totals and the classes of the neighbours travel. The
-frequent words take turns, half of them a round. Every word of the vocabulary, however
+frequent words take turns, half of them a round, and the others move in every third. Every word of the vocabulary, however
 rare, gets the class that suits its own neighbours best. A word not seen in training takes
 the class that most words with its last two bytes have.
 
@@ -19,7 +19,7 @@ to the tasks with their counts and classes; all other words are looked up by a j
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ CLASSES = 64
 ROUNDS = 8
 SENT_SHARE = 2_000_000
 CONTEXTS = 49_152   # words that stand for themselves; the other codes of two bytes are for endings
-DIVIDED_SHARE = 1_000
+MOST_NEIGHBOURS = 1_000_000  # of a word with one row
 DISCOUNT = 0.6
 PRIOR = 5.0
 END = np.uint64(1)  # the end of a text, a word of its own
@@ -143,16 +143,22 @@ def _neighbours(texts: DataFrame, contexts: Contexts) -> DataFrame:
     return save(whole.select("word", "ending", "n", "codes"), "neighbours")
 
 
-def _tables(batch: pa.RecordBatch, classes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+def _pairs(rows: pa.RecordBatch, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of the neighbours before and after each token of the rows."""
+    codes = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint32)
+    return classes[codes & np.uint32(0xFFFF)], classes[codes >> np.uint32(16)]
+
+
+def _tables(rows: pa.RecordBatch, classes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """(first, end, tokens of each class before (0 to 63) and after (64 to 127) each word) of runs of rows."""
-    sizes = np.concatenate([[0], np.cumsum(batch.column(2).to_numpy())])
+    sizes = np.concatenate([[0], np.cumsum(rows.column(2).to_numpy())])
     first = 0
-    while first < batch.num_rows:
+    while first < rows.num_rows:
         end = min(first + 4_096, max(first + 1, int(np.searchsorted(sizes, sizes[first] + SOME_TOKENS, side="right")) - 1))
-        pairs = np.frombuffer(b"".join(batch.column(3).slice(first, end - first).to_pylist()), np.uint32)
+        before, after = _pairs(rows.slice(first, end - first), classes)
         row = np.repeat(np.arange(end - first) * 2 * CLASSES, np.diff(sizes[first:end + 1]))
-        cells = np.concatenate([row + classes[pairs & np.uint32(0xFFFF)], row + CLASSES + classes[pairs >> np.uint32(16)]])
-        yield first, end, np.bincount(cells, minlength=(end - first) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        cells = np.concatenate([row + before, row + CLASSES + after])
+        yield first, end, np.bincount(cells, minlength=(end - first) * 2 * CLASSES).reshape(-1, 2 * CLASSES).astype(np.float64)
         first = end
 
 
@@ -163,10 +169,10 @@ def _best(tables: np.ndarray, follows: np.ndarray) -> np.ndarray:
     return 1 + gain[:, 1:].argmax(axis=1)
 
 
-def _exchange(neighbours: DataFrame, contexts: Contexts, rounds: int) -> tuple[DataFrame, np.ndarray]:
-    """Moves words between classes. Returns (word, ending, n, class) of all words and how often classes follow each other."""
+def _exchange(neighbours: DataFrame, contexts: Contexts, rounds: int) -> tuple[DataFrame, np.ndarray, Contexts]:
+    """Moves words between classes. Returns (word, ending, n, class) of all words, how often classes follow each other, and the contexts' classes."""
     context = neighbours.sparkSession.sparkContext
-    pairs, follows = CLASSES * CLASSES, None
+    pairs, of_codes, follows = CLASSES * CLASSES, ENDINGS * CLASSES, None
     divided = np.flatnonzero(contexts.divided)
     for k in range(rounds + 2):
         shared = context.broadcast((contexts, follows))
@@ -174,7 +180,8 @@ def _exchange(neighbours: DataFrame, contexts: Contexts, rounds: int) -> tuple[D
         def step(batches: Iterator[pa.RecordBatch], k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
             """Rows of words with their classes, and of (cell, total): class pairs, classes of codes and tables of divided words."""
             now, follows = shared.value
-            totals: dict[int, int] = {}
+            after, by_code = np.zeros((CLASSES, CLASSES)), np.zeros(of_codes, np.int64)
+            apart_tables = np.zeros((len(divided), 2 * CLASSES))
             for batch in batches:
                 words = batch.column(0).to_numpy().view(np.uint64)
                 endings, n = batch.column(1).to_numpy(), batch.column(2).to_numpy()
@@ -182,54 +189,46 @@ def _exchange(neighbours: DataFrame, contexts: Contexts, rounds: int) -> tuple[D
                 apart = known & now.divided[places]
                 codes = np.where(known, places, _ending_codes(endings))
                 classes = now.classes[codes]
-                for first, end, tables in _tables(batch, now.classes):
-                    own = slice(first, end)
+                # Half of the frequent words keep their class, and in the last round all of them. The others wait for every third round.
+                turn = np.where(known, ((words >> np.uint64(7)) % np.uint64(2) == k % 2) & (k <= rounds), k % 3 == 2 or k >= rounds)
+                free = turn & ~apart & (words != END) & (follows is not None)
+                some = np.flatnonzero(free | apart)
+                for first, end, tables in _tables(batch.take(pa.array(some)), now.classes):
+                    own = some[first:end]
                     if follows is not None:
-                        # Half of the frequent words keep their class, and in the last round all of them.
-                        free = ~apart[own] & (~known[own] | ((words[own] >> np.uint64(7)) % np.uint64(2) == k % 2) & (k <= rounds)) & (words[own] != END)
-                        classes[own][free] = _best(tables[free], follows)
-                    after = np.zeros((CLASSES, CLASSES), np.int64)
-                    np.add.at(after, classes[own], tables[:, :CLASSES])
-                    cells = [np.arange(pairs), pairs + codes[own] * CLASSES + classes[own]]
-                    sums = [after.T.ravel(), n[own]]
-                    some = np.flatnonzero(apart[own])
-                    if len(some):
-                        cells.append((pairs + ENDINGS * CLASSES + codes[own][some][:, None] * 2 * CLASSES + np.arange(2 * CLASSES)).ravel())
-                        sums.append(tables[some].ravel())
-                    cells, sums = np.concatenate(cells), np.concatenate(sums)
-                    cells, at = np.unique(cells, return_inverse=True)
-                    for cell, total in zip(cells.tolist(), np.bincount(at, sums).astype(np.int64).tolist()):
-                        if total:
-                            totals[cell] = totals.get(cell, 0) + total
+                        classes[own] = np.where(free[own], _best(tables, follows), classes[own])
+                    after += tables[:, :CLASSES].T @ (classes[own][:, None] == np.arange(CLASSES))
+                    np.add.at(apart_tables, np.searchsorted(divided, codes[own][apart[own]]), tables[apart[own]])
+                others = np.flatnonzero(~(free | apart))
+                before, _ = _pairs(batch.take(pa.array(others)), now.classes)
+                after += np.bincount(before * CLASSES + np.repeat(classes[others], n[others]), minlength=pairs).reshape(CLASSES, CLASSES)
+                np.add.at(by_code, codes * CLASSES + classes, n)
                 if k > rounds:
                     yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(classes.astype(np.int32)), pa.nulls(len(words), pa.int64())],
                                                      names=["word", "ending", "n", "class", "cell"])
-            cells = pa.array(list(totals), pa.int64())
+            totals = np.concatenate([after.ravel(), by_code, apart_tables.ravel()]).astype(np.int64)
+            cells = np.flatnonzero(totals)
             none = pa.nulls(len(cells), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none.cast(pa.int32()), pa.array(list(totals.values()), pa.int64()), none.cast(pa.int32()), cells],
+            yield pa.RecordBatch.from_arrays([none, none.cast(pa.int32()), pa.array(totals[cells]), none.cast(pa.int32()), pa.array(cells)],
                                              names=["word", "ending", "n", "class", "cell"])
 
-        found = neighbours.select("word", "ending", "n", "codes").mapInArrow(step, "word long, ending int, n long, class int, cell long")
+        found = neighbours.mapInArrow(step, "word long, ending int, n long, class int, cell long")
         if k > rounds:
             found = save(found, "classes")
         # Bounded by the numbers of codes and classes, however many words there are.
         rows = found.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        cells, totals = rows["cell"].to_numpy(), rows["n"].to_numpy()
-        follows = np.bincount(cells[cells < pairs], totals[cells < pairs], pairs).reshape(CLASSES, CLASSES)
+        totals = np.bincount(rows["cell"].to_numpy(), rows["n"].to_numpy(), pairs + of_codes + len(divided) * 2 * CLASSES)
+        follows = totals[:pairs].reshape(CLASSES, CLASSES)
         if 0 < k <= rounds:
-            classes = contexts.classes.copy()
-            own = (cells >= pairs) & (cells < pairs + ENDINGS * CLASSES)
-            code, of = np.divmod(cells[own] - pairs, CLASSES)
-            order = np.lexsort((-of, totals[own]))
-            classes[code[order]] = of[order]  # the last one stays, which has the most tokens
+            by_code = totals[pairs:pairs + of_codes].reshape(ENDINGS, CLASSES)
+            classes = np.where(by_code.any(axis=1), by_code.argmax(axis=1), contexts.classes)
             if len(divided):
-                own = cells >= pairs + ENDINGS * CLASSES
-                tables = np.bincount(cells[own] - pairs - ENDINGS * CLASSES, totals[own], (1 + divided[-1]) * 2 * CLASSES).reshape(-1, 2 * CLASSES)[divided]
+                tables = totals[pairs + of_codes:].reshape(-1, 2 * CLASSES)
                 turn = ((contexts.words[divided] >> np.uint64(7)) % np.uint64(2) == k % 2) & (contexts.words[divided] != END)
                 classes[divided[turn]] = _best(tables[turn], follows)
-            contexts.classes = classes
+            contexts = replace(contexts, classes=classes)
     words = found.where("cell is null").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"), F.min("class").alias("class"))
-    return words, follows
+    return words, follows, contexts
 
 
 def fit_class_model(texts: DataFrame, rounds: int = ROUNDS, sent_share: int = SENT_SHARE) -> tuple[ClassModel, DataFrame]:
@@ -246,9 +245,9 @@ def fit_class_model(texts: DataFrame, rounds: int = ROUNDS, sent_share: int = SE
     order = np.argsort(words)
     classes = 1 + np.arange(ENDINGS) % (CLASSES - 1)
     classes[:len(words)] = np.where(words[order] == END, 0, 1 + _ending_codes(rows["ending"].to_numpy()[order]) % (CLASSES - 1))
-    contexts = Contexts(words[order], rows["n"].to_numpy()[order] * DIVIDED_SHARE >= max(whole["n"], 1), classes)
+    contexts = Contexts(words[order], rows["n"].to_numpy()[order] > MOST_NEIGHBOURS, classes)
     neighbours = _neighbours(texts, contexts)
-    found, follows = _exchange(neighbours, contexts, rounds)
+    found, follows, contexts = _exchange(neighbours, contexts, rounds)
     vocabulary = save(found, "vocabulary")
     discard(counts, neighbours)
 

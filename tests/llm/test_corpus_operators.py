@@ -150,8 +150,10 @@ def test_class_model_beats_single_words_and_counts_all_tokens(docs):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
-def test_class_model_scores_word_by_word(spark, docs):
+@pytest.mark.parametrize("most", [20, 1_000_000])
+def test_class_model_scores_word_by_word(spark, docs, monkeypatch, most):
     """The score of each text equals the sum over its words, worked out from the model's definition."""
+    monkeypatch.setattr("simguard.llm.class_model.MOST_NEIGHBOURS", most)  # few neighbours make frequent words have several rows
     model, vocabulary = fit_class_model(docs.where("doc_id % 4 != 1").select("text"), rounds=2, sent_share=200)
     rows = {r["word"]: r for r in vocabulary.collect()}
     # Each class divides its probability between the words that it has and those not seen.
