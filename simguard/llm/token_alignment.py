@@ -33,7 +33,7 @@ from simguard.llm.storage import save
 # Other white space may be joined to the words around it, and a run of white space to the word behind it.
 _CUTS = re.compile(f"(?<=[^{SPACE}])(?=[ \n])")
 MOST_SENT_PAIRS = 4_000_000
-SOME_LINKS = 1 << 20
+SOME_LINKS = TEXT_BYTES = 1 << 20
 
 
 def gallop(ends: np.ndarray, others: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -172,7 +172,7 @@ def align_texts(docs: DataFrame, byte_level_path: str, sentence_path: str, id_co
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            for first, texts in text_runs(batch.column(1)):
+            for first, texts in text_runs(batch.column(1), TEXT_BYTES):
                 some = pc.greater(pc.binary_length(texts), 0)
                 pieces, at = cut(pc.if_else(some, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string())), texts),
                                  find=_CUTS.split)
