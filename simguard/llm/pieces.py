@@ -32,13 +32,12 @@ _MARKS = punctuation.replace("'", "")
 
 def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """(first, texts) runs of about ``limit`` bytes; null counts as empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
         end = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        yield first, texts.slice(first, end - first)
+        yield first, pc.fill_null(texts.slice(first, end - first), "").cast(pa.large_string())
         first = end
 
 
@@ -71,8 +70,9 @@ class PieceEncoder:
     room, except for pieces that have come again since.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list]):
+    def __init__(self, encode_all: Callable[[list[str]], list], most: int = MOST_REMEMBERED):
         self.encode_all = encode_all
+        self.most = most
         self.known: dict[str, object] = {}
         self.older: dict[str, object] = {}
 
@@ -93,7 +93,7 @@ class PieceEncoder:
             results[i] = result
             if len(distinct[i]) <= LONGEST_REMEMBERED:
                 self.known[distinct[i]] = result
-        if len(self.known) > MOST_REMEMBERED // 2:
+        if len(self.known) > self.most // 2:
             self.known, self.older = {}, self.known
         return results, coded.indices.to_numpy(zero_copy_only=False)
 

@@ -34,6 +34,7 @@ from simguard.llm.storage import save
 _CUTS = re.compile(f"(?<=[^{SPACE}])(?=[ \n])")
 MOST_SENT_PAIRS = 4_000_000
 SOME_LINKS = TEXT_BYTES = 1 << 20
+MOST_REMEMBERED = 100_000
 
 
 def gallop(ends: np.ndarray, others: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -75,6 +76,11 @@ def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
 
 
+def link_type(tokens_a: int, tokens_b: int) -> str:
+    """The smallest type that holds every pair of ids; there are very many links."""
+    return "int" if tokens_a * tokens_b < 1 << 31 else "long"
+
+
 class PairAligner:
     """Encodes pieces of text by both tokenizers and aligns the tokens."""
 
@@ -98,7 +104,9 @@ class PairAligner:
         self.tokens = [pa.array(t, pa.large_binary()) for t in (tokens_a, tokens_b)]
         self.sizes = [np.array([len(x) for x in t]) for t in (tokens_a, tokens_b)]
         self.digits = pa.array([str(i) for i in range(max(len(tokens_a), len(tokens_b)))], pa.large_string())
-        self.encoder = PieceEncoder(self._encode)
+        self.stride = len(tokens_b)
+        self.code = np.int32 if link_type(len(tokens_a), len(tokens_b)) == "int" else np.int64
+        self.encoder = PieceEncoder(self._encode, MOST_REMEMBERED)
 
     def _encode(self, pieces: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids of both tokenizers for each piece, four bytes each."""
@@ -116,7 +124,7 @@ class PairAligner:
         """Aligns the distinct ones of ``pieces``.
 
         Returns (whether the tokens give the piece back, tokens of A, of B and groups) as
-        rows, the groups' text, the links as A id * 2**32 + B id, and each piece's place.
+        rows, the groups' text, the links as A id * ``stride`` + B id, and each piece's place.
         """
         coded = pieces.dictionary_encode()
         values, places = self.encoder(coded)
@@ -139,7 +147,7 @@ class PairAligner:
         n = last - first + 1
         begin = _offsets(n)
         pair = [np.repeat(flat, n).astype(np.int64), other[np.arange(begin[-1]) + np.repeat(first - begin[:-1], n)].astype(np.int64)]
-        links = _lists(begin[at], pa.array(pair[short] << 32 | pair[1 - short]))
+        links = _lists(begin[at], pa.array((pair[short] * self.stride + pair[1 - short]).astype(self.code)))
         # A group ends where a token of each side does.
         own, others = (np.concatenate([[0], x[same] + 1]) for x in (np.arange(len(flat)), last))
         sides = [pc.binary_join(pa.LargeListArray.from_arrays(pa.array(cut_at), self.digits.take(pa.array(flat))), pa.scalar(",", pa.large_string()))
@@ -150,6 +158,14 @@ class PairAligner:
         return np.stack([good, np.diff(ids[0][1]), np.diff(ids[1][1]), np.diff(groups_at)]), text, links, places
 
 
+def vocabulary_size(path: str) -> int:
+    """The number of tokens of a vocabulary file, of either tokenizer."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size() if path.endswith(".json") else SentencePieceProcessor(model_file=path).get_piece_size()
+
+
 @lru_cache(maxsize=1)
 def _aligner(byte_level_json: str, sentence_model: bytes) -> PairAligner:
     """Kept by the Python worker, with the pieces that it has met."""
@@ -161,13 +177,15 @@ def align_texts(docs: DataFrame, byte_level_path: str, sentence_path: str, id_co
     """Each document's id, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` and ``links``.
 
     ``groups`` lists the token ids of both sides (``a1,a2|b1;a3|b2,b3``), or its SHA-256
-    with ``digests``; ``links`` holds every overlapping pair of tokens as A id * 2**32 + B id.
+    with ``digests``; ``links`` holds every overlapping pair of tokens as A id * size of B + B id.
     Special tokens are plain text. Null and empty texts, and texts that the tokens of
     either side don't give back, have no tokens. Repeated and null ids are kept. Other
     columns are ignored, and an empty table gives an empty result.
     """
     with open(byte_level_path, encoding="utf-8") as a, open(sentence_path, "rb") as b:
-        files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))  # vocabulary files, a few MB
+        texts = a.read(), b.read()
+    sizes = vocabulary_size(byte_level_path), vocabulary_size(sentence_path)
+    files = docs.sparkSession.sparkContext.broadcast(texts)  # vocabulary files, a few MB
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
@@ -196,7 +214,7 @@ def align_texts(docs: DataFrame, byte_level_path: str, sentence_path: str, id_co
                     names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     return (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(aligned, "id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>")
+            .mapInArrow(aligned, f"id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<{link_type(*sizes)}>")
             .withColumnRenamed("id", id_column))
 
 
@@ -210,29 +228,33 @@ def _row_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = end
 
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """(pair, n, best) for every linked pair: how many rows hold it, and the highest such number of its A id."""
+def pair_counts(aligned: DataFrame, stride: int) -> DataFrame:
+    """(pair, n, best) for every linked pair: how many rows hold it, and the highest such number of its A id.
+
+    A pair is A id * ``stride`` + B id.
+    """
 
     def once_a_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (run for whole in batches for run in _row_runs(whole)):
             rows = np.repeat(np.arange(batch.num_rows), batch.column(0).value_lengths().to_numpy())
             pairs, code = np.unique(batch.column(0).flatten().to_numpy(), return_inverse=True)
             held = np.unique(code * batch.num_rows + rows) // max(batch.num_rows, 1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(held, minlength=len(pairs)))], names=["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(np.bincount(held, minlength=len(pairs)))], names=["pair", "n"])
 
     counts = save(aligned.select("links").mapInArrow(once_a_row, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
-    a = F.shiftright("pair", 32)
+    a = F.floor(F.col("pair") / stride)
     best = counts.groupBy(a.alias("a")).agg(F.max("n").alias("best"))  # a row for each token of A
     return counts.withColumn("a", a).join(F.broadcast(best), "a").select("pair", "n", "best")
 
 
-def add_link_counts(aligned: DataFrame) -> DataFrame:
+def add_link_counts(aligned: DataFrame, stride: int) -> DataFrame:
     """``aligned`` with ``n_best`` and ``count_sum`` in place of ``links``.
 
     ``count_sum`` adds up the counts of a row's links; ``n_best`` is how many of them have
-    the highest count of their A id. The counts go to the tasks in parts of a bounded size.
+    the highest count of their A id. ``stride`` is the size of vocabulary B. The counts go
+    to the tasks in parts of a bounded size.
     """
-    counts = save(pair_counts(aligned), "pair-counts")
+    counts = save(pair_counts(aligned, stride), "pair-counts")
     parts = 1 + counts.count() // MOST_SENT_PAIRS
     result = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for k in range(parts):
@@ -264,6 +286,6 @@ def document_alignment(spark, data_dir: str, tokenizer_dir: str | None = None) -
     ``tokenizer_dir`` holds the vocabulary files and defaults to the folder TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    aligned = save(align_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), os.path.join(folder, "byte_bpe_50k.json"),
-                               os.path.join(folder, "piece_bpe_32k.model"), digests=True), "alignment")
-    return add_link_counts(aligned).withColumnRenamed("groups", "groups_sha256")
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = save(align_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), *paths, digests=True), "alignment")
+    return add_link_counts(aligned, vocabulary_size(paths[1])).withColumnRenamed("groups", "groups_sha256")

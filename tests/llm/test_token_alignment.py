@@ -61,11 +61,11 @@ def test_alignment_matches_whole_texts(spark):
 
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, links string").repartition(3)
     aligned = align_texts(docs, path_a, path_b)
-    for r in add_link_counts(aligned).collect():
+    for r in add_link_counts(aligned, b.get_piece_size()).collect():
         i, links = r["doc_id"], links_of[r["doc_id"]]
         assert (r["n_a"], r["n_b"], r["n_groups"], r["n_links"]) == want[i][:4], repr(texts[i])
         assert want[i][4] is None or r["groups"] == want[i][4]
         assert (r["n_best"], r["count_sum"]) == (sum(held[x] == best[x[0]] for x in links), sum(held[x] for x in links))
     row = align_texts(docs.where("doc_id = 20"), path_a, path_b, digests=True).first()
     assert row["groups"] == hashlib.sha256(want[20][4].encode()).hexdigest()
-    assert add_link_counts(align_texts(docs.limit(0), path_a, path_b)).count() == 0
+    assert add_link_counts(align_texts(docs.limit(0), path_a, path_b), b.get_piece_size()).count() == 0
