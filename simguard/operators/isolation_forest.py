@@ -2,9 +2,8 @@
 
 Fitting: each tree draws ``min(max_samples, n)`` rows chosen by a seeded hash of
 (tree, key), so the sample is uniform, repeatable and independent of partitioning.
-Rows are first thinned by one hash so the table is never copied once per tree;
-each tree's candidates (a few times its sample size) are then ranked by the tree's
-own hash and the first ``psi`` kept. Trees grow in ``groupBy('tree').applyInPandas``:
+All rows take part: each tree's candidates (a few times its sample size) are ranked by
+the tree's own hash and the first ``psi`` kept. Trees grow in ``groupBy('tree').applyInPandas``:
 every group holds one tree's sample, at most ``max_samples`` rows, so no task ever
 sees more than that. The forest is a small node table (at most trees x (2 psi - 1)
 rows, bounded by the parameters, not the data).
