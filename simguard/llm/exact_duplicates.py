@@ -22,6 +22,7 @@ from simguard.llm.storage import save
 SLOTS = 4
 MOST_ROUNDS = 200
 SEGMENT_DIGESTS = 50_000
+LOOKUP_ROWS = 100_000
 INDEX_SCHEMA = "segment int, digest binary, keep_id long, copies long, filter binary"
 
 
@@ -128,7 +129,7 @@ class Segment:
     def rows(self, segment: int) -> pd.DataFrame:
         keys = pd.DataFrame([(segment, d, k, n, None) for d, (k, n) in self.live.items()],
                             columns=["segment", "digest", "keep_id", "copies", "filter"])
-        head = pd.DataFrame([(segment, None, None, None, self.filter.table.tobytes())], columns=keys.columns)
+        head = pd.DataFrame([(segment, None, 0, 0, self.filter.table.tobytes())], columns=keys.columns)
         return pd.concat([head, keys.astype(object)])
 
 
@@ -153,10 +154,14 @@ def new_index(digests: DataFrame, segment_digests: int = SEGMENT_DIGESTS) -> Dat
     """An empty index with enough segments for the rows of ``digests``."""
     segments = max(1, -(-digests.count() // segment_digests))
     return digests.sparkSession.range(segments).selectExpr(
-        "int(id) AS segment", "binary(null) AS digest", "bigint(null) AS keep_id", "bigint(null) AS copies",
+        "int(id) AS segment", "binary(null) AS digest", "bigint(0) AS keep_id", "bigint(0) AS copies",
         "binary(null) AS filter")
 
 
+def _segment_of(digest: str, segments: int) -> Column:
+    return F.pmod(F.xxhash64(digest), F.lit(segments)).cast("int")
+
+
 def update_index(index: DataFrame, inserted: DataFrame | None = None, deleted: DataFrame | None = None) -> DataFrame:
     """The index after taking out the digests of ``deleted`` and taking in those of ``inserted``.
 
@@ -173,7 +178,7 @@ def update_index(index: DataFrame, inserted: DataFrame | None = None, deleted: D
             changes = part if changes is None else changes.union(part)
     if changes is None:
         return index
-    changes = changes.withColumn("segment", F.pmod(F.xxhash64("digest"), F.lit(segments)).cast("int"))
+    changes = changes.withColumn("segment", _segment_of("digest", segments))
 
     def absorb(key, stored: pd.DataFrame, changed: pd.DataFrame) -> pd.DataFrame:
         segment = Segment(stored)
@@ -186,6 +191,31 @@ def update_index(index: DataFrame, inserted: DataFrame | None = None, deleted: D
     return save(index.groupBy("segment").cogroup(changes.groupBy("segment")).applyInPandas(absorb, INDEX_SCHEMA), "index")
 
 
+def look_up(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, digest, keep_id, copies) of the (id, digest) rows of ``wanted`` whose text is live.
+
+    Each row asks the filter of its segment, and the stored digests verify the hits. The
+    rows of a busy segment are cut into parts that each meet a copy of the segment, so
+    that a text with very many copies is spread over tasks.
+    """
+    placed = wanted.select("id", "digest", _segment_of("digest", index.select("segment").distinct().count()).alias("segment"))
+    # One row for each segment.
+    parts = placed.groupBy("segment").agg(F.ceil(F.count("*") / LOOKUP_ROWS).alias("parts"))
+    asked = placed.join(F.broadcast(parts), "segment").select(
+        "segment", "id", "digest", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+    copied = index.join(F.broadcast(parts.toDF("segment", "copies_needed")), "segment").select(
+        *index.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies_needed") - 1)).alias("part"))
+
+    def find(stored: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        segment = Segment(stored)
+        hits = rows[segment.filter.contains(list(rows["digest"]))] if len(rows) else rows
+        found = [(i, d, *segment.live[d]) for i, d in zip(hits["id"], hits["digest"]) if d in segment.live]
+        return pd.DataFrame(found, columns=["id", "digest", "keep_id", "copies"])
+
+    return copied.groupBy("segment", "part").cogroup(asked.groupBy("segment", "part")).applyInPandas(
+        find, "id long, digest binary, keep_id long, copies long")
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -195,8 +225,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     columns are ignored, and an empty table gives an empty result.
     """
     digests = save(text_digests(docs, id_column, text_column).where("id is not null"), "digests")
-    live = update_index(new_index(digests), digests).where("digest is not null").select("digest", "keep_id", "copies")
-    return digests.join(live, "digest").select(
+    return look_up(update_index(new_index(digests), digests), digests).select(
         F.col("id").alias(id_column), "keep_id", F.col("copies").alias("group_size"),
         (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 

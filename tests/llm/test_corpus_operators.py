@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_known_languages
 from simguard.llm.class_model import fit_class_model, score_texts
 from simguard.llm.curve_shards import curve_position, curve_shards
-from simguard.llm.exact_duplicates import CuckooFilter, exact_duplicates, new_index, text_digests, update_index
+from simguard.llm.exact_duplicates import CuckooFilter, exact_duplicates, look_up, new_index, text_digests, update_index
 from simguard.llm.fingerprints import edited_fingerprints, merge, merge_groups, resemblance, sketch
 from simguard.llm.language_tags import fit_language_model, forward_backward, tag_languages
 from simguard.llm.source_mix import mix_sources
@@ -56,6 +56,23 @@ def test_digests_leave_the_index_with_their_last_copy(docs):
     assert update_index(left, inserted=removed).where("digest is not null").count() == live
 
 
+def test_lookup_asks_the_filter_and_verifies_its_hits(spark, docs, monkeypatch):
+    monkeypatch.setattr("simguard.llm.exact_duplicates.LOOKUP_ROWS", 3)
+    digests = text_digests(docs).where("id is not null")
+    index = update_index(new_index(digests, segment_digests=20), digests)
+    found = look_up(index, digests).collect()
+    assert len(found) == digests.count() and all(r["keep_id"] <= r["id"] for r in found)
+    unknown = spark.createDataFrame([(2**60 + 1, bytearray(range(32)))], "id long, digest binary")
+    assert look_up(index, unknown).count() == 0
+    known = update_index(index, inserted=unknown)
+    assert [tuple(r) for r in look_up(known, unknown).select("id", "keep_id", "copies").collect()] == [(2**60 + 1, 2**60 + 1, 1)]
+    # Without its row, a digest still hits the filter, but nothing verifies it.
+    assert look_up(known.where(F.coalesce(F.col("keep_id") != 2**60 + 1, F.lit(True))), unknown).count() == 0
+    # Filters that know nothing hide every live text.
+    blank = F.when(F.col("filter").isNotNull(), F.lit(bytes(2 * 4 * 4)))
+    assert look_up(index.withColumn("filter", blank), digests).count() == 0
+
+
 def test_cuckoo_filter_inserts_finds_deletes_and_overflows():
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(3_000)]
     cuckoo = CuckooFilter.sized(2_000)
