@@ -37,8 +37,8 @@ PERCENT = 75
 # Of 256 signature bits, sets of similarity 0.75 differ in 32 on average, with a standard deviation of 5.3.
 MOST_BITS = 60
 RING_STEPS, RING_ROWS = 2, 1_000
-# Of 288 minima, such sets share 216 on average, with a standard deviation of 7.3; two more match by chance in a byte.
-LEAST_MARKS = 187
+# Of 288 minima, such sets share 216 on average, with a standard deviation of 7.3. Both limits are 5.3 deviations off.
+LEAST_MARKS = 177
 SMALL_BUCKET, BLOCK_ROWS = 40, 1_000
 MOST_SENT_IDS = 1_000_000
 SIGNATURE = ["s0", "s1", "s2", "s3"]

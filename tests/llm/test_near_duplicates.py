@@ -59,6 +59,15 @@ def test_groups_equal_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_bucket_of_several_blocks_equals_brute_force(spark):
+    """Made-up texts that share a passage; only those with few words of their own are linked."""
+    rnd = random.Random(5)
+    passage = [f"p{i}" for i in range(40)]
+    rows = [(i, " ".join(passage + [f"w{rnd.randrange(10_000)}" for _ in range(rnd.randrange(3, 16))])) for i in range(1_500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs).collect()} == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
