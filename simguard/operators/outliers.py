@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,14 @@ def fit_scaler(df: DataFrame, features: list[str]) -> DataFrame:
                        .alias("std"))
 
 
+def _standardised(scaler: DataFrame, features: list[str]) -> list[Column]:
+    """(x - mean) / std of each feature, with the scaler's two numbers for it as literals."""
+    wide = one_row(scaler.agg(
+        *[F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"_m_{c}") for c in features],
+        *[F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"_s_{c}") for c in features]))
+    return [((F.col(c) - F.lit(wide[f"_m_{c}"])) / F.lit(wide[f"_s_{c}"])).alias(c) for c in features]
+
+
 def scale(df: DataFrame, scaler: DataFrame, features: list[str], key: str = "msisdn",
           keep: list[str] | None = None) -> DataFrame:
     """Standardise features with a fitted scaler: (x - mean) / std, wide form.
@@ -49,11 +59,7 @@ def scale(df: DataFrame, scaler: DataFrame, features: list[str], key: str = "msi
     The scaler has one row per feature; its two numbers per feature are read once
     and applied as literals, so the rows are scaled in place. ``keep`` columns ride along.
     """
-    wide = one_row(scaler.agg(
-        *[F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"_m_{c}") for c in features],
-        *[F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"_s_{c}") for c in features]))
-    return df.select(key, *(keep or []),
-                     *[((F.col(c) - F.lit(wide[f"_m_{c}"])) / F.lit(wide[f"_s_{c}"])).alias(c) for c in features])
+    return df.select(key, *(keep or []), *_standardised(scaler, features))
 
 
 def standardize_long(df: DataFrame, features: list[str], key: str = "msisdn") -> DataFrame:
@@ -65,14 +71,18 @@ def standardize_long(df: DataFrame, features: list[str], key: str = "msisdn") ->
         key, "feature", "value", ((F.col("value") - F.col("mean")) / F.col("std")).alias("z"), "_fo")
 
 
+def zscore_count(filled: DataFrame, features: list[str], z: float = 3.0) -> Column:
+    """How many features of a row of ``filled`` lie more than ``z`` population std from their mean."""
+    values = _standardised(fit_scaler(filled, features), features)
+    return sum((F.when(F.abs(v) > z, 1).otherwise(0) for v in values), F.lit(0)).cast("int")
+
+
 def zscore_outliers(df: DataFrame, features: list[str], z: float = 3.0, min_features: int = 3,
                     key: str = "msisdn") -> DataFrame:
     """Per key, the number of features with |z| > z and a flag when at least ``min_features``."""
     filled = zero_filled(df, features, key)
-    scaled = scale(filled, fit_scaler(filled, features), features, key)
-    count = sum((F.when(F.abs(F.col(c)) > z, 1).otherwise(0) for c in features), F.lit(0))
-    return scaled.select(key, count.cast("int").alias("z_count"),
-                         (count >= min_features).cast("int").alias("z_flag"))
+    return filled.select(key, zscore_count(filled, features, z).alias("z_count")).withColumn(
+        "z_flag", (F.col("z_count") >= min_features).cast("int"))
 
 
 # ---------------------------------------------------------------- exact quantiles
@@ -118,16 +128,14 @@ def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     return lo + frac * (hi - lo)
 
 
-def iqr_outliers(df: DataFrame, features: list[str], k: float = 1.5, min_features: int = 3,
-                 key: str = "msisdn", decimals: int = 2) -> DataFrame:
-    """Per key, features strictly outside [Q1 - k IQR, Q3 + k IQR] on raw values, and a flag at ``min_features``.
+def iqr_count(filled: DataFrame, features: list[str], k: float = 1.5, key: str = "msisdn", decimals: int = 2) -> Column:
+    """How many features of a row of ``filled`` lie strictly outside [Q1 - k IQR, Q3 + k IQR].
 
     Feature values carry at most ``decimals`` decimals, so quartiles and fences are
     computed exactly in integer units of 10**-decimals / (quantile denominator) / k's
     denominator; no comparison at a fence depends on floating-point rounding.
     """
     scale_ = 10 ** decimals
-    filled = zero_filled(df, features, key)
     long = to_long(filled, features, key).withColumn("_u", F.round(F.col("value") * scale_).cast("long"))
     q = exact_quantiles(long.select("feature", F.col("_u").alias("value")), [0.25, 0.75])
     # Quartile in units of 1 / (scale * 4): 4 lo + 4 frac (hi - lo); p is 1/4 or 3/4 so 4 frac is an integer.
@@ -141,39 +149,40 @@ def iqr_outliers(df: DataFrame, features: list[str], k: float = 1.5, min_feature
     a, b = kf.numerator, kf.denominator
     # The fence pairs (one per feature) are read once as literals; each row is judged in place (no shuffle).
     fences = {r["feature"]: (r["_q1"], r["_q3"]) for r in quart.collect()}
-    units = filled.select(key, *[F.round(F.col(c) * scale_).cast("long").alias(c) for c in features])
     outside = []
     for c in features:
         q1, q3 = (F.lit(v).cast("long") for v in fences.get(c, (None, None)))
-        v4b = F.col(c) * 4 * b
+        v4b = F.round(F.col(c) * scale_).cast("long") * 4 * b
         outside.append(F.when((v4b < q1 * b - (q3 - q1) * a) | (v4b > q3 * b + (q3 - q1) * a), 1).otherwise(0))
-    count = sum(outside, F.lit(0)).cast("int")
-    judged = units.select(key, count.alias("iqr_count"))
-    return judged.select(key, "iqr_count", (F.col("iqr_count") >= min_features).cast("int").alias("iqr_flag"))
+    return sum(outside, F.lit(0)).cast("int")
+
+
+def iqr_outliers(df: DataFrame, features: list[str], k: float = 1.5, min_features: int = 3,
+                 key: str = "msisdn", decimals: int = 2) -> DataFrame:
+    """Per key, the number of features outside the interquartile fences and a flag at ``min_features``."""
+    filled = zero_filled(df, features, key)
+    return filled.select(key, iqr_count(filled, features, k, key, decimals).alias("iqr_count")).withColumn(
+        "iqr_flag", (F.col("iqr_count") >= min_features).cast("int"))
 
 
 # ---------------------------------------------------------------- descriptive statistics
 
 def correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered feature pair, long form; NULL when a std is 0.
+    """Pearson correlation of every ordered feature pair, long form; NULL for features of a single value.
 
-    One global aggregate computes each unordered pair's population covariance once;
-    both orders read the same value, so the matrix is symmetric by construction.
+    One aggregate over a vector of the varying features gives the whole matrix. Only the
+    matrix, whose size depends on the number of features alone, reaches the driver.
     """
     filled = zero_filled(df, features, "msisdn") if "msisdn" in df.columns else df
-    aggs = [F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(features)]
-    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
-    aggs += [F.covar_pop(features[i], features[j]).alias(f"c_{i}_{j}") for i, j in pairs]
-    stats = filled.agg(*aggs)
-    rows = []
-    for i, a in enumerate(features):
-        for j, b in enumerate(features):
-            lo, hi = min(i, j), max(i, j)
-            den = F.col(f"s_{i}") * F.col(f"s_{j}")
-            corr = F.when((F.col(f"s_{i}") != 0) & (F.col(f"s_{j}") != 0), F.col(f"c_{lo}_{hi}") / den)
-            rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                 corr.cast("double").alias("corr"), F.lit(i * len(features) + j).alias("_o")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*").orderBy("_o").drop("_o")
+    differs = one_row(filled.agg(*[(F.min(c) < F.max(c)).alias(c) for c in features]))
+    varying = [c for c in features if differs[c]]
+    found = {}
+    if varying:
+        vectors = VectorAssembler(inputCols=varying, outputCol="_v").transform(filled).select("_v")
+        matrix = one_row(Correlation.corr(vectors, "_v"))[0].toArray()
+        found = {(a, b): float(matrix[i, j]) for i, a in enumerate(varying) for j, b in enumerate(varying)}
+    return df.sparkSession.createDataFrame([(a, b, found.get((a, b))) for a in features for b in features],
+                                           "feature_a string, feature_b string, corr double")
 
 
 def describe_features(df: DataFrame, features: list[str], key: str = "msisdn", decimals: int = 2) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simguard.functions.columns import exact_ratio_2dp, one_row
-from simguard.functions.ordering import running_sums
+from simguard.functions.ordering import global_rank
 
 NULL_KEY = "<null>"
 
@@ -45,10 +45,10 @@ def class_quotas(sizes: dict, test: float) -> dict:
     return quotas
 
 
-def _positions(df: DataFrame, key: str, seed: int, by: list[str] | None = None) -> DataFrame:
-    hashed = df.withColumn("_h", key_hash(key, seed))
-    ranked = running_sums(hashed, [F.col("_h"), F.col(key).asc_nulls_first()], [], by=by, prefix="_pos_")
-    return ranked.withColumnRenamed("_pos_rows", "_pos")
+def _positions(df: DataFrame, key: str, seed: int, first: list[str] | None = None) -> DataFrame:
+    """Add ``_pos``, the 1-based place of each row by the columns ``first``, then by hash."""
+    order = [F.col(c).asc_nulls_first() for c in first or []] + [F.col("_h"), F.col(key).asc_nulls_first()]
+    return global_rank(df.withColumn("_h", key_hash(key, seed)), order, "_pos")
 
 
 def random_split(df: DataFrame, key: str = "msisdn", test: float = 0.3, seed: int = 42) -> DataFrame:
@@ -63,14 +63,19 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "msisdn", t
                      seed: int = 42) -> DataFrame:
     """Add ``split`` keeping each class's share: quotas by largest remainder, then hash order within class.
 
-    The class sizes (one row per class) are the only values brought to the driver.
+    The class sizes (one row per class) are the only values brought to the driver. Rows
+    without a label are a class of their own.
     """
     sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     quotas = class_quotas(sizes, test)
-    quota_df = df.sparkSession.createDataFrame([(c, q) for c, q in quotas.items()],
-                                               f"{label} {dict(df.dtypes)[label]}, _quota long")
-    ranked = _positions(df, key, seed, by=[label]).join(F.broadcast(quota_df), label, "left")
-    split = F.when(F.col("_pos") <= F.col("_quota"), "test").otherwise("train").alias("split")
+    # Classes follow one another in the ranking, so each one's test rows end a quota after its start.
+    ends, start = [], 0
+    for c in sorted(sizes, key=lambda c: (c is not None, c)):
+        ends.append((c, start + quotas[c]))
+        start += sizes[c]
+    ends = df.sparkSession.createDataFrame(ends, f"_class {dict(df.dtypes)[label]}, _end long")
+    ranked = _positions(df, key, seed, first=[label]).join(F.broadcast(ends), F.col(label).eqNullSafe(F.col("_class")))
+    split = F.when(F.col("_pos") <= F.col("_end"), "test").otherwise("train").alias("split")
     return ranked.select(*df.columns, split)
 
 

@@ -17,7 +17,6 @@ from simguard.operators.rules import holds, rule_combined, vote_label
 from simguard.operators.splits import key_hash, random_split
 from simguard.plans.cdr_jobs import ACTIVITY_FEATURES_SQL, OUTLIER_FEATURES_SQL, SUBSCRIBER_FEATURES_SQL
 from simguard.plans.common import activity_table, feature_table, materialized, outlier_table
-from simguard.functions.ordering import running_sums
 from simguard.schemas import ACTIVITY_FEATURES, OUTLIER_FEATURES, SUBSCRIBER_FEATURES
 from simguard.session import dataset_root
 from simguard.sources.tables import write_csv
@@ -147,15 +146,16 @@ def class_sample(spark: SparkSession, data_dir: str, caps: dict | None = None, s
 
     Within each class rows are ordered by a seeded hash of the key and the first
     ``cap`` kept, so the sample is fixed for a seed and independent of partitioning.
+    Every task sends on no more than the capped number of rows.
     """
     caps = caps or {0: 5000, 1: 2000}
     rows = feature_table(spark, data_dir).select(
         "msisdn", holds(rule_combined()).cast("int").alias("class"), "out_calls", "in_calls", "out_diversity", "locations")
-    ranked = running_sums(rows.withColumn("_h", key_hash("msisdn", seed)),
-                          [F.col("_h"), F.col("msisdn").asc_nulls_first()], [], by=["class"], prefix="_p_")
-    cap = F.when(F.col("class") == 1, F.lit(caps.get(1, 0))).otherwise(F.lit(caps.get(0, 0)))
-    return ranked.filter(F.col("_p_rows") <= cap).select(
-        "msisdn", "class", "out_calls", "in_calls", "out_diversity", "locations")
+    sizes = {r["class"]: r["count"] for r in rows.groupBy("class").count().collect()}
+    not_positive, positive = (
+        rows.filter(F.col("class") == c).orderBy(key_hash("msisdn", seed), F.col("msisdn").asc_nulls_first())
+        .limit(min(caps.get(c, 0), sizes.get(c, 0))) for c in (0, 1))
+    return not_positive.union(positive)
 
 
 # ---------------------------------------------------------------- isolation forest runs
@@ -163,6 +163,8 @@ def class_sample(spark: SparkSession, data_dir: str, caps: dict | None = None, s
 FOREST_TREES = 200
 FOREST_SAMPLES = 256
 CONTAMINATION = 0.05
+# A subscriber with this many outlying features is flagged.
+MIN_FEATURES = 3
 
 
 def fit_scaled_forest(spark: SparkSession, train: DataFrame, features: list[str], model_dir: str, seed: int = 42):
@@ -222,16 +224,16 @@ def forest_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     base = dataset_root(spark, data_dir)
     rows = _outlier_input(spark, data_dir).checkpoint()
-    z = ou.zscore_outliers(rows, OUTLIER_FEATURES)
-    iqr = ou.iqr_outliers(rows, OUTLIER_FEATURES)
+    counts = {"z_count": ou.zscore_count(rows, OUTLIER_FEATURES), "iqr_count": ou.iqr_count(rows, OUTLIER_FEATURES)}
     scaler, forest = fit_scaled_forest(spark, rows, OUTLIER_FEATURES, f"{base}/models/outlier_forest")
-    scored = iforest.score_forest(ou.scale(rows, scaler, OUTLIER_FEATURES), forest, OUTLIER_FEATURES).select(
-        "msisdn", "forest_score").checkpoint()
+    scaled = ou.scale(rows.withColumns(counts), scaler, OUTLIER_FEATURES, keep=list(counts))
+    scored = iforest.score_forest(scaled, forest, OUTLIER_FEATURES).select(
+        "msisdn", *counts, "forest_score").checkpoint()
     cut = iforest.flag_threshold(scored, CONTAMINATION)
-    flagged = scored.withColumn("forest_flag", (F.col("forest_score") < F.lit(cut)).cast("int"))
-    joined = z.join(iqr, z["msisdn"].eqNullSafe(iqr["msisdn"])).drop(iqr["msisdn"])
-    joined = joined.join(flagged, joined["msisdn"].eqNullSafe(flagged["msisdn"])).drop(flagged["msisdn"])
-    out = ou.consensus(joined, ["z_flag", "iqr_flag", "forest_flag"])
+    flagged = scored.withColumns({
+        "z_flag": (F.col("z_count") >= MIN_FEATURES).cast("int"), "iqr_flag": (F.col("iqr_count") >= MIN_FEATURES).cast("int"),
+        "forest_flag": (F.col("forest_score") < F.lit(cut)).cast("int")})
+    out = ou.consensus(flagged, ["z_flag", "iqr_flag", "forest_flag"])
     return out.select("msisdn", "z_count", "z_flag", "iqr_count", "iqr_flag", "forest_score", "forest_flag",
                       "vote", "suspect")
 

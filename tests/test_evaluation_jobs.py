@@ -36,6 +36,13 @@ def test_quota_arithmetic():
     assert sp.class_quotas({0: 4282822 - 152, 1: 152}, 0.3) == {0: 1284801, 1: 46}
 
 
+def test_stratified_split_keeps_the_share_of_unlabelled_rows(spark):
+    rows = [(f"m{i}", (None, "a", "b")[i % 3]) for i in range(90)]
+    split = sp.stratified_split(spark.createDataFrame(rows, "msisdn string, label string").repartition(4))
+    counts = {(r["label"], r["split"]): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    assert counts == {(c, s): n for c in (None, "a", "b") for s, n in (("test", 9), ("train", 21))}
+
+
 def test_auc_and_confusion_on_small_case(spark):
     rows = [(1, 0.9), (0, 0.8), (1, 0.8), (0, 0.5), (1, 0.3), (0, 0.1)]
     df = spark.createDataFrame([(lab, s, int(s > 0.5)) for lab, s in rows], "label int, score double, prediction int")

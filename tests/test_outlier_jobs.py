@@ -6,6 +6,8 @@ import pytest
 from simguard.operators import isolation_forest as iforest
 from simguard.operators import outliers as ou
 from simguard.plans import outlier_jobs as oj
+from simguard.plans.blacklist_jobs import VOTE_LABELS_SQL
+from simguard.plans.cdr_jobs import ACTIVITY_FEATURES_SQL
 from tests.conftest import assert_same_rows, oracle_rows, rows_of
 
 CASES = [
@@ -87,3 +89,36 @@ def test_class_sample_is_capped_and_repeatable(spark, sf_mid):
     assert [sum(r[1] == k for r in sample) for k in (0, 1)] == [min(20, sizes[0]), min(5, sizes[1])]
     assert len(set(sample)) == len(sample) and set(sample) <= set(everyone)
     assert sorted(sample) == sorted(rows_of(oj.class_sample(spark, sf_mid, caps={0: 20, 1: 5})))
+
+
+def test_correlations_of_constant_features_and_single_rows_are_null(spark):
+    rows = [("a", 1.0, 2.0, 5.0), ("b", 2.0, 4.0, 5.0), ("c", 3.0, 6.0, 5.0)]
+    df = spark.createDataFrame(rows, "msisdn string, x double, y double, z double")
+    got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in ou.correlation_matrix(df, ["x", "y", "z"]).collect()}
+    assert all(got[p] == pytest.approx(1.0) for p in (("x", "y"), ("y", "x"), ("x", "x")))
+    assert [v for p, v in got.items() if "z" in p] == [None] * 5
+    for few in (df.limit(1), df.limit(0)):
+        assert [r["corr"] for r in ou.correlation_matrix(few, ["x", "y"]).collect()] == [None] * 4
+
+
+def test_forest_reports_follow_from_the_scores(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(oj, "FOREST_TREES", 20)
+    scores = {r["msisdn"]: (r["forest_score"], r["forest_flag"]) for r in oj.forest_scores(spark, sf_mid).collect()}
+    columns = "calls, short_pct, devices, cells, calls_per_day"
+    profile = {r[0]: r[1:] for r in oracle_rows(sf_mid, f"SELECT msisdn, {columns} FROM ({ACTIVITY_FEATURES_SQL}) a")}
+    lowest = sorted(scores, key=lambda m: (scores[m][0], m is not None, m))[:7]
+    want = [(i + 1, m, round(scores[m][0], 9), *profile[m]) for i, m in enumerate(lowest)]
+    assert rows_of(oj.top_anomalies(spark, sf_mid, 7)) == want
+    labelled = {r[0] for r in oracle_rows(sf_mid, f"SELECT msisdn FROM ({VOTE_LABELS_SQL}) v WHERE label = 1")}
+    flagged = {m for m, (_, flag) in scores.items() if flag}
+    assert rows_of(oj.label_overlap(spark, sf_mid)) == [(len(labelled), len(flagged), len(labelled & flagged), len(scores))]
+
+
+def test_consensus_run_joins_three_detectors(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(oj, "FOREST_TREES", 20)
+    rows = oj.outlier_consensus_run(spark, sf_mid).collect()
+    for name, sql in (("z", oj.ZSCORE_OUTLIERS_SQL), ("iqr", oj.IQR_OUTLIERS_SQL)):
+        assert_same_rows([(r["msisdn"], r[f"{name}_count"], r[f"{name}_flag"]) for r in rows], oracle_rows(sf_mid, sql))
+    assert all(r["vote"] == r["z_flag"] + r["iqr_flag"] + r["forest_flag"] and r["suspect"] == (r["vote"] >= 2) for r in rows)
+    flagged = [r["forest_score"] for r in rows if r["forest_flag"]]
+    assert 0 < len(flagged) <= 0.06 * len(rows) and max(flagged) < min(r["forest_score"] for r in rows if not r["forest_flag"])
