@@ -115,10 +115,14 @@ def curve_shards(rows: DataFrame, dimensions: list[str], key: str, size: str, sh
         "slot", F.col("_cum_rows") - F.col("_first")).select(*placed.columns, "shard", "slot")
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, key: str, path: str) -> None:
-    """Write the documents into one folder for each shard, in curve order."""
-    (docs.join(placed.select(key, "shard", "slot"), key).repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, placed: DataFrame, key: str, path: str, files: int) -> None:
+    """Write the documents into one folder for each shard, in about ``files`` files of near equal row counts.
+
+    Each file holds one run of the curve, so a filter on a dimension skips most files by
+    their statistics. ``key`` must be unique; rows without one are left out.
+    """
+    (docs.join(placed.select(key, "shard", "slot"), key).repartitionByRange(files, "shard", "slot")
+     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
 
 
 def document_shards(spark, data_dir: str) -> DataFrame:

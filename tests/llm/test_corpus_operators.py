@@ -5,12 +5,13 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from simguard.llm.class_model import fit_class_model, score_texts
-from simguard.llm.curve_shards import curve_position, curve_shards
+from simguard.llm.curve_shards import curve_position, curve_shards, write_shards
 from simguard.llm.exact_duplicates import CuckooFilter, exact_duplicates, look_up, new_index, text_digests, update_index
 from simguard.llm.fingerprints import edited_fingerprints, merge, merge_groups, resemblance, sketch
 from simguard.llm.language_tags import fit_language_model, forward_backward, tag_languages
@@ -128,6 +129,19 @@ def test_shards_are_even_and_gapless(docs, law):
     assert max(sizes) - min(sizes) <= (1 if law == "rows" else 2 * max(r["n"] for r in placed))
 
 
+def test_filters_skip_most_files_of_the_shards(spark, tmp_path):
+    rows = spark.range(4_096).selectExpr("id AS doc_id", "id % 64 AS x", "id div 64 AS y", "1L AS size")
+    write_shards(rows, curve_shards(rows, ["x", "y"], "doc_id", "size"), "doc_id", str(tmp_path / "shards"), 64)
+    assert spark.read.parquet(str(tmp_path / "shards")).select("doc_id").distinct().count() == 4_096
+    files = [pq.read_metadata(f) for f in (tmp_path / "shards").glob("shard=*/*.parquet")]
+    assert len(files) >= 48 and max(f.num_rows for f in files) < 4_096 / 16
+    for column in ("x", "y"):
+        at = files[0].schema.names.index(column)
+        bounds = [f.row_group(0).column(at).statistics for f in files]
+        needed = [sum(b.min <= value <= b.max for b in bounds) for value in range(64)]
+        assert max(needed) <= len(files) / 3
+
+
 def test_fingerprints_of_edited_texts(docs):
     got = {r["doc_id"]: r for r in edited_fingerprints(docs).collect()}
     rows = sorted(((r["doc_id"], r["text"] or "") for r in docs.collect()), reverse=True)
