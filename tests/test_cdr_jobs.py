@@ -3,7 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from simguard.operators import features
 from simguard.plans import cdr_jobs
 from tests.conftest import assert_same_rows, oracle_rows, rows_of
 
@@ -47,3 +49,14 @@ def test_daily_subscribers_are_exact_when_few_and_close_when_many(spark, request
     assert [day for day, _ in got] == [day for day, _ in exact]
     assert all(n == m for (_, n), (_, m) in zip(got, exact) if m < 100)
     assert sum(abs(n - m) <= 0.05 * m for (_, n), (_, m) in zip(got, exact)) >= 0.95 * len(exact)
+
+
+def test_distinct_counts_hold_few_rows_in_a_task(spark, monkeypatch):
+    """One scan task with all rows of one subscriber is spread over many."""
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 100)
+    calls = spark.range(0, 3000, 1, 1).selectExpr(
+        "'+999' AS msisdn", "id", "timestamp_ntz'2026-03-01 00:00:00' + make_dt_interval(CAST(id % 30 AS INT)) AS timestamp")
+    spread = features.spread_rows(calls)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 600
+    assert spread.select("id").distinct().count() == 3000
