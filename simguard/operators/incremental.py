@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simguard.functions.columns import exact_ratio_2dp, hour_bucket, is_mo, is_mt, location
+from simguard.operators.features import spread_rows
 from simguard.sources.tables import made_here, read_marker, remove_made_here, write_marker
 
 DUR = "duration_seconds"
@@ -151,7 +152,7 @@ def apply_batch(spark: SparkSession, state_dir: str, cdr: DataFrame, batch: str)
     rows = cdr.persist()
     try:
         buckets = sorted(r[0] for r in rows.select(bucket).distinct().collect())  # at most BUCKETS
-        triples = batch_pairs(rows)
+        triples = batch_pairs(spread_rows(rows))
         known = _read(spark, state_dir, state["runs"], "triples", TRIPLES_SCHEMA, buckets)
         same = (triples["msisdn"].eqNullSafe(known["msisdn"]) & (triples["kind"] == known["kind"])
                 & (triples["value"] == known["value"]))

@@ -21,24 +21,28 @@ CALL_TABLE_SCHEMA = T.StructType(CDR_SCHEMA.fields + [T.StructField("call_date",
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Arriving Parquet files as a stream, with a declared schema (no inference).
 
     ``source`` is a folder that files land in, or a single file; a single file is
-    watched through its folder with a file-name filter.
+    watched through its folder with a file-name filter. A micro-batch takes every new
+    file, or those within one of the two limits.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
-def call_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def call_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Arriving call-record files as a stream with the declared 12-column schema."""
-    return file_stream(spark, source, CDR_SCHEMA, max_files_per_trigger)
+    return file_stream(spark, source, CDR_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def with_call_date(df: DataFrame) -> DataFrame:
@@ -47,13 +51,13 @@ def with_call_date(df: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-           max_files_per_trigger: int | None = None, available_now: bool = True):
+           max_files_per_trigger: int | None = None, available_now: bool = True, max_bytes_per_trigger: int | None = None):
     """Start the ingest query: arriving files appended to ``target``, partitioned by ``call_date``.
 
     With ``available_now`` the query takes every file present and stops; otherwise it
     keeps running and picks up new files as they arrive. Returns the streaming query.
     """
-    stream = with_call_date(call_record_stream(spark, source, max_files_per_trigger))
+    stream = with_call_date(call_record_stream(spark, source, max_files_per_trigger, max_bytes_per_trigger))
     writer = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -3,7 +3,8 @@
 Every query reads with the declared schema, keeps its progress in a checkpoint
 under the storage root and runs with an ``availableNow`` trigger: it takes every
 file present, stops, and on the next start resumes after the last committed
-micro-batch. Stateful results go to idempotent sinks (see
+micro-batch. Where a micro-batch does much work besides reading, it takes files up to
+``BATCH_BYTES``, unless a job is given a number of files. Stateful results go to idempotent sinks (see
 :mod:`simguard.streaming.sinks`), so a restart neither loses nor repeats rows.
 """
 
@@ -34,6 +35,9 @@ FROM call_records WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 
 CDR_STREAM_INGEST_SQL = CDR_LOAD_SQL
 
+# Call files of one micro-batch. Each one has a fixed cost, so small files are taken together.
+BATCH_BYTES = 1 << 30
+
 COUNTS_SCHEMA = T.StructType([T.StructField("msisdn", T.StringType()), T.StructField("calls", T.LongType())])
 ALERT_SCHEMA = T.StructType(COUNTS_SCHEMA.fields + [T.StructField("alerted_at", T.TimestampType())])
 TRAFFIC_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("call_type", T.StringType()),
@@ -55,7 +59,7 @@ def cdr_stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger:
     """
     root = _root(spark, data_dir, "cdr_ingest")
     query = ingest(spark, table_path(data_dir, "call_records"), f"{root}/table", f"{root}/checkpoint",
-                   max_files_per_trigger=max_files_per_trigger)
+                   max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=BATCH_BYTES)
     run_available(query)
     return read_call_table(spark, f"{root}/table")
 
@@ -138,7 +142,7 @@ def streaming_verdict_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(spark, f"{root}/state", schema, ["msisdn"])
 
 
-def streaming_subscriber_features(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_subscriber_features(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The 16 features maintained over the call stream, distinct counts exact.
 
     Each micro-batch is merged into the mergeable feature state (additive sums plus
@@ -151,7 +155,7 @@ def streaming_subscriber_features(spark: SparkSession, data_dir: str, max_files_
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         inc.apply_batch(spark, state_dir, batch, f"b{batch_id}")
 
-    stream = call_record_stream(spark, table_path(data_dir, "call_records"), max_files_per_trigger)
+    stream = call_record_stream(spark, table_path(data_dir, "call_records"), max_files_per_trigger, BATCH_BYTES)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
@@ -186,7 +190,7 @@ def streaming_rule_flags(spark: SparkSession, data_dir: str, max_files_per_trigg
         fresh = found.join(earlier, _same_match(found, earlier), "left_anti")
         update_log(emitted_path)(fresh.withColumn("matched_at", F.current_timestamp()), batch_id)
 
-    stream = call_record_stream(spark, table_path(data_dir, "call_records"), max_files_per_trigger)
+    stream = call_record_stream(spark, table_path(data_dir, "call_records"), max_files_per_trigger, BATCH_BYTES)
     run_available(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
                   .trigger(availableNow=True).start())
     emitted = read_log(spark, emitted_path, MATCH_SCHEMA).select("msisdn", "rule")

@@ -103,3 +103,10 @@ def test_batches_read_their_own_buckets_and_old_files_go(spark, sf_small, tmp_pa
     built = cdr_jobs.subscriber_feature_build(spark, sf_small)
     want = built.filter(built["msisdn"].isNull() | built["msisdn"].isin([k for k in keys if k is not None]))
     assert_same_rows(rows_of(features_from_state(spark, state).drop("bucket")), rows_of(want))
+
+
+def test_small_files_share_a_micro_batch(spark, arriving):
+    data_dir, _ = arriving
+    sj.streaming_subscriber_features(spark, data_dir)
+    for name in ("subscriber_features",):
+        assert len(read_marker(spark, f"{sj._root(spark, data_dir, name)}/state/state.json")["batches"]) == 1
