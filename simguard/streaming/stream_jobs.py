@@ -172,7 +172,7 @@ def _same_match(left: DataFrame, right: DataFrame):
     return left["msisdn"].eqNullSafe(right["_m"]) & (left["rule"] == right["_r"])
 
 
-def streaming_rule_flags(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_rule_flags(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit a subscriber once per detection rule, when its features over the call stream first match it.
 
     Each micro-batch updates the mergeable feature state and evaluates the rules in the

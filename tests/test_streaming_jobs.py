@@ -108,5 +108,6 @@ def test_batches_read_their_own_buckets_and_old_files_go(spark, sf_small, tmp_pa
 def test_small_files_share_a_micro_batch(spark, arriving):
     data_dir, _ = arriving
     sj.streaming_subscriber_features(spark, data_dir)
-    for name in ("subscriber_features",):
+    sj.streaming_rule_flags(spark, data_dir)
+    for name in ("subscriber_features", "rule_flags"):
         assert len(read_marker(spark, f"{sj._root(spark, data_dir, name)}/state/state.json")["batches"]) == 1
