@@ -51,8 +51,8 @@ def _root(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_root(spark, data_dir)}/streams/{name}"
 
 
-def cdr_stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Append arriving call-record files to the date-partitioned call table, one file per micro-batch.
+def cdr_stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append arriving call-record files to the date-partitioned call table.
 
     The file source's log and the file sink's commit log make each file land exactly
     once, however often the query is stopped and started again.

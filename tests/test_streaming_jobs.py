@@ -111,3 +111,6 @@ def test_small_files_share_a_micro_batch(spark, arriving):
     sj.streaming_rule_flags(spark, data_dir)
     for name in ("subscriber_features", "rule_flags"):
         assert len(read_marker(spark, f"{sj._root(spark, data_dir, name)}/state/state.json")["batches"]) == 1
+    sj.cdr_stream_ingest(spark, data_dir)
+    commits = os.listdir(f"{sj._root(spark, data_dir, 'cdr_ingest')}/checkpoint/commits")
+    assert [c for c in commits if c.isdigit()] == ["0"]
