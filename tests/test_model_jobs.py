@@ -2,6 +2,7 @@
 
 import dataclasses
 import math
+from threading import Barrier
 
 import pytest
 
@@ -57,3 +58,20 @@ def test_forest_report_counts_every_subscriber_once(spark, sf_mid):
     total = blacklist_jobs.rule_flags(spark, sf_mid).count()
     assert rows["test"]["total"] == math.ceil(0.3 * total) and rows["train"]["total"] == total - rows["test"]["total"]
     assert all(abs(r["pct"] - 100 * r["flagged"] / r["total"]) <= 0.05 + 1e-9 for r in rows.values())
+
+
+def test_evaluation_report_trains_both_models_at_once(monkeypatch):
+    class BothStarted(Exception):
+        pass
+
+    together = Barrier(2, timeout=5)
+
+    def train(spark, data_dir, preset):
+        together.wait()
+        raise BothStarted
+
+    monkeypatch.setattr(model_jobs, "checkpoint_dir", lambda spark: None)
+    monkeypatch.setattr(model_jobs, "feature_table", lambda spark, data_dir: None)
+    monkeypatch.setattr(model_jobs, "trained_run", train)
+    with pytest.raises(BothStarted):
+        model_jobs.v2_evaluation_report(None, "")
