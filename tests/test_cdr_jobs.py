@@ -1,12 +1,13 @@
 """Call-table jobs against the DuckDB statement of the same results."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from simguard.operators import features
-from simguard.plans import cdr_jobs
+from simguard.plans import cdr_jobs, common
 from tests.conftest import assert_same_rows, oracle_rows, rows_of
 
 CASES = [
@@ -60,3 +61,24 @@ def test_distinct_counts_hold_few_rows_in_a_task(spark, monkeypatch):
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) <= 600
     assert spread.select("id").distinct().count() == 3000
+
+
+def test_distinct_values_are_exchanged_in_more_partitions_for_more_calls(spark, monkeypatch, tmp_path):
+    """The feature build doesn't keep to the session's number of partitions, which it leaves as it was."""
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 100)
+    spark.range(3000).selectExpr(
+        "CAST(id % 50 AS STRING) AS msisdn", "CAST(id AS STRING) AS called_number", "'mSOriginating' AS call_type",
+        "timestamp_ntz'2026-03-01 00:00:00' AS timestamp").write.parquet(f"{tmp_path}/call_records.parquet")
+    plans, write = [], common.write_clustered
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(common, "write_clustered", noted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    path = common.build_feature_table(spark, str(tmp_path))
+    exchanged = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\), ENSURE_REQUIREMENTS", plans[0])]
+    assert len(exchanged) == 2 and min(exchanged) == 30
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.read.parquet(f"{path}/by_msisdn").agg(F.count("*"), F.sum("callees")).first() == (50, 3000)
