@@ -12,8 +12,9 @@
    others. This joins copies that differ more from the hub than from one another, again
    by a fixed number of comparisons for each.
 5. What then is still apart in a bucket is compared across components by signature: in
-   small buckets by a join, in large ones in blocks of a bounded size. Only pairs whose
-   signatures are close to the similarity leave this step.
+   small buckets by a join, in large ones in blocks of a bounded size. A block also holds
+   the full sets and gives only the links that join its components, so many texts that
+   are alike but not linked make no table of pairs.
 6. Every link is confirmed on the full shingle sets.
 """
 
@@ -39,7 +40,7 @@ MOST_BITS = 60
 RING_STEPS, RING_ROWS = 2, 1_000
 # Of 288 minima, such sets share 216 on average, with a standard deviation of 7.3. Both limits are 5.3 deviations off.
 LEAST_MARKS = 177
-SMALL_BUCKET, BLOCK_ROWS = 40, 1_000
+SMALL_BUCKET, BLOCK_ROWS, BLOCK_SHINGLES = 40, 1_000, 1_000_000
 MOST_SENT_IDS = 1_000_000
 SIGNATURE = ["s0", "s1", "s2", "s3"]
 COMPARED = ["n_shingles", *SIGNATURE]
@@ -164,40 +165,62 @@ def _ring_pairs(members: DataFrame) -> DataFrame:
     return named.where(_may_be_linked()).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _close_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a block's rows with those of another (or the same) block that share enough minima.
+def _block_links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between a block's rows and those of another (or the same) block, one for each two components they join.
 
-    Two texts that meet in several buckets are a pair only in that of their first common band.
+    Rows that share enough minima are compared on their full sets at once, so that pairs which
+    come close to the similarity without reaching it, however many, never leave the block. Two
+    texts that meet in several buckets are compared only in that of their first common band.
     """
     left, right = (rows[rows["block"] == k] for k in (key[1], key[2]))
     marks = np.frombuffer(b"".join(right["marks"]), np.uint8).reshape(len(right), -1)
-    ids, components, sizes = (right[c].to_numpy() for c in ("id", "component", "n_shingles"))
+    ids, sizes, sets = (right[c].to_numpy() for c in ("id", "n_shingles", "shingles"))
     bands = np.array(right["bands"].tolist(), dtype=np.int64).reshape(len(right), -1)
+    own_components, components = (side["component"].to_numpy(copy=True) for side in (left, right))
     found = []
-    for own, own_id, component, size, own_bands in zip(left["marks"], left["id"], left["component"], left["n_shingles"], left["bands"]):
-        near = (np.count_nonzero(marks == np.frombuffer(own, np.uint8), axis=1) >= LEAST_MARKS) & (components != component)
+    for i, (own, own_id, size, own_set, own_bands) in enumerate(
+            zip(left["marks"], left["id"], left["n_shingles"], left["shingles"], left["bands"])):
+        near = (np.count_nonzero(marks == np.frombuffer(own, np.uint8), axis=1) >= LEAST_MARKS) & (components != own_components[i])
         near &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
         if key[1] == key[2]:
             near &= ids > own_id
         near = np.flatnonzero(near)
-        first = np.argmax(bands[near] == own_bands, axis=1)
-        found += [(min(own_id, x), max(own_id, x)) for x in ids[near[own_bands[first] == key[0]]]]
+        near = near[own_bands[np.argmax(bands[near] == own_bands, axis=1)] == key[0]]
+        if not len(near):
+            continue
+        # Sets are sorted as unsigned numbers.
+        own_set, shingles = own_set.view(np.uint64), np.concatenate(sets[near]).view(np.uint64)
+        place = np.minimum(np.searchsorted(own_set, shingles), size - 1)
+        common = np.add.reduceat(own_set[place] == shingles, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        for k in near[100 * common >= PERCENT * (sizes[near] + size - common)]:
+            if (joined := components[k]) != own_components[i]:
+                found.append((min(own_id, ids[k]), max(own_id, ids[k])))
+                for side in (own_components, components):
+                    side[side == joined] = own_components[i]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _remaining_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members in different components whose signatures are close."""
+def _small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of a small bucket's members in different components whose signatures are close."""
     small = members.where(F.col("n") <= SMALL_BUCKET)
     left, right = (small.select("key", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *[F.col(s).alias(f"{s}{x}") for s in COMPARED])
                    for x in "ab")
-    joined = left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & _may_be_linked()).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
+    return left.join(right, (left["key"] == right["key"]) & (F.col("ca") < F.col("cb")) & _may_be_linked()).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _large_bucket_links(members: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join all components of large buckets which any link joins."""
+    large = members.where(F.col("n") > SMALL_BUCKET).select("key", "id", "component", "n")
+    # The sets of long texts take more room, so their buckets are cut into more blocks.
+    room = large.join(marks.select("id", "n_shingles"), "id").groupBy("key").agg(F.sum("n_shingles").alias("room"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("room") / BLOCK_SHINGLES))
     # Each row goes to the meetings of its block with every block of the bucket.
-    large = (members.where(F.col("n") > SMALL_BUCKET).select("key", "id", "component", "n_shingles", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
-             .join(marks, "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    return joined.union(large.groupBy("key", "i", "j").applyInPandas(_close_pairs, "a long, b long")).distinct()
+    placed = (large.join(room, "key").select("key", "id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
+              .join(marks.drop("n_shingles"), "id").join(sets.withColumn("n_shingles", F.size("shingles").cast("long")), "id")
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+    return placed.groupBy("key", "i", "j").applyInPandas(_block_links, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -225,13 +248,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = save(connected_components(save(_confirmed(_hub_pairs(met), sets), "links")), "joined")
     members = _open_buckets(met.join(single.select("id", *COMPARED), "id"), joined)
     compared = save(_ring_pairs(members), "candidates")
-    for last in (False, True):
-        # What the first comparison has refuted is not looked at again.
-        pairs = save(_remaining_pairs(members, single.select("id", "marks", "bands")).join(compared, ["a", "b"], "left_anti"), "candidates") if last else compared
-        links = save(_confirmed(pairs, sets), "links")
-        if not links.isEmpty():
-            joined = save(connected_components(joined.toDF("a", "b").union(links)), "joined")
-            members = members if last else _open_buckets(members.drop("component"), joined)
+    links = save(_confirmed(compared, sets), "links")
+    if not links.isEmpty():
+        joined = save(connected_components(joined.toDF("a", "b").union(links)), "joined")
+        members = _open_buckets(members.drop("component"), joined)
+    # What the first comparison has refuted is not looked at again.
+    pairs = save(_small_bucket_pairs(members).join(compared, ["a", "b"], "left_anti"), "candidates")
+    marks = single.select("id", "n_shingles", "marks", "bands")
+    links = save(_confirmed(pairs, sets).union(_large_bucket_links(members, marks, sets)), "links")
+    if not links.isEmpty():
+        joined = save(connected_components(joined.toDF("a", "b").union(links)), "joined")
 
     named = nodes.join(joined, "node", "left").select("d0", "d1", F.coalesce("component", "node").alias("component"))
     return (signed.select("id", "n_shingles", "d0", "d1").join(named, ["d0", "d1"], "left")

@@ -2,6 +2,7 @@
 
 import random
 
+from simguard.llm import near_duplicates as nd
 from simguard.llm.components import connected_components
 from simguard.llm.near_duplicates import near_duplicates
 
@@ -68,6 +69,24 @@ def test_bucket_of_several_blocks_equals_brute_force(spark):
     assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_many_alike_texts_without_links_make_few_pairs(spark, monkeypatch):
+    """Made-up texts that share most of a passage, each with words of its own: nearly all pairs come close, few are linked."""
+    rnd = random.Random(3)
+    passage = [f"p{i}" for i in range(200)]
+    rows = [(i, " ".join(passage + [f"w{rnd.randrange(10_000)}" for _ in range(rnd.randrange(33, 43))])) for i in range(300)]
+    written, save = [], nd.save
+
+    def counted(df, name):
+        saved = save(df, name)
+        written.append((name, saved.count()))
+        return saved
+
+    monkeypatch.setattr(nd, "save", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs).collect()} == brute_force(rows)
+    assert [n for name, n in written if name == "candidates"][-1] < 10 * len(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
