@@ -5,7 +5,9 @@ keeps the distinct ``(msisdn, kind, value)`` triples behind them (locations, hou
 handsets, callees, callers, days), and each batch counts only the triples that no
 earlier batch has brought. These counts do add up, like the row counts and durations:
 features come from small ``totals`` rows alone, and triples are read only to tell new
-ones from known ones.
+ones from known ones. For that the stored triples stream past a hash table of the batch's,
+so they are never sorted and take no memory. A batch that is one whole calendar day shares
+no day or hour with others, so it counts those itself, and no triples are kept for them.
 
 Everything is stored in hash buckets of the key. A batch reads and writes the buckets
 that its subscribers fall into. Each batch adds one run of files; whenever four runs of
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simguard.functions.columns import exact_ratio_2dp, hour_bucket, is_mo, is_mt, location
-from simguard.operators.features import spread_rows
+from simguard.operators.features import partitions_for, spread_rows
+from simguard.session import least_shuffle_partitions
 from simguard.sources.tables import made_here, read_marker, remove_made_here, write_marker
 
 DUR = "duration_seconds"
@@ -46,15 +49,24 @@ DISTINCT_KINDS = {
     "active_days": "day",
 }
 
+CALL_COLUMNS = ["msisdn", "timestamp", "call_type", DUR, "lac", "cell_id", "imei", "called_number", "calling_number"]
 KEY = [T.StructField("msisdn", T.StringType())]
 BUCKET = [T.StructField("bucket", T.IntegerType())]
 TOTALS_SCHEMA = T.StructType(KEY + [T.StructField(c, T.LongType()) for c in [*SUMS, *DISTINCT_KINDS]] + BUCKET)
 TRIPLES_SCHEMA = T.StructType(KEY + [T.StructField(c, T.StringType()) for c in ("kind", "value")] + BUCKET)
 
 
-def batch_sums(cdr: DataFrame) -> DataFrame:
-    """Additive measures of one batch of call records, per subscriber."""
+def batch_sums(cdr: DataFrame, one_day: bool = False) -> DataFrame:
+    """Additive measures of one batch of call records, per subscriber.
+
+    With ``one_day`` the active hours and days are among them: the batch has all calls of one date.
+    """
     mo, mt = is_mo(), is_mt()
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("timestamp"))
+    of_day = {
+        "active_hours": F.bit_count(F.bit_or(F.when(mo, hour_bit))).cast("long"),
+        "active_days": F.max(F.col("timestamp").isNotNull().cast("long")),
+    }
     return cdr.groupBy("msisdn").agg(
         F.count(F.when(mo, 1)).alias("out_calls"),
         F.count(F.when(mt, 1)).alias("in_calls"),
@@ -62,33 +74,39 @@ def batch_sums(cdr: DataFrame) -> DataFrame:
         F.count(F.when(mo, F.col(DUR))).alias("out_dur_n"),
         F.sum(F.when(mt, F.col(DUR))).cast("long").alias("in_dur_sum"),
         F.count(F.when(mt, F.col(DUR))).alias("in_dur_n"),
+        *[c.alias(name) for name, c in of_day.items() if one_day],
     )
 
 
-def _values(cdr: DataFrame) -> list[Column]:
+def _values(one_day: bool) -> list[Column]:
+    """The triples of a call; as it is outgoing or incoming, some kinds exclude each other."""
     mo, mt = is_mo(), is_mt()
-    loc = location()
-
-    def when(cond, value):
-        return value if cond is None else F.when(cond, value)
-
     specs = [
-        ("loc", None, loc),
-        ("out_loc", mo, loc),
-        ("in_loc", mt, loc),
-        ("out_hour", mo, hour_bucket().cast("string")),
-        ("imei", None, F.col("imei")),
-        ("callee", mo, F.col("called_number")),
-        ("caller", mt, F.col("calling_number")),
-        ("day", None, F.to_date("timestamp").cast("string")),
+        (F.lit("loc"), location()),
+        (F.when(mo, "out_loc").when(mt, "in_loc"), location()),
+        (F.lit("imei"), F.col("imei")),
+        (F.when(mo, "callee").when(mt, "caller"), F.when(mo, F.col("called_number")).when(mt, F.col("calling_number"))),
     ]
-    return [F.struct(F.lit(k).alias("kind"), when(c, v).cast("string").alias("value")) for k, c, v in specs]
+    if not one_day:
+        specs += [(F.when(mo, "out_hour"), hour_bucket()), (F.lit("day"), F.to_date("timestamp"))]
+    return [F.struct("msisdn", kind.alias("kind"), value.cast("string").alias("value")) for kind, value in specs]
 
 
-def batch_pairs(cdr: DataFrame) -> DataFrame:
-    """Distinct ``(msisdn, kind, value)`` triples of one batch (NULL values are not counted)."""
-    exploded = cdr.select("msisdn", F.explode(F.array(*_values(cdr))).alias("t"))
-    return exploded.select("msisdn", "t.kind", "t.value").filter(F.col("value").isNotNull()).distinct()
+def batch_triples(cdr: DataFrame, one_day: bool = False) -> DataFrame:
+    """Distinct ``(msisdn, kind, value)`` triples of one batch, each as one struct ``triple`` (NULL values are not counted)."""
+    triples = cdr.select(F.explode(F.array(*_values(one_day))).alias("triple"))
+    return triples.filter(F.col("triple.kind").isNotNull() & F.col("triple.value").isNotNull()).distinct()
+
+
+def new_triples(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The triples of ``batch`` that are not among the stored ones.
+
+    Structs are equal when their fields are, NULL keys included, so one exchange serves
+    ``distinct`` and join. The hash table is built of the batch, not of the stored triples.
+    """
+    stored = known.select(F.struct("msisdn", "kind", "value").alias("stored"))
+    met = batch.hint("shuffle_hash").join(stored, F.col("triple") == F.col("stored"), "left")
+    return met.filter(F.col("stored").isNull()).select("triple.*")
 
 
 def _state(spark: SparkSession, state_dir: str) -> dict:
@@ -139,31 +157,35 @@ def _merge_runs(spark: SparkSession, state_dir: str, runs: list[dict]) -> tuple[
     return runs, replaced
 
 
-def apply_batch(spark: SparkSession, state_dir: str, cdr: DataFrame, batch: str) -> list[int]:
+def apply_batch(spark: SparkSession, state_dir: str, cdr: DataFrame, batch: str, one_day: bool = False) -> list[int]:
     """Merge one batch of call records into the state under ``state_dir``; returns the buckets it touches.
 
-    ``batch`` names it; a name that is already merged is not merged again.
+    ``batch`` names it; a name that is already merged is not merged again. ``one_day`` says that
+    all its calls are of one date, or have none, and that no other batch has calls of that date.
     """
     state = _state(spark, state_dir)
     if batch in state["batches"]:
         return state["batches"][batch]
     bucket = F.pmod(F.xxhash64("msisdn"), F.lit(BUCKETS)).cast("int").alias("bucket")
     run = _new_run(state_dir)
-    rows = cdr.persist()
+    # A stored date is cheaper to read again, by column, than to cache; a micro-batch may not be.
+    rows = cdr.select(CALL_COLUMNS) if one_day else cdr.select(CALL_COLUMNS).persist()
     try:
-        buckets = sorted(r[0] for r in rows.select(bucket).distinct().collect())  # at most BUCKETS
-        triples = batch_pairs(spread_rows(rows))
+        sizes = dict(rows.groupBy(bucket).count().collect())  # at most BUCKETS
+        buckets = sorted(sizes)
+        partitions = partitions_for(rows, sum(sizes.values()))
+        triples = batch_triples(spread_rows(rows, partitions), one_day)
         known = _read(spark, state_dir, state["runs"], "triples", TRIPLES_SCHEMA, buckets)
-        same = (triples["msisdn"].eqNullSafe(known["msisdn"]) & (triples["kind"] == known["kind"])
-                & (triples["value"] == known["value"]))
-        _write(triples.join(known, same, "left_anti").select("*", bucket), _folder(state_dir, "triples", run))
+        with least_shuffle_partitions(rows.sparkSession, partitions):
+            _write(new_triples(triples, known).select("*", bucket), _folder(state_dir, "triples", run))
         fresh = _read(spark, state_dir, [{"run": run}], "triples", TRIPLES_SCHEMA, None)
         counts = fresh.groupBy("msisdn").agg(
             *[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for name, kind in DISTINCT_KINDS.items()])
-        both = batch_sums(rows).unionByName(counts, allowMissingColumns=True).select("*", bucket)
+        both = batch_sums(rows, one_day).unionByName(counts, allowMissingColumns=True).select("*", bucket)
         _write(_added_up(both), _folder(state_dir, "totals", run))
     finally:
-        rows.unpersist()
+        if not one_day:
+            rows.unpersist()
     runs = state["runs"] + [{"run": run, "size": 0, "buckets": buckets}]
     merged, replaced = _merge_runs(spark, state_dir, runs)
     write_marker(spark, f"{state_dir}/state.json", {"runs": merged, "batches": state["batches"] | {batch: buckets}})

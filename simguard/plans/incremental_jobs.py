@@ -33,7 +33,7 @@ def _date_tag(d) -> str:
 def merge_date(spark: SparkSession, calls: DataFrame, state_dir: str, tag: str) -> None:
     """Merge one date of the call table into the state and upsert its subscribers' features."""
     day = F.col("call_date").isNull() if tag == NULL_DATE else F.col("call_date") == F.lit(tag).cast("date")
-    touched = inc.apply_batch(spark, state_dir, calls.filter(day).drop("call_date"), tag)
+    touched = inc.apply_batch(spark, state_dir, calls.filter(day), tag, one_day=True)
     marker = read_marker(spark, f"{state_dir}/table.json") or {"folders": {}, "merged": []}
     path = made_here(f"{state_dir}/table/v-{uuid.uuid4().hex[:12]}")
     fresh = inc.features_from_state(spark, state_dir, touched)

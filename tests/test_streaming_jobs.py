@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from simguard.plans import blacklist_jobs, cdr_jobs
+from simguard.operators import incremental
+from simguard.operators.features import subscriber_features
 from simguard.operators.incremental import apply_batch, features_from_state
 from simguard.plans.incremental_jobs import merge_date, refresh_features
 from simguard.sources.tables import read_marker
@@ -105,6 +107,31 @@ def test_batches_read_their_own_buckets_and_old_files_go(spark, sf_small, tmp_pa
     assert_same_rows(rows_of(features_from_state(spark, state).drop("bucket")), rows_of(want))
 
 
+def test_a_date_streams_past_the_stored_values_and_keeps_no_days(spark, tmp_path, monkeypatch):
+    """Stored values are not sorted to find the new ones; days and hours, which dates never share, are not stored."""
+    calls = spark.range(600).selectExpr(
+        "IF(id % 7 = 0, NULL, CAST(id % 7 AS STRING)) AS msisdn",
+        "IF(id % 50 = 0, NULL, timestamp_ntz'2026-03-01 00:00:00' + make_dt_interval(0, CAST(id % 71 AS INT))) AS timestamp",
+        "element_at(array('mSOriginating', 'mSTerminating', 'other'), CAST(id % 3 + 1 AS INT)) AS call_type",
+        "id % 90 AS duration_seconds", "'1' AS lac", "IF(id % 11 = 0, NULL, CAST(id % 11 AS STRING)) AS cell_id",
+        "CAST(id % 4 AS STRING) AS imei", "CAST(id % 40 AS STRING) AS called_number",
+        "CAST(id % 30 AS STRING) AS calling_number", "to_date(timestamp) AS call_date")
+    plans, write = [], incremental._write
+
+    def noted(rows, path):
+        plans.append((path, rows._jdf.queryExecution().executedPlan().toString()))
+        write(rows, path)
+
+    monkeypatch.setattr(incremental, "_write", noted)
+    state = str(tmp_path / "state")
+    refreshed = refresh_features(spark, calls, state)
+    assert_same_rows(rows_of(refreshed), rows_of(subscriber_features(calls)))
+    joins = [plan for path, plan in plans if "/triples/" in path and "Join" in plan]
+    assert len(joins) == 4 and all("BuildLeft" in plan and "SortMergeJoin" not in plan for plan in joins)
+    kinds = {r[0] for r in spark.read.parquet(*[str(p) for p in (tmp_path / "state/triples").iterdir()]).select("kind").distinct().collect()}
+    assert kinds == {"loc", "out_loc", "in_loc", "imei", "callee", "caller"}
+
+
 def test_small_files_share_a_micro_batch(spark, arriving):
     data_dir, _ = arriving
     sj.streaming_subscriber_features(spark, data_dir)
